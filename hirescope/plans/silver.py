@@ -97,7 +97,7 @@ def postings_location(spark: SparkSession, base: str) -> str:
     source = table_path(base, "postings_raw")
     key = (spark.sparkContext.applicationId, source)
     if key not in _BUILT:
-        target = sub_dir(spark, "postings", _fingerprint(source))
+        target = sub_dir(spark, "postings", spark.sparkContext.applicationId, _fingerprint(source))
         run_clean_job(spark, source, target)
         _BUILT[key] = target
     return _BUILT[key]
@@ -105,7 +105,8 @@ def postings_location(spark: SparkSession, base: str) -> str:
 
 def artefact_dir(spark: SparkSession, base: str, name: str) -> str:
     """Folder for a table or model this library derives from the feed in ``base``."""
-    return sub_dir(spark, "artefacts", _fingerprint(table_path(base, "postings_raw")), name)
+    app = spark.sparkContext.applicationId
+    return sub_dir(spark, "artefacts", app, _fingerprint(table_path(base, "postings_raw")), name)
 
 
 def postings(spark: SparkSession, base: str) -> DataFrame:

@@ -66,3 +66,11 @@ def work_dir(spark: SparkSession) -> str:
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared working folder (not created here)."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
