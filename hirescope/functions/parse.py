@@ -13,15 +13,24 @@ _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 NUMBER_PATTERN = rf"^{WHITESPACE_CLASS}*({_NUMBER}){WHITESPACE_CLASS}*$"
 
 
+def number_text(col: Column) -> Column:
+    """The number of plain decimal text without surrounding space; '' if not one."""
+    return F.regexp_extract(col, NUMBER_PATTERN, 1)
+
+
+def finite_double(text: Column) -> Column:
+    """Double of a :func:`number_text` result; null for '' or a non-finite value."""
+    value = F.when(text != "", text.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
 def parse_decimal(col: Column) -> Column:
     """Finite double from plain decimal text; anything else is null.
 
     Thousands separators, words, 'inf' and 'NaN' give null, as does a number
     too large to be finite.
     """
-    text = F.regexp_extract(col, NUMBER_PATTERN, 1)
-    value = F.when(text != "", text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return finite_double(number_text(col))
 
 
 def parse_flag(col: Column) -> Column:
@@ -36,14 +45,17 @@ _CREATED_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T([0-9]{2}:[0-9]{2}:[0-9]{2})
 
 
 def created_text(col: Column) -> Column:
-    """Canonical 'yyyy-MM-dd HH:mm:ss' text for accepted layouts, else null."""
-    trimmed = strip_ws(col)
-    ok = trimmed.rlike(_CREATED_PATTERN)
-    date = F.regexp_extract(trimmed, _CREATED_PATTERN, 1)
-    t_time = F.regexp_extract(trimmed, _CREATED_PATTERN, 3)
-    s_time = F.regexp_extract(trimmed, _CREATED_PATTERN, 4)
-    time = F.when(t_time != "", t_time).when(s_time != "", s_time).otherwise(F.lit("00:00:00"))
-    return F.when(ok, F.concat(date, F.lit(" "), time))
+    """Canonical 'yyyy-MM-dd HH:mm:ss' text for accepted layouts, else null.
+
+    Expects text already stripped of surrounding white space.
+    """
+    time = F.when(F.length(col) > 10, F.substring(col, 12, 8)).otherwise(F.lit("00:00:00"))
+    return F.when(col.rlike(_CREATED_PATTERN), F.concat(F.substring(col, 1, 10), F.lit(" "), time))
+
+
+def timestamp_of_text(text: Column) -> Column:
+    """UTC timestamp of canonical 'yyyy-MM-dd HH:mm:ss' text; impossible dates give null."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
 
 
 def parse_created(col: Column) -> Column:
@@ -52,5 +64,4 @@ def parse_created(col: Column) -> Column:
     The explicit UTC offset makes the result independent of the session
     time zone.
     """
-    text = created_text(col)
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return timestamp_of_text(created_text(strip_ws(col)))

@@ -1,7 +1,7 @@
 """Cleaning steps that turn surviving feed rows into typed postings.
 
-Every step is a projection of column expressions, so the whole cleaning
-of a row runs in one generated-code stage after deduplication.
+Every step is a projection of built-in column expressions, run right after
+deduplication in the same stage; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.geo import country_code_from_area, country_from_area
-from hirescope.functions.parse import created_text, parse_created, parse_decimal, parse_flag
+from hirescope.functions.parse import created_text, finite_double, number_text, timestamp_of_text
 from hirescope.functions.text import collapse_ws, strip_ws, title_case
 from hirescope.operators.dedup import dedup_postings
 from hirescope.schema import (
@@ -36,46 +36,6 @@ def _within(col: Column, bounds: tuple[float, float]) -> Column:
     return F.when(col.between(lo, hi), col)
 
 
-def text_columns(df: DataFrame) -> dict[str, Column]:
-    """Cleaned text: null to '', white space collapsed, display fields title-cased."""
-    out = {}
-    for c in TEXT_COLUMNS:
-        cleaned = collapse_ws(F.col(c))
-        out[c] = title_case(cleaned) if c in TITLE_CASE_COLUMNS else cleaned
-    return out
-
-
-def date_columns(df: DataFrame) -> dict[str, Column]:
-    """created as UTC timestamp plus its date, 'yyyy-MM' month and year."""
-    created = parse_created(F.col("created"))
-    text = created_text(F.col("created"))
-    valid = created.isNotNull()
-    return {
-        "created": created,
-        "created_date": F.when(valid, F.to_date(F.substring(text, 1, 10))),
-        "created_month": F.when(valid, F.substring(text, 1, 7)),
-        "created_year": F.when(valid, F.substring(text, 1, 4).cast("int")),
-    }
-
-
-def salary_columns(df: DataFrame) -> dict[str, Column]:
-    """Checked salaries: bounds to null, reversed pairs swapped, mid, range, tier."""
-    lo = _within(parse_decimal(F.col("salary_min")), SALARY_MIN_BOUNDS)
-    hi = _within(parse_decimal(F.col("salary_max")), SALARY_MAX_BOUNDS)
-    swap = lo.isNotNull() & hi.isNotNull() & (lo > hi)
-    s_min = F.when(swap, hi).otherwise(lo)
-    s_max = F.when(swap, lo).otherwise(hi)
-    mid = (s_min + s_max) / 2
-    return {
-        "salary_min": s_min,
-        "salary_max": s_max,
-        "salary_mid": mid,
-        "salary_range": s_max - s_min,
-        "salary_is_predicted": parse_flag(F.col("salary_is_predicted")),
-        "salary_tier": salary_tier(mid),
-    }
-
-
 def salary_tier(mid: Column) -> Column:
     """Tier of a salary midpoint; null is Unknown."""
     return (
@@ -87,55 +47,65 @@ def salary_tier(mid: Column) -> Column:
     )
 
 
-def geo_columns(df: DataFrame) -> dict[str, Column]:
-    """Coordinates as doubles; each axis nulled alone when invalid or out of range."""
-    return {
-        "latitude": _within(parse_decimal(F.col("latitude")), LATITUDE_BOUNDS),
-        "longitude": _within(parse_decimal(F.col("longitude")), LONGITUDE_BOUNDS),
-    }
-
-
 def _canonical(col: Column, mapping: dict[str, str]) -> Column:
     lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
     key = F.lower(strip_ws(col))
     return F.coalesce(F.try_element_at(lookup, key), F.lit(UNKNOWN_CONTRACT))
 
 
-def contract_columns(df: DataFrame) -> dict[str, Column]:
-    """Canonical contract time and type; 'unknown' for anything unmapped."""
-    return {
-        "contract_time": _canonical(F.col("contract_time"), CONTRACT_TIME_MAP),
-        "contract_type": _canonical(F.col("contract_type"), CONTRACT_TYPE_MAP),
-    }
-
-
-def feature_columns(cleaned_description: Column, cleaned_area: Column) -> dict[str, Column]:
-    """Description length in code points, delimiter country, parsed country code."""
-    return {
-        "desc_length": F.length(cleaned_description),
-        "country": country_from_area(cleaned_area),
-        "country_code": country_code_from_area(cleaned_area),
-    }
+_NUMERIC = ("salary_min", "salary_max", "salary_is_predicted", "latitude", "longitude")
 
 
 def clean_rows(survivors: DataFrame) -> DataFrame:
-    """Typed postings (the 29 table columns) from surviving feed rows."""
-    cols: dict[str, Column] = {
-        "job_id": F.col("job_id"),
-        "redirect_url": F.col("redirect_url"),
-        "adref": F.col("adref"),
-        "feed_file": F.col("feed_file"),
-        "feed_line": F.col("feed_line"),
-    }
-    cols.update(text_columns(survivors))
-    cols.update(date_columns(survivors))
-    cols.update(salary_columns(survivors))
-    cols.update(geo_columns(survivors))
-    cols.update(contract_columns(survivors))
-    staged = survivors.select(*[expr.alias(name) for name, expr in cols.items()])
-    feats = feature_columns(F.col("description"), F.col("location_area"))
-    staged = staged.select("*", *[expr.alias(name) for name, expr in feats.items()])
-    return staged.select(*SILVER_COLUMNS)
+    """Typed postings (the 29 table columns) from surviving feed rows.
+
+    Three projections: the first runs every regular expression once per
+    value (white space, number and date layouts), the second types the
+    results, the third derives dependent columns.  Keeping them apart stops
+    the optimiser from copying a costly expression into each place its
+    result is used.
+    """
+    c = F.col
+    first = survivors.select(
+        "job_id", "redirect_url", "adref", "feed_file", "feed_line",
+        *[collapse_ws(c(name)).alias(f"__t_{name}") for name in TEXT_COLUMNS],
+        strip_ws(c("created")).alias("__created"),
+        *[number_text(c(name)).alias(f"__n_{name}") for name in _NUMERIC],
+        _canonical(c("contract_time"), CONTRACT_TIME_MAP).alias("contract_time"),
+        _canonical(c("contract_type"), CONTRACT_TYPE_MAP).alias("contract_type"),
+    )
+    second = first.select(
+        "job_id", "redirect_url", "adref", "feed_file", "feed_line", "contract_time", "contract_type",
+        *[(title_case(c(f"__t_{name}")) if name in TITLE_CASE_COLUMNS else c(f"__t_{name}")).alias(name)
+          for name in TEXT_COLUMNS],
+        created_text(c("__created")).alias("__created_text"),
+        _within(finite_double(c("__n_salary_min")), SALARY_MIN_BOUNDS).alias("__lo"),
+        _within(finite_double(c("__n_salary_max")), SALARY_MAX_BOUNDS).alias("__hi"),
+        F.coalesce(finite_double(c("__n_salary_is_predicted")).try_cast("int"), F.lit(0)).alias("salary_is_predicted"),
+        _within(finite_double(c("__n_latitude")), LATITUDE_BOUNDS).alias("latitude"),
+        _within(finite_double(c("__n_longitude")), LONGITUDE_BOUNDS).alias("longitude"),
+    )
+    swap = c("__lo").isNotNull() & c("__hi").isNotNull() & (c("__lo") > c("__hi"))
+    third = second.select(
+        "*",
+        timestamp_of_text(c("__created_text")).alias("created"),
+        F.when(swap, c("__hi")).otherwise(c("__lo")).alias("salary_min"),
+        F.when(swap, c("__lo")).otherwise(c("__hi")).alias("salary_max"),
+        F.length(c("description")).alias("desc_length"),
+        country_from_area(c("location_area")).alias("country"),
+        country_code_from_area(c("location_area")).alias("country_code"),
+    )
+    valid = c("created").isNotNull()
+    mid = (c("salary_min") + c("salary_max")) / 2
+    fourth = third.select(
+        "*",
+        F.when(valid, F.to_date(F.substring(c("__created_text"), 1, 10))).alias("created_date"),
+        F.when(valid, F.substring(c("__created_text"), 1, 7)).alias("created_month"),
+        F.when(valid, F.substring(c("__created_text"), 1, 4).cast("int")).alias("created_year"),
+        mid.alias("salary_mid"),
+        (c("salary_max") - c("salary_min")).alias("salary_range"),
+    ).withColumn("salary_tier", salary_tier(c("salary_mid")))
+    return fourth.select(*SILVER_COLUMNS)
 
 
 def clean_postings(raw: DataFrame) -> DataFrame:
