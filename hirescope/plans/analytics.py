@@ -18,6 +18,7 @@ from hirescope.operators.distribution import box_stats, describe, gaussian_densi
 from hirescope.operators.ranking import ranked, top_k_per_group, top_values, value_counts
 from hirescope.operators.trend import forecast_band, linear_forecast, monthly_counts, trailing_mean
 from hirescope.plans.silver import postings
+from hirescope.plans.sql import with_cleaned
 from hirescope.schema import DEFAULT_SEED, SEARCH_COLUMNS
 from hirescope.functions.text import first_two_words
 from hirescope.sources.feed import read_table
@@ -412,3 +413,246 @@ def hash_sample_of(p: DataFrame, n: int = 500, seed: int = DEFAULT_SEED) -> Data
 def hash_sample_postings(spark: SparkSession, base: str, n: int = 500, seed: int = DEFAULT_SEED) -> DataFrame:
     """Repeatable random sample of n cleaned postings (job_id, description)."""
     return hash_sample_of(postings(spark, base), n, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _top_sql(key: str, alias: str, k: int, where: str = "TRUE") -> str:
+    return with_cleaned(f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, {alias}) AS INTEGER) AS rank, {alias}, count
+FROM (SELECT {key} AS {alias}, count(*) AS count FROM cleaned WHERE {where} GROUP BY 1)
+QUALIFY rank <= {k}
+""")
+
+
+EDA_STATS_SQL = with_cleaned("""
+SELECT count(*) AS total_postings, count(DISTINCT company) AS unique_companies,
+       count(DISTINCT category_label) AS unique_categories,
+       coalesce(avg(salary_min), 0.0) AS avg_salary_min, coalesce(avg(salary_max), 0.0) AS avg_salary_max,
+       coalesce(avg(salary_is_predicted) * 100, 0.0) AS salary_predicted_pct
+FROM cleaned
+""")
+HEADLINE_AVERAGE_SALARY_SQL = with_cleaned("""
+SELECT CAST(floor((coalesce(avg(salary_min), 0.0) + coalesce(avg(salary_max), 0.0)) / 2 + 0.5) AS BIGINT) AS avg_salary
+FROM cleaned
+""")
+CONTRACT_TIME_COUNTS_SQL = with_cleaned("SELECT contract_time, count(*) AS count FROM cleaned GROUP BY 1")
+CONTRACT_TYPE_COUNTS_SQL = with_cleaned("SELECT contract_type, count(*) AS count FROM cleaned GROUP BY 1")
+TOP_CATEGORIES_SQL = _top_sql("category_label", "category_label", 10)
+CATEGORY_DISTRIBUTION_SQL = _top_sql("category_label", "category_label", 12)
+TOP_COMPANIES_SQL = _top_sql("company", "company", 10, "company <> ''")
+GEO_TOP_COUNTRIES_SQL = _top_sql("country", "country", 10, "country <> 'Unknown'")
+GEO_TOP_CITIES_SQL = _top_sql("location_display", "city", 12, "location_display <> ''")
+
+SALARY_DESCRIBE_SQL = with_cleaned("\nUNION ALL\n".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min,
+       quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+       max({c}) AS max
+FROM cleaned""" for c in ("salary_min", "salary_max", "salary_mid")))
+
+CONTRACT_MIX_SHARE_SQL = with_cleaned("""
+SELECT 'contract_time' AS field, contract_time AS value, count(*) AS count,
+       count(*) * 100.0 / (SELECT count(*) FROM cleaned) AS share
+FROM cleaned GROUP BY contract_time
+UNION ALL
+SELECT 'contract_type', contract_type, count(*), count(*) * 100.0 / (SELECT count(*) FROM cleaned)
+FROM cleaned GROUP BY contract_type
+""")
+
+SALARY_BY_CATEGORY_SQL = with_cleaned("""
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, category) AS INTEGER) AS rank, category, postings, avg_salary
+FROM (SELECT category_label AS category, count(*) AS postings, avg(salary_mid) AS avg_salary
+      FROM cleaned WHERE salary_mid IS NOT NULL AND category_label <> '' GROUP BY 1)
+QUALIFY rank <= 10
+""")
+
+_SEARCH_BODY = """
+SELECT job_id, title, company, location_display, contract_time, contract_type, salary_min, salary_max,
+       salary_is_predicted, category_label, redirect_url, created, latitude, longitude
+FROM cleaned
+WHERE (regexp_matches(lower(location_display), 'uk') OR regexp_matches(lower(location_area), 'uk'))
+  AND (regexp_matches(lower(title), 'engineer') OR regexp_matches(lower(company), 'engineer')
+       OR regexp_matches(lower(description), 'engineer'))
+  AND regexp_matches(lower(category_label), 'it jobs')
+  AND lower(contract_time) = 'full_time'
+ORDER BY feed_file, feed_line
+LIMIT 50
+"""
+SEARCH_POSTINGS_SQL = with_cleaned(_SEARCH_BODY)
+SEARCH_INSIGHT_SQL = with_cleaned(f"""
+SELECT count(*) AS result_count,
+       coalesce(avg((coalesce(salary_min, 0) + coalesce(salary_max, 0)) / 2), 0.0) AS avg_mid
+FROM ({_SEARCH_BODY})
+""")
+SEARCH_SALARY_BARS_SQL = with_cleaned(f"""
+SELECT job_id, array_to_string(string_split(title, ' ')[1:2], ' ') AS label,
+       salary_min / 1000 AS min_k, salary_max / 1000 AS max_k
+FROM ({_SEARCH_BODY})
+""")
+
+LOCATION_SUGGESTIONS_SQL = with_cleaned("""
+SELECT CAST(row_number() OVER (ORDER BY postings DESC, location_display) AS INTEGER) AS rank, location_display, postings
+FROM (SELECT location_display, count(*) AS postings FROM cleaned
+      WHERE location_display <> '' AND contains(lower(location_display), 'ton') GROUP BY 1)
+QUALIFY rank <= 6
+""")
+
+
+def _histogram_sql(bins: int, lo: float, hi: float, by_flag: bool) -> str:
+    flag = "salary_is_predicted" if by_flag else "0"
+    keep = "AND salary_is_predicted IN (0, 1)" if by_flag else ""
+    out_flag = "CAST(s.flag AS INTEGER) AS flag, " if by_flag else ""
+    return with_cleaned(f"""
+, vals AS (
+  SELECT {flag} AS flag, salary_mid AS v FROM cleaned
+  WHERE salary_mid IS NOT NULL AND salary_mid BETWEEN {lo} AND {hi} {keep}
+), stats AS (
+  SELECT flag,
+         CASE WHEN max(v) > min(v) THEN min(v) ELSE min(v) - 0.5 END AS lo,
+         CASE WHEN max(v) > min(v) THEN max(v) ELSE max(v) + 0.5 END AS hi
+  FROM vals GROUP BY flag
+), edges AS (
+  SELECT s.flag, b.i, s.lo + b.i * ((s.hi - s.lo) / {bins}) AS lower,
+         CASE WHEN b.i = {bins - 1} THEN s.hi ELSE s.lo + (b.i + 1) * ((s.hi - s.lo) / {bins}) END AS upper
+  FROM stats s, (SELECT range AS i FROM range({bins})) b
+)
+SELECT {out_flag.replace('s.flag', 'e.flag')}CAST(e.i AS INTEGER) AS bin, e.lower, e.upper,
+       (SELECT count(*) FROM vals v WHERE v.flag = e.flag AND v.v >= e.lower
+          AND (v.v < e.upper OR (e.i = {bins - 1} AND v.v <= e.upper))) AS count
+FROM edges e
+""")
+
+
+SALARY_HISTOGRAM_SQL = _histogram_sql(50, 10000, 300000, False)
+STATED_VS_PREDICTED_HISTOGRAM_SQL = _histogram_sql(40, 10000, 250000, True)
+
+SALARY_MEDIAN_MEAN_SQL = with_cleaned("""
+SELECT count(*) AS n, median(salary_mid) AS median, avg(salary_mid) AS mean
+FROM cleaned WHERE salary_mid IS NOT NULL AND salary_mid BETWEEN 10000 AND 300000
+""")
+STATED_VS_PREDICTED_MEDIANS_SQL = with_cleaned("""
+SELECT CAST(salary_is_predicted AS INTEGER) AS flag, count(*) AS n, median(salary_mid) AS median
+FROM cleaned WHERE salary_mid IS NOT NULL AND salary_mid BETWEEN 10000 AND 250000 AND salary_is_predicted IN (0, 1)
+GROUP BY 1
+""")
+
+SALARY_BOX_BY_CONTRACT_SQL = with_cleaned("""
+, vals AS (
+  SELECT contract_time, salary_mid AS v FROM cleaned WHERE salary_mid IS NOT NULL AND salary_mid BETWEEN 10000 AND 300000
+), q AS (
+  SELECT contract_time, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM vals GROUP BY contract_time
+), w AS (
+  SELECT q.contract_time, min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM vals JOIN q USING (contract_time) GROUP BY q.contract_time
+)
+SELECT q.contract_time, n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM vals x WHERE x.contract_time = q.contract_time
+          AND (x.v < w.whisker_low OR x.v > w.whisker_high)) AS outliers,
+       median - 1.57 * (q3 - q1) / sqrt(n) AS notch_low, median + 1.57 * (q3 - q1) / sqrt(n) AS notch_high
+FROM q JOIN w USING (contract_time)
+""")
+
+SALARY_TIER_MIX_BY_COUNTRY_SQL = with_cleaned("""
+SELECT country_code, salary_tier, count(*) AS count,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY country_code) AS share
+FROM cleaned GROUP BY country_code, salary_tier
+""")
+MONTHLY_SALARY_MEDIAN_BY_CATEGORY_SQL = with_cleaned("""
+SELECT category_label, created_month AS month, count(*) AS n, median(salary_mid) AS median, avg(salary_mid) AS mean
+FROM cleaned WHERE salary_mid IS NOT NULL AND created_month IS NOT NULL GROUP BY 1, 2
+""")
+CONTRACT_MIX_BY_CATEGORY_SQL = with_cleaned("""
+SELECT category_label, contract_time, contract_type, count(*) AS count FROM cleaned GROUP BY 1, 2, 3
+""")
+TOP_COMPANIES_BY_CATEGORY_SQL = with_cleaned("""
+SELECT category_label, CAST(row_number() OVER (PARTITION BY category_label ORDER BY count DESC, company) AS INTEGER)
+         AS rank, company, count
+FROM (SELECT category_label, company, count(*) AS count FROM cleaned WHERE company <> '' GROUP BY 1, 2)
+QUALIFY rank <= 10
+""")
+DEMAND_TREND_SQL = with_cleaned("""
+SELECT CAST(NULL AS VARCHAR) AS category, created_month AS month, count(*) AS count
+FROM cleaned WHERE created_month IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'it jobs', created_month, count(*)
+FROM cleaned WHERE created_month IS NOT NULL AND lower(category_label) = 'it jobs' GROUP BY 2
+""")
+DEMAND_TREND_BY_CATEGORY_SQL = with_cleaned("""
+SELECT category_label, created_month AS month, count(*) AS count FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1, 2
+""")
+TREND_ROLLING_AVERAGE_SQL = with_cleaned("""
+SELECT month, count, avg(count) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling
+FROM (SELECT created_month AS month, count(*) AS count FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1)
+""")
+HIRING_FORECAST_SQL = with_cleaned("""
+, monthly AS (
+  SELECT created_month AS month, count(*) AS count FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1
+), hist AS (
+  SELECT month, count, row_number() OVER (ORDER BY month) - 1 AS x
+  FROM (SELECT * FROM monthly ORDER BY month DESC LIMIT 12)
+), fit AS (
+  SELECT count(*) AS n, regr_slope(count, x) AS slope, regr_intercept(count, x) AS intercept, max(month) AS last_month
+  FROM hist
+)
+SELECT 'history' AS kind, CAST(x AS INTEGER) AS step, month, CAST(count AS BIGINT) AS value FROM hist
+UNION ALL
+SELECT 'forecast', CAST(n + i AS INTEGER),
+       strftime(strptime(last_month || '-01', '%Y-%m-%d') + to_months(CAST(i + 1 AS INTEGER)), '%Y-%m'),
+       CASE WHEN n >= 2 THEN CAST(trunc(slope * (n + i) + intercept) AS BIGINT) END
+FROM fit, range(3) t(i) WHERE last_month IS NOT NULL
+""")
+FORECAST_WITH_BAND_SQL = with_cleaned("""
+, monthly AS (
+  SELECT created_month AS month, count(*) AS count FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1
+), hist AS (
+  SELECT month, count, row_number() OVER (ORDER BY month) - 1 AS x
+  FROM (SELECT * FROM monthly ORDER BY month DESC LIMIT 18)
+), fit AS (
+  SELECT count(*) AS n, regr_slope(count, x) AS slope, regr_intercept(count, x) AS intercept FROM hist
+), rows AS (
+  SELECT CAST(x AS INTEGER) AS step, month AS label, CAST(count AS BIGINT) AS actual,
+         CASE WHEN n >= 2 THEN slope * x + intercept END AS trend,
+         CASE WHEN n >= 2 AND x = n - 1 THEN CAST(count AS BIGINT) END AS forecast
+  FROM hist, fit
+  UNION ALL
+  SELECT CAST(n + i - 1 AS INTEGER), 'Forecast+' || CAST(i AS VARCHAR), NULL, NULL,
+         CASE WHEN n >= 2 THEN CAST(trunc(slope * (n + i - 1) + intercept) AS BIGINT) END
+  FROM fit, range(1, 5) t(i) WHERE n > 0
+)
+SELECT step, label, actual, trend, forecast, forecast * 0.92 AS low, forecast * 1.08 AS high FROM rows
+""")
+
+COUNTRY_INTAKE_SQL = with_cleaned("""
+SELECT m.code, m.name AS country, m.lat, m.lon, c.count
+FROM (SELECT country_code AS code, count(*) AS count FROM cleaned GROUP BY 1) c JOIN country_meta m ON m.code = c.code
+""")
+_CITY_BODY = """
+SELECT city, code, m.name AS country, round(g.mean_lat, 4) AS lat, round(g.mean_lon, 4) AS lon, count
+FROM (
+  SELECT location_display AS city, country_code AS code, count(*) AS count, avg(latitude) AS mean_lat,
+         avg(longitude) AS mean_lon
+  FROM cleaned
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND location_display <> '' AND country_code IN ('US', 'UK')
+  GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY count DESC, city)
+          <= CASE code WHEN 'US' THEN 30 ELSE 15 END
+) g LEFT JOIN country_meta m USING (code)
+"""
+CITY_INTAKE_SQL = with_cleaned(_CITY_BODY)
+CITY_MAP_INTENSITY_SQL = with_cleaned(f"""
+SELECT city, code, count,
+       CASE WHEN max(count) OVER () = min(count) OVER () THEN 1.0
+            ELSE (count - min(count) OVER ()) * 1.0 / (max(count) OVER () - min(count) OVER ()) END AS intensity
+FROM ({_CITY_BODY})
+""")
+CITY_MAP_EXTENT_SQL = with_cleaned(f"""
+SELECT min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon FROM ({_CITY_BODY})
+""")
+GEO_SALARY_POINTS_SQL = with_cleaned("""
+SELECT job_id, longitude, latitude, salary_mid, least(greatest(salary_mid, 10000), 200000) AS colour_value
+FROM cleaned
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND salary_mid IS NOT NULL AND latitude BETWEEN -80 AND 80
+""")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.plans.silver import postings, quality
+from hirescope.plans.sql import with_cleaned
 from hirescope.schema import SILVER_SCHEMA, TEXT_COLUMNS
 from hirescope.sources.feed import postings_raw
 
@@ -85,3 +86,52 @@ def duplicate_adref_report(spark: SparkSession, base: str) -> DataFrame:
     kept = postings(spark, base).filter(F.col("adref").isNotNull()).select("adref", F.col("job_id").alias("kept_job_id"))
     return shared.join(kept, "adref", "left").select(
         "adref", F.col("job_ids").cast("bigint"), F.col("raw_rows").cast("bigint"), "kept_job_id")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_POSTINGS_SQL = with_cleaned("SELECT * FROM cleaned")
+DEDUP_POSTINGS_SQL = with_cleaned("SELECT job_id, feed_file, feed_line FROM cleaned")
+NORMALISE_POSTING_TEXT_SQL = with_cleaned(
+    "SELECT job_id, title, company, location_display, location_area, description, category_label, category_tag "
+    "FROM cleaned")
+PARSE_POSTING_DATES_SQL = with_cleaned(
+    "SELECT job_id, created, created_date, created_month, created_year FROM cleaned")
+CLEAN_POSTING_SALARIES_SQL = with_cleaned(
+    "SELECT job_id, salary_min, salary_max, salary_mid, salary_range, salary_is_predicted, salary_tier FROM cleaned")
+CLEAN_POSTING_GEO_SQL = with_cleaned("SELECT job_id, latitude, longitude FROM cleaned")
+NORMALISE_CONTRACTS_SQL = with_cleaned("SELECT job_id, contract_time, contract_type FROM cleaned")
+POSTING_FEATURES_SQL = with_cleaned("SELECT job_id, desc_length, country, country_code FROM cleaned")
+DATASET_HEALTH_SQL = with_cleaned("SELECT 'ok' AS status, count(*) AS rows FROM cleaned")
+
+CLEAN_QUALITY_COUNTERS_SQL = with_cleaned("""
+SELECT
+  (SELECT count(*) FROM postings_raw) AS rows_in,
+  (SELECT count(*) FROM (
+     SELECT CASE WHEN job_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')
+                 THEN NULL ELSE job_id END AS k
+     FROM postings_raw GROUP BY k)) AS rows_after_job_id,
+  count(*) AS rows_out,
+  count(*) FILTER (WHERE created IS NULL) AS null_created,
+  count(*) FILTER (WHERE salary_mid IS NOT NULL) AS valid_salaries,
+  count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS valid_coordinates
+FROM cleaned
+""")
+
+NULL_COUNTS_BY_COLUMN_SQL = with_cleaned("\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) FILTER (WHERE {name} IS NULL) AS null_count "
+    f"FROM cleaned" for name, kind in SILVER_SCHEMA))
+
+DUPLICATE_ADREF_REPORT_SQL = with_cleaned("""
+, tokens AS (
+  SELECT
+    CASE WHEN job_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE job_id END AS job_id,
+    CASE WHEN adref IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE adref END AS adref
+  FROM postings_raw
+), shared AS (
+  SELECT adref, count(DISTINCT job_id) AS job_ids, count(*) AS raw_rows
+  FROM tokens WHERE adref IS NOT NULL GROUP BY adref HAVING count(DISTINCT job_id) >= 2
+)
+SELECT s.adref, s.job_ids, s.raw_rows, c.job_id AS kept_job_id
+FROM shared s LEFT JOIN cleaned c ON c.adref = s.adref
+""")
