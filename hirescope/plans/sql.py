@@ -19,4 +19,4 @@ def with_cleaned(body: str) -> str:
     A body starting with a comma adds its own common tables after ``cleaned``.
     """
     glue = "" if body.lstrip().startswith(",") else "\n"
-    return f"WITH cleaned AS (\n{CLEANED_POSTINGS_SQL}\n){glue}{body}"
+    return f"WITH cleaned AS MATERIALIZED (\n{CLEANED_POSTINGS_SQL}\n){glue}{body}"
