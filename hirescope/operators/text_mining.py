@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.terms import TOKEN_PATTERN, find_skills
+from hirescope.session import materialize
 
 
 def skill_docs(docs: DataFrame, id_col: str, text_col: str, term_to_skill: Mapping[str, str],
@@ -23,9 +24,24 @@ def skill_docs(docs: DataFrame, id_col: str, text_col: str, term_to_skill: Mappi
     return docs.select(F.col(id_col), find_skills(F.col(text_col), term_to_skill).alias("skills"), *keep)
 
 
+def explode_items(items: Column, name: str) -> Column:
+    """One row per array element, for use with :func:`drop_empty`.
+
+    ``explode`` would make the optimiser add a "non-empty array" filter below
+    the projection, evaluating an expensive array expression (a regular
+    expression scan, a tokenisation) twice; ``explode_outer`` plus a null
+    filter on the generated column evaluates it once.
+    """
+    return F.explode_outer(items).alias(name)
+
+
+def drop_empty(df: DataFrame, name: str) -> DataFrame:
+    return df.filter(F.col(name).isNotNull())
+
+
 def skill_counts(doc_skills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Documents per skill (each document counts once per skill)."""
-    exploded = doc_skills.select(*by, F.explode("skills").alias("skill"))
+    exploded = drop_empty(doc_skills.select(*by, explode_items(F.col("skills"), "skill")), "skill")
     return exploded.groupBy(*by, "skill").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -47,8 +63,8 @@ def pair_counts(doc_skills: DataFrame) -> DataFrame:
     The pairs of one document are bounded by its distinct skills (at most
     the taxonomy size), and the per-pair counts combine map-side.
     """
-    multi = doc_skills.filter(F.size("skills") >= 2)
-    pairs = multi.select(F.explode(skill_pairs(F.col("skills"))).alias("p")).select("p.*")
+    multi = doc_skills.withColumn("__pairs", F.when(F.size("skills") >= 2, skill_pairs(F.col("skills"))))
+    pairs = drop_empty(multi.select(explode_items(F.col("__pairs"), "p")), "p").select("p.*")
     return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -75,23 +91,28 @@ def _term_frequencies(grams: Column, terms: Column) -> Column:
 def tfidf_term_scores(docs: DataFrame, id_col: str, term_to_skill: Mapping[str, str]) -> DataFrame:
     """skill, tfidf_score (mean normalised TF-IDF over all documents), mentions.
 
-    ``docs`` holds one ``grams`` array per document, keyed by a unique id.  idf = ln((1+N)/(1+df))+1,
-    w = tf*idf scaled to unit length per document over the taxonomy terms,
-    score = sum of w / N over all N documents (empty ones included).
+    ``docs`` holds one ``grams`` array per document, keyed by a unique id.
+    idf = ln((1+N)/(1+df))+1, w = tf*idf scaled to unit length per document
+    over the taxonomy terms, score = sum of w / N over all N documents (empty
+    ones included).  The per-document term counts are computed once and
+    written (they are small: a few terms per document), since both the
+    document frequencies and the per-document norms read them.
     """
     terms = F.array(*[F.lit(t) for t in sorted(term_to_skill)])
     per_doc = docs.select(F.col(id_col).alias("__doc"), _term_frequencies(F.col("grams"), terms).alias("tfs"))
+    exploded = drop_empty(per_doc.select("__doc", explode_items(F.col("tfs"), "t")), "t").select(
+        "__doc", "t.term", "t.tf")
+    exploded = materialize(exploded, "term_frequencies")
     n_docs = docs.select(F.count(F.lit(1))).scalar().cast("double")
-    exploded = per_doc.select("__doc", F.explode("tfs").alias("t")).select("__doc", "t.term", "t.tf")
     dfs = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = dfs.select("term", "df", (F.log((1 + n_docs) / (1 + F.col("df"))) + 1).alias("idf"))
     # The idf table has at most one row per taxonomy term.
     weighted = exploded.join(F.broadcast(idf), "term").withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy("__doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("__norm"))
-    unit = weighted.join(norms, "__doc").select("term", (F.col("w") / F.col("__norm")).alias("w"))
-    sums = unit.groupBy("term").agg(F.sum("w").alias("__sum"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("__doc")))
+    unit = weighted.select("term", "df", (F.col("w") / norm).alias("w"))
+    sums = unit.groupBy("term").agg(F.sum("w").alias("__sum"), F.first("df").alias("df"))
     skills = F.create_map(*[F.lit(x) for kv in sorted(term_to_skill.items()) for x in kv])
-    scored = sums.join(F.broadcast(idf.select("term", "df")), "term").select(
+    scored = sums.select(
         skills[F.col("term")].alias("skill"),
         F.round(F.col("__sum") / n_docs, 6).alias("tfidf_score"),
         F.col("df").cast("bigint").alias("mentions"),
@@ -109,7 +130,7 @@ def gram_vocabulary(docs: DataFrame, size: int) -> DataFrame:
     occurrences = F.transform(F.col("grams"), lambda g: F.struct(g.alias("g"), F.lit(1).alias("o"), F.lit(0).alias("d")))
     presence = F.transform(F.array_distinct(F.col("grams")),
                            lambda g: F.struct(g.alias("g"), F.lit(0).alias("o"), F.lit(1).alias("d")))
-    exploded = docs.select(F.explode(F.concat(occurrences, presence)).alias("e")).select("e.*")
+    exploded = drop_empty(docs.select(explode_items(F.concat(occurrences, presence), "e")), "e").select("e.*")
     totals = exploded.groupBy(F.col("g").alias("term")).agg(
         F.sum("o").cast("bigint").alias("total"), F.sum("d").cast("bigint").alias("df"))
     top = totals.orderBy(F.desc("total"), F.asc("term")).limit(size)
@@ -124,10 +145,9 @@ def tfidf_weights(docs: DataFrame, id_col: str, vocabulary: DataFrame) -> DataFr
 
     ``vocabulary`` holds (term, idf) and is small (a fitted top-k list).
     """
-    exploded = docs.select(F.col(id_col), F.explode("grams").alias("term"))
+    exploded = drop_empty(docs.select(F.col(id_col), explode_items(F.col("grams"), "term")), "term")
     hits = exploded.join(F.broadcast(vocabulary.select("term", "idf")), "term")
     tf = hits.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
     weighted = tf.withColumn("w", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy(id_col).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("__norm"))
-    return weighted.join(norms, id_col).select(
-        id_col, "term", (F.col("w") / F.col("__norm")).alias("weight")).filter(F.col("weight") > 0)
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
+    return weighted.select(id_col, "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") > 0)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
 from hirescope.operators.dedup import keep_first
-from hirescope.operators.text_mining import skill_docs
+from hirescope.operators.text_mining import drop_empty, explode_items, skill_docs
 from hirescope.session import path_exists
 
 PARTS = ("rows", "job_ids", "adrefs", "monthly", "skills", "quality", "done")
@@ -105,7 +105,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
 
     if term_to_skill is not None:
         found = skill_docs(inserted, "job_id", "description", term_to_skill)
-        per_skill = found.select(F.explode("skills").alias("skill")).groupBy("skill").agg(
+        per_skill = drop_empty(found.select(explode_items(F.col("skills"), "skill")), "skill").groupBy("skill").agg(
             F.count(F.lit(1)).cast("bigint").alias("count"))
         per_skill.write.mode("overwrite").parquet(_batch_dir(store, "skills", key))
 
