@@ -63,10 +63,9 @@ def merge_days(spark: SparkSession, raw: DataFrame, store: str, days_per_pass: i
     while todo and (max_passes is None or passes < max_passes):
         group, todo = todo[:days_per_pass], todo[days_per_pass:]
         batch = raw.filter(fetch_day(F.col("feed_file")).isin(group))
-        posting_store.merge_batch(spark, store, batch, day_key(group[0]), term_to_skill)
-        # The pass is recorded under its first day; the other days get their own markers.
-        for day in group[1:]:
-            posting_store.mark_done(spark, store, day_key(day))
+        # The pass is stored under its first day; every day gets its own done marker.
+        posting_store.merge_batch(spark, store, batch, day_key(group[0]), term_to_skill, monthly=False,
+                                  also_done=[day_key(d) for d in group[1:]])
         merged += group
         passes += 1
     return merged

@@ -3,12 +3,13 @@
 Layout under one folder (each part partitioned by ``batch``, a sortable key):
 
 * ``rows/``     cleaned postings inserted by each batch
-* ``job_ids/``  job_id values first seen in each batch (all feed rows count)
-* ``adrefs/``   adref values (null included) first held by a job_id survivor
+* ``keys/``     state: job_id values first seen in each batch (all feed rows
+                count, kind 'job_id') and adref values (null included) first
+                held by a job_id survivor (kind 'adref')
 * ``monthly/``  per-batch posting counts by created month (deltas)
 * ``skills/``   per-batch posting counts by skill (deltas)
-* ``quality/``  per-batch quality counters
-* ``done/``     one marker per finished batch, written last
+* ``done/``     one marker per finished batch, written last, with the
+                batch's quality counters
 
 A batch reads only the state of batches with a smaller key and overwrites
 its own partitions, so running it again (after a failure or a restart)
@@ -25,9 +26,10 @@ Spark can broadcast when batches are small next to the accumulated state.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
@@ -35,7 +37,8 @@ from hirescope.operators.dedup import keep_first
 from hirescope.operators.text_mining import drop_empty, explode_items, skill_docs
 from hirescope.session import path_exists
 
-PARTS = ("rows", "job_ids", "adrefs", "monthly", "skills", "quality", "done")
+PARTS = ("rows", "keys", "monthly", "skills", "done")
+COUNTERS = ("rows_in", "rows_new_job_id", "rows_inserted")
 
 
 def _part(store: str, name: str) -> str:
@@ -70,56 +73,77 @@ def done_batches(spark: SparkSession, store: str) -> set[str]:
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
-                term_to_skill: Mapping[str, str] | None = None) -> None:
-    """Merge one batch of aligned feed rows (null tokens applied) into the store."""
-    seen_jobs = read_part(spark, store, "job_ids", key)
-    seen_adrefs = read_part(spark, store, "adrefs", key)
+                term_to_skill: Mapping[str, str] | None = None, monthly: bool = True,
+                also_done: Sequence[str] = ()) -> None:
+    """Merge one batch of aligned feed rows (null tokens applied) into the store.
+
+    Writes the inserted rows, the new state keys, optionally the monthly and
+    per-skill count deltas (``monthly``, ``term_to_skill``), and last the done
+    marker carrying the batch's quality counters (observed while the rows
+    are written).  ``also_done`` names further keys covered by this batch
+    (days merged together), marked done in the same write.  The batch and its
+    job_id survivors stay in memory for the merge and are released at the end.
+    """
+    seen = read_part(spark, store, "keys", key)
+    seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")) if seen else None
+    seen_adrefs = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old")) if seen else None
 
+    counted_in, counted_new, counted_out = Observation("in"), Observation("new"), Observation("out")
+    batch = batch.observe(counted_in, F.count(F.lit(1)).alias("rows_in")).persist(StorageLevel.MEMORY_AND_DISK)
     first_by_job = keep_first(batch, "job_id")
     if seen_jobs is not None:
-        first_by_job = first_by_job.join(seen_jobs.select("job_id"), "job_id", "left_anti")
+        first_by_job = first_by_job.join(seen_jobs, "job_id", "left_anti")
+    first_by_job = first_by_job.observe(counted_new, F.count(F.lit(1)).alias("rows_new_job_id")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     first_by_adref = keep_first(first_by_job, "adref")
     if seen_adrefs is not None:
-        old = seen_adrefs.select(F.col("adref").alias("__old"))
-        first_by_adref = first_by_adref.join(old, first_by_adref["adref"].eqNullSafe(old["__old"]), "left_anti")
+        first_by_adref = first_by_adref.join(
+            seen_adrefs, first_by_adref["adref"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
 
-    # Rows first: a re-run overwrites them, and state is written after them.
-    rows = clean_rows(first_by_adref)
+    # Rows first: a re-run overwrites them, and the state is written after them.
+    rows = clean_rows(first_by_adref).observe(counted_out, F.count(F.lit(1)).alias("rows_inserted"))
     rows.write.mode("overwrite").parquet(_batch_dir(store, "rows", key))
     inserted = spark.read.parquet(_batch_dir(store, "rows", key))
 
-    new_jobs = batch.select("job_id").distinct()
+    new_jobs = batch.select(F.lit("job_id").alias("kind"), F.col("job_id").alias("value")).distinct()
     if seen_jobs is not None:
-        new_jobs = new_jobs.join(seen_jobs.select("job_id"), "job_id", "left_anti")
-    new_jobs.write.mode("overwrite").parquet(_batch_dir(store, "job_ids", key))
-
-    new_adrefs = first_by_job.select("adref").distinct()
+        new_jobs = new_jobs.join(seen_jobs, new_jobs["value"].eqNullSafe(seen_jobs["job_id"]), "left_anti")
+    new_adrefs = first_by_job.select(F.lit("adref").alias("kind"), F.col("adref").alias("value")).distinct()
     if seen_adrefs is not None:
-        old = seen_adrefs.select(F.col("adref").alias("__old"))
-        new_adrefs = new_adrefs.join(old, new_adrefs["adref"].eqNullSafe(old["__old"]), "left_anti")
-    new_adrefs.write.mode("overwrite").parquet(_batch_dir(store, "adrefs", key))
-
-    monthly = inserted.filter(F.col("created_month").isNotNull()).groupBy(
-        F.col("created_month").alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    monthly.write.mode("overwrite").parquet(_batch_dir(store, "monthly", key))
+        new_adrefs = new_adrefs.join(seen_adrefs, new_adrefs["value"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
+    new_jobs.unionByName(new_adrefs).write.mode("overwrite").parquet(_batch_dir(store, "keys", key))
 
+    if monthly:
+        deltas = inserted.filter(F.col("created_month").isNotNull()).groupBy(
+            F.col("created_month").alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+        deltas.write.mode("overwrite").parquet(_batch_dir(store, "monthly", key))
     if term_to_skill is not None:
         found = skill_docs(inserted, "job_id", "description", term_to_skill)
         per_skill = drop_empty(found.select(explode_items(F.col("skills"), "skill")), "skill").groupBy("skill").agg(
             F.count(F.lit(1)).cast("bigint").alias("count"))
         per_skill.write.mode("overwrite").parquet(_batch_dir(store, "skills", key))
 
-    counters = batch.agg(F.count(F.lit(1)).cast("bigint").alias("rows_in")).withColumn("__k", F.lit(0)).join(
-        inserted.agg(F.count(F.lit(1)).cast("bigint").alias("rows_inserted")).withColumn("__k", F.lit(0)), "__k"
-    ).drop("__k")
-    counters.write.mode("overwrite").parquet(_batch_dir(store, "quality", key))
+    counters = {**counted_in.get, **counted_new.get, **counted_out.get}
+    first_by_job.unpersist()
+    batch.unpersist()
+    mark_done(spark, store, [key, *also_done], counters)
+
 
-    mark_done(spark, store, key)
+def mark_done(spark: SparkSession, store: str, keys: Sequence[str], counters: Mapping[str, int] | None = None) -> None:
+    """Record batches as finished (after all their data) in one write; the
+    first key carries the counters."""
+    counters = counters or {}
+    rows = [(k, k, *[int(counters.get(c) or 0) if i == 0 else 0 for c in COUNTERS]) for i, k in enumerate(keys)]
+    for k in keys:
+        _batch_dir(store, "done", k)
+    schema = "marker string, batch string, " + ", ".join(f"{c} bigint" for c in COUNTERS)
+    (spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(_part(store, "done")))
 
 
-def mark_done(spark: SparkSession, store: str, key: str) -> None:
-    """Record batch ``key`` as finished (written after all its data)."""
-    spark.createDataFrame([(key,)], "marker string").write.mode("overwrite").parquet(_batch_dir(store, "done", key))
+def quality(spark: SparkSession, store: str) -> DataFrame | None:
+    """Per-batch quality counters: rows in, rows with a new job_id, rows inserted."""
+    return read_part(spark, store, "done")
 
 
 def table(spark: SparkSession, store: str) -> DataFrame:
