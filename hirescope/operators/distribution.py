@@ -51,8 +51,8 @@ def histogram(values: DataFrame, value: str, bins: int, by: Sequence[str] = ())
         F.when(F.col("__hi") > F.col("__lo"), F.col("__lo")).otherwise(F.col("__lo") - 0.5).alias("__lo"),
         F.when(F.col("__hi") > F.col("__lo"), F.col("__hi")).otherwise(F.col("__hi") + 0.5).alias("__hi"),
     ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
-    # One row of bounds per group; the groups here are few by construction.
-    joined = values.join(F.broadcast(stats), by)
+    # One row of bounds per group; adaptive execution broadcasts it when small.
+    joined = values.join(stats, by)
     counted = joined.groupBy(*by, _bin_index(v, F.col("__lo"), F.col("__w"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "__lo", "__hi", "__w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -118,7 +118,7 @@ def gaussian_density(values: DataFrame, value: str, by: Sequence[str], points: i
         "__step", ((F.col("__max") + cut * F.col("__h")) - (F.col("__min") - cut * F.col("__h"))) / (points - 1))
     weighted = values.groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    expanded = weighted.join(F.broadcast(stats.filter(ok)), by).select(*by, "__v", "__c", "__x0", "__step", "__h", "__n",
+    expanded = weighted.join(stats.filter(ok), by).select(*by, "__v", "__c", "__x0", "__step", "__h", "__n",
                                                                       grid.alias("k"))
     x = F.col("__x0") + F.col("k") * F.col("__step")
     u = (x - F.col("__v")) / F.col("__h")

@@ -58,3 +58,23 @@ def top_k_per_group(df: DataFrame, groups: Sequence[str], item: str, order: Sequ
     second = Window.partitionBy(*groups).orderBy(*order)
     out = narrowed.withColumn("rank", F.row_number().over(second).cast("int")).filter(F.col("rank") <= limit)
     return out.drop("__bucket", "__r")
+
+
+def sorted_codes(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of each group 0, 1, 2, ... in ascending order.
+
+    The distinct (group, value) pairs are range-partitioned by (group, value),
+    so a group with very many values is spread over many tasks.  Each task
+    numbers its own slice, and a small table of per-slice counts (one row per
+    slice and group) gives each slice its starting offset.
+    """
+    distinct = df.select(group, value).distinct()
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    sliced = distinct.repartitionByRange(n, group, value).withColumn("__slice", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("__slice", group).orderBy(value)) - 1
+    numbered = sliced.withColumn("__local", local)
+    sizes = numbered.groupBy("__slice", group).agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy(group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
+    return numbered.join(offsets.select("__slice", group, "__offset"), ["__slice", group]).select(
+        group, value, (F.col("__offset") + F.col("__local")).cast("int").alias("code"))

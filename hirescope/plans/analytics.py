@@ -337,8 +337,9 @@ def country_intake(spark: SparkSession, base: str) -> DataFrame:
     """Postings per known country code, with name and map centre."""
     counts = value_counts(postings(spark, base), "country_code", "code")
     meta = read_table(spark, base, "country_meta")
-    # The country table is a small fixed dimension.
-    return counts.join(F.broadcast(meta.select("code", "name", "lat", "lon")), "code").select(
+    # No broadcast hint: the planner broadcasts the dimension when its size is
+    # under the broadcast threshold and falls back to a shuffle join otherwise.
+    return counts.join(meta.select("code", "name", "lat", "lon"), "code").select(
         "code", F.col("name").alias("country"), "lat", "lon", F.col("count").cast("bigint"))
 
 
@@ -352,8 +353,7 @@ def city_intake_of(p: DataFrame, meta: DataFrame, limits: dict[str, int] = CITY_
         F.count(F.lit(1)).cast("bigint").alias("count"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon"))
     limit = F.create_map(*[F.lit(x) for kv in sorted(limits.items()) for x in kv])[F.col("code")]
     top = top_k_per_group(grouped, ["code"], "city", [F.desc("count"), F.asc("city")], limit)
-    # The country table is a small fixed dimension.
-    named = top.join(F.broadcast(meta.select("code", "name")), "code", "left")
+    named = top.join(meta.select("code", "name"), "code", "left")
     return named.select("city", "code", F.col("name").alias("country"), F.bround("lat", 4).alias("lat"),
                         F.bround("lon", 4).alias("lon"), "count")
 

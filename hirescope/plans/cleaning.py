@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirescope.plans.silver import postings, quality
 from hirescope.plans.sql import with_cleaned
+from hirescope.functions.text import collapse_ws, title_case
 from hirescope.schema import SILVER_SCHEMA, TEXT_COLUMNS
 from hirescope.sources.feed import postings_raw
 
@@ -88,6 +89,20 @@ def duplicate_adref_report(spark: SparkSession, base: str) -> DataFrame:
         "adref", F.col("job_ids").cast("bigint"), F.col("raw_rows").cast("bigint"), "kept_job_id")
 
 
+def company_repost_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per employer (company text cleaned as in the postings table): raw feed rows
+    (exact copies once), distinct job_ids, and the share of rows that repeat a
+    job_id seen before; a feed-quality signal for employers that re-post."""
+    raw = postings_raw(spark, base)
+    rows = raw.groupBy("feed_file", "feed_line").agg(F.first("job_id").alias("job_id"),
+                                                     F.first("company").alias("company"))
+    named = rows.select("job_id", title_case(collapse_ws(F.col("company"))).alias("company"))
+    per = named.groupBy("company").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                                       F.count_distinct("job_id").cast("bigint").alias("job_ids"))
+    return per.select("company", "rows", "job_ids",
+                      ((F.col("rows") - F.col("job_ids")) / F.col("rows")).alias("repost_share"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_POSTINGS_SQL = with_cleaned("SELECT * FROM cleaned")
@@ -135,3 +150,23 @@ DUPLICATE_ADREF_REPORT_SQL = with_cleaned("""
 SELECT s.adref, s.job_ids, s.raw_rows, c.job_id AS kept_job_id
 FROM shared s LEFT JOIN cleaned c ON c.adref = s.adref
 """)
+
+COMPANY_REPOST_SHARE_SQL = """
+WITH rows AS (
+  SELECT feed_file, feed_line,
+         any_value(CASE WHEN job_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')
+                        THEN NULL ELSE job_id END) AS job_id,
+         any_value(CASE WHEN company IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')
+                        THEN NULL ELSE company END) AS company
+  FROM postings_raw GROUP BY feed_file, feed_line
+), named AS (
+  SELECT job_id,
+         array_to_string(list_transform(regexp_extract_all(
+           trim(regexp_replace(coalesce(company, ''), '[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+', ' ', 'g')),
+           '(\\pL+|\\PL+)'), lambda w: upper(w[1]) || lower(w[2:])), '') AS company
+  FROM rows
+)
+SELECT company, count(*) AS rows, count(DISTINCT job_id) AS job_ids,
+       (count(*) - count(DISTINCT job_id)) / count(*) AS repost_share
+FROM named GROUP BY company
+"""
