@@ -85,16 +85,25 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
     job_id survivors stay in memory for the merge and are released at the end.
     """
     seen = read_part(spark, store, "keys", key)
-    seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")) if seen else None
-    seen_adrefs = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old")) if seen else None
-
     counted_in, counted_new, counted_out = Observation("in"), Observation("new"), Observation("out")
     batch = batch.observe(counted_in, F.count(F.lit(1)).alias("rows_in")).persist(StorageLevel.MEMORY_AND_DISK)
+    # The accumulated state is only scanned: it is semi-joined with the batch's
+    # own keys (small next to the state, so adaptive execution broadcasts
+    # them), and the batch is then anti-joined with that small result.
+    seen_jobs = seen_adrefs = None
+    if seen is not None:
+        batch_jobs = batch.select("job_id").distinct()
+        seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")).join(
+            batch_jobs, "job_id", "left_semi")
     first_by_job = keep_first(batch, "job_id")
     if seen_jobs is not None:
         first_by_job = first_by_job.join(seen_jobs, "job_id", "left_anti")
     first_by_job = first_by_job.observe(counted_new, F.count(F.lit(1)).alias("rows_new_job_id")).persist(
         StorageLevel.MEMORY_AND_DISK)
+    if seen is not None:
+        batch_adrefs = first_by_job.select(F.col("adref").alias("__new")).distinct()
+        old = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old"))
+        seen_adrefs = old.join(batch_adrefs, old["__old"].eqNullSafe(batch_adrefs["__new"]), "left_semi")
     first_by_adref = keep_first(first_by_job, "adref")
     if seen_adrefs is not None:
         first_by_adref = first_by_adref.join(

@@ -124,3 +124,10 @@ def test_skill_docs_keeps_columns(spark):
     row = skill_docs(df, "id", "d", TAXONOMY, keep=["pay"]).first()
     assert (row.skills, row.pay) == (["Python"], 10.0)
     assert math.isclose(row.pay, 10.0)
+
+
+def test_json_records_scrub_non_finite(spark):
+    from hirescope.sources.sinks import json_records
+    df = spark.createDataFrame([(1, float("nan"), 2.5), (2, float("inf"), None)], "id int, a double, b double")
+    got = [r.json for r in json_records(df).orderBy("json").collect()]
+    assert got == ['{"id":1,"b":2.5}', '{"id":2}']
