@@ -99,3 +99,23 @@ def test_chart_tables_job(spark, sf001, tmp_path):
     assert report["category_distribution"].status == "ok" and report["category_distribution"].rows == 12
     assert report["salary_histogram"].rows == 50
     assert report["broken"].status == "failed" and "made-up failure" in report["broken"].error
+
+
+def test_title_weights_have_unit_length(spark, sf001):
+    weights = models.title_tfidf_features(spark, sf001)
+    norms = weights.groupBy("job_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("s")).collect()
+    assert norms and all(abs(r.s - 1) < 1e-9 for r in norms)
+
+
+def test_skills_report_sections_match_their_queries(spark, sf001):
+    from hirescope.plans import skills
+    report = skills.skills_report(spark, sf001).collect()
+    by_section = {}
+    for r in report:
+        by_section.setdefault(r.section, []).append(r)
+    category_rows = postings(spark, sf001).filter(F.lower("category_label") == "it jobs").count()
+    assert [r.value for r in by_section["total"]] == [category_rows]
+    top = skills.top_skills(spark, sf001, category="it jobs", k=20).collect()
+    assert [(r.rank, r.item, r.value) for r in sorted(by_section["frequency"], key=lambda r: r.rank)] == \
+        [(t["rank"], t.skill, float(t["count"])) for t in top]
+    assert len(by_section.get("pairs", [])) <= 10 and len(by_section.get("tfidf", [])) <= 20
