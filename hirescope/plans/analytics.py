@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.distribution import box_stats, describe, gaussian_density, histogram, quantiles, share
 from hirescope.operators.ranking import ranked, top_k_per_group, top_values, value_counts
 from hirescope.operators.trend import forecast_band, linear_forecast, monthly_counts, trailing_mean
-from hirescope.plans.silver import postings
+from hirescope.plans.silver import artefact_dir, postings
 from hirescope.plans.sql import with_cleaned
 from hirescope.schema import DEFAULT_SEED, SEARCH_COLUMNS
 from hirescope.functions.text import first_two_words
@@ -308,15 +308,19 @@ def demand_trend_by_category_of(p: DataFrame) -> DataFrame:
     return monthly_counts(p, ["category_label"]).select("category_label", "month", F.col("count").cast("bigint"))
 
 
-def demand_trend_by_category(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly counts of every category in one pass (see :func:`write_demand_by_category`)."""
-    return demand_trend_by_category_of(postings(spark, base))
+def demand_trend_by_category(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Monthly counts of every category in one pass, written partitioned by category.
 
-
-def write_demand_by_category(spark: SparkSession, base: str, target: str) -> DataFrame:
-    """Writes the per-category monthly counts partitioned by category and reads them back."""
-    demand_trend_by_category(spark, base).write.mode("overwrite").partitionBy("category_label").parquet(target)
-    return spark.read.parquet(target)
+    The dashboard reads one category's folder instead of recomputing.  The
+    written table is returned; the empty label, which a folder name cannot
+    hold, comes back as ''.
+    """
+    target = target or artefact_dir(spark, base, "demand_by_category")
+    demand_trend_by_category_of(postings(spark, base)).write.mode("overwrite").partitionBy(
+        "category_label").parquet(target)
+    # A given schema keeps the partition values as text (no type inference).
+    written = spark.read.schema("month string, count bigint, category_label string").parquet(target)
+    return written.select(F.coalesce(F.col("category_label"), F.lit("")).alias("category_label"), "month", "count")
 
 
 # ---------------------------------------------------------------- geography
@@ -380,13 +384,16 @@ def city_map_extent(spark: SparkSession, base: str) -> DataFrame:
                      F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"))
 
 
-def geo_heat_grid(spark: SparkSession, base: str, limit: int = 2000, digits: int = 2,
+def geo_heat_grid(spark: SparkSession, base: str, limit: int | None = 2000, digits: int = 2,
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    """Postings per rounded coordinate cell; at most ``limit`` cells by a seeded hash order."""
+    """Postings per rounded coordinate cell; at most ``limit`` cells by a seeded hash order
+    (all cells when ``limit`` is None)."""
     rows = postings(spark, base).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     cells = rows.groupBy(F.bround("latitude", digits).alias("latitude"),
                          F.bround("longitude", digits).alias("longitude")).agg(
         F.count(F.lit(1)).cast("bigint").alias("job_count"))
+    if limit is None:
+        return cells
     order = F.xxhash64(F.lit(seed), F.col("latitude"), F.col("longitude"))
     return cells.orderBy(order, "latitude", "longitude").limit(limit)
 

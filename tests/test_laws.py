@@ -32,7 +32,7 @@ def test_hash_sample_is_repeatable_and_whole_rows(spark, sf001):
 def test_heat_grid_cells_carry_full_counts(spark, sf001):
     cells = analytics.geo_heat_grid(spark, sf001, limit=300)
     assert cells.count() == 300
-    everything = analytics.geo_heat_grid(spark, sf001, limit=10**9)
+    everything = analytics.geo_heat_grid(spark, sf001, limit=None)
     assert cells.exceptAll(everything).count() == 0
     total = postings(spark, sf001).filter("latitude IS NOT NULL AND longitude IS NOT NULL").count()
     assert everything.agg(F.sum("job_count")).first()[0] == total
