@@ -43,9 +43,9 @@ def pending_days(spark: SparkSession, raw: DataFrame, store: str) -> list[str]:
     One entry per calendar day, so the list stays small whatever the volume.
     """
     days = raw.select(fetch_day(F.col("feed_file")).alias("day")).distinct()
-    done = posting_store.read_part(spark, store, "done")
+    done = posting_store.finished_keys(spark, store)
     if done is not None:
-        finished = done.select(F.substring(F.col("marker"), 2, 8).alias("day")).distinct()
+        finished = done.select(F.substring(F.col("key"), 2, 8).alias("day"))
         days = days.join(finished, "day", "left_anti")
     return sorted(r["day"] for r in days.collect())
 

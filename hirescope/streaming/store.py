@@ -66,10 +66,8 @@ def read_part(spark: SparkSession, store: str, name: str, before: str | None = N
 
 def done_batches(spark: SparkSession, store: str) -> set[str]:
     """Keys of finished batches (a small list: one entry per batch)."""
-    done = read_part(spark, store, "done")
-    if done is None:
-        return set()
-    return {r["batch"] for r in done.select("batch").distinct().collect()}
+    done = finished_keys(spark, store)
+    return set() if done is None else {r["key"] for r in done.collect()}
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
@@ -139,15 +137,20 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
 
 
 def mark_done(spark: SparkSession, store: str, keys: Sequence[str], counters: Mapping[str, int] | None = None) -> None:
-    """Record batches as finished (after all their data) in one write; the
-    first key carries the counters."""
+    """Record batch ``keys[0]`` as finished (after all its data), listing every
+    key it covers and carrying its counters; one small write."""
     counters = counters or {}
-    rows = [(k, k, *[int(counters.get(c) or 0) if i == 0 else 0 for c in COUNTERS]) for i, k in enumerate(keys)]
-    for k in keys:
-        _batch_dir(store, "done", k)
-    schema = "marker string, batch string, " + ", ".join(f"{c} bigint" for c in COUNTERS)
-    (spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(_part(store, "done")))
+    row = (keys[0], list(keys), *[int(counters.get(c) or 0) for c in COUNTERS])
+    schema = "marker string, covers array<string>, " + ", ".join(f"{c} bigint" for c in COUNTERS)
+    spark.createDataFrame([row], schema).write.mode("overwrite").parquet(_batch_dir(store, "done", keys[0]))
+
+
+def finished_keys(spark: SparkSession, store: str) -> DataFrame | None:
+    """One row per finished key (column ``key``), including keys merged together."""
+    done = read_part(spark, store, "done")
+    if done is None:
+        return None
+    return done.select(F.explode("covers").alias("key")).distinct()
 
 
 def quality(spark: SparkSession, store: str) -> DataFrame | None:
