@@ -29,9 +29,42 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def _csv_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under a path or glob (hidden and marker files skipped)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(conf)
+    statuses = fs.globStatus(pattern) or []
+    files = []
+    for status in statuses:
+        if status.isDirectory():
+            for child in fs.listStatus(status.getPath()):
+                if child.isFile():
+                    files.append(child.getPath())
+        else:
+            files.append(status.getPath())
+    return sorted(str(f) for f in files if not f.getName().startswith(("_", ".")))
+
+
+def _header(spark: SparkSession, file: str) -> str:
+    """First line of a file (its CSV header), read through the file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(file)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Harvested CSV files as text columns, bound by header name.
 
+    Files may differ in column order, miss columns or carry extra ones: files
+    are grouped by their header line (one small read per file), each group is
+    read with its own header, and the groups are combined by column name.
     Quoted fields may hold newlines and doubled quotes.  When the files do not
     carry the harvest bookkeeping columns, ``feed_file`` is the file name and
     ``feed_line`` the record number plus one (the header is line 1).  In
@@ -39,20 +72,31 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     id grows with the record order inside each file, and numbering records
     per file is a window over one file's rows.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if "feed_file" not in raw.columns:
-        raw = raw.withColumn("feed_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    if "feed_line" not in raw.columns:
-        order = Window.partitionBy("feed_file").orderBy(F.monotonically_increasing_id())
-        raw = raw.withColumn("feed_line", (F.row_number().over(order) + 1).cast("bigint"))
-    return raw
+    groups: dict[str, list[str]] = {}
+    for file in _csv_files(spark, path):
+        groups.setdefault(_header(spark, file), []).append(file)
+    if not groups:
+        raise FileNotFoundError(f"no feed files at {path}")
+    parts = []
+    for files in groups.values():
+        part = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("mode", "PERMISSIVE")
+            .csv(files)
+        )
+        if "feed_file" not in part.columns:
+            part = part.withColumn("feed_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+        if "feed_line" not in part.columns:
+            order = Window.partitionBy("feed_file").orderBy(F.monotonically_increasing_id())
+            part = part.withColumn("feed_line", (F.row_number().over(order) + 1).cast("bigint"))
+        parts.append(part)
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part, allowMissingColumns=True)
+    return combined
 
 
 def align_columns(df: DataFrame, warn: bool = True) -> DataFrame:

@@ -156,3 +156,17 @@ def test_csv_feed_reads_by_header(spark, tmp_path):
     assert [r.title for r in rows] == ['Senior "Lead" Dev', "Nurse"]
     assert rows[0].description == "line one line two"
     assert [r.feed_line for r in rows] == [2, 3]
+
+
+def test_csv_files_with_different_headers(spark, tmp_path):
+    # Made-up postings for the test: three files with other column orders,
+    # one without adref and one with an extra column.
+    (tmp_path / "harvest-20240101-00000.csv").write_text("job_id,title,adref\n1,data analyst,a1\n")
+    (tmp_path / "harvest-20240102-00001.csv").write_text("adref,job_id,title,extra\na2,2,nurse,zzz\n")
+    (tmp_path / "harvest-20240103-00002.csv").write_text("title,job_id\ncook,3\n")
+    from hirescope.sources.feed import read_feed
+    rows = clean_postings(read_feed(spark, str(tmp_path), "csv")).orderBy("job_id").collect()
+    assert [(r.job_id, r.title, r.adref) for r in rows] == [("1", "Data Analyst", "a1"), ("2", "Nurse", "a2"),
+                                                            ("3", "Cook", None)]
+    assert [r.feed_file for r in rows] == ["harvest-20240101-00000.csv", "harvest-20240102-00001.csv",
+                                           "harvest-20240103-00002.csv"]
