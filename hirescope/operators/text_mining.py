@@ -151,3 +151,38 @@ def tfidf_weights(docs: DataFrame, id_col: str, vocabulary: DataFrame) -> DataFr
     weighted = tf.withColumn("w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
     return weighted.select(id_col, "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") > 0)
+
+
+# Maximal runs of word characters or of other characters: a text's pieces.
+PIECE_PATTERN = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"
+
+
+def skill_docs_by_join(docs: DataFrame, id_col: str, text_col: str, skill_terms: DataFrame,
+                       keep: Sequence[str] = ()) -> DataFrame:
+    """Same result as :func:`skill_docs`, for a taxonomy of any size.
+
+    A term occurs under the boundary rules exactly when its pieces (maximal
+    runs of word and of other characters) equal consecutive pieces of the
+    lower-cased text.  So each text yields its runs of 1..L consecutive
+    pieces (L = most pieces in a term), and an equi-join with the taxonomy
+    finds the terms; the planner broadcasts the taxonomy when it is small
+    and shuffles both sides otherwise.
+    """
+    terms = skill_terms.select(F.col("term"), F.col("skill"),
+                               F.size(F.regexp_extract_all(F.col("term"), F.lit(PIECE_PATTERN), 0)).alias("pieces"))
+    longest = terms.select(F.max("pieces")).scalar()
+    pieces = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(PIECE_PATTERN), 0)
+    base = docs.select(F.col(id_col), pieces.alias("__p"), longest.alias("__longest"), *keep)
+    grams = F.flatten(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("__p"), F.lit(1))),
+        lambda i: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.least(F.col("__longest"), F.size("__p") - i + 1), F.lit(1))),
+            lambda n: F.array_join(F.slice(F.col("__p"), i, n), ""),
+        ),
+    ))
+    candidates = drop_empty(base.select(F.col(id_col), explode_items(grams, "term")), "term")
+    hits = candidates.join(terms.select("term", "skill"), "term").select(id_col, "skill")
+    found = hits.groupBy(id_col).agg(F.array_sort(F.collect_set("skill")).alias("skills"))
+    out = docs.select(F.col(id_col), *keep).join(found, id_col, "left")
+    return out.select(F.col(id_col), F.coalesce(F.col("skills"), F.array().cast("array<string>")).alias("skills"),
+                      *keep)

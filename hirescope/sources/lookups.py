@@ -2,8 +2,9 @@
 
 The skill taxonomy and the stop-word list shape the expressions of a job
 (a match pattern, a filter list), so they are read into the driver; their
-size is checked first so that an unexpectedly large table fails clearly
-instead of producing an unbounded plan.
+size is checked first.  Beyond the bound, skill matching switches to a join
+with the taxonomy table; other uses fail clearly instead of producing an
+unbounded plan.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ class LookupTooLarge(ValueError):
     pass
 
 
-def _bounded_rows(df: DataFrame, what: str, limit: int = MAX_LOOKUP_ROWS) -> list:
+def _bounded_rows(df: DataFrame, what: str, limit: int | None = None) -> list:
+    limit = MAX_LOOKUP_ROWS if limit is None else limit
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise LookupTooLarge(f"{what} has more than {limit} rows; it is meant to be a small lookup table")

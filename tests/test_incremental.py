@@ -6,10 +6,9 @@ import time
 
 from pyspark.sql import functions as F
 
-from hirescope.operators.text_mining import skill_counts
+from hirescope.operators.text_mining import skill_counts, skill_docs
 from hirescope.plans.analytics import demand_trend_of
 from hirescope.plans.silver import postings
-from hirescope.plans.skills import posting_skills_of
 from hirescope.sources.feed import postings_raw, table_path
 from hirescope.sources.lookups import read_skill_map
 from hirescope.streaming import feed_stream, incremental
@@ -70,5 +69,6 @@ def test_stream_survives_a_stop(spark, sf0001, tmp_path):
     assert same_rows(got, cleaned.select(*COLUMNS))
     monthly = demand_trend_of(cleaned).drop("category")
     assert same_rows(feed_stream.monthly_demand(spark, store), monthly)
-    per_skill = skill_counts(posting_skills_of(cleaned, terms)).select("skill", F.col("count").cast("bigint"))
+    per_skill = skill_counts(skill_docs(cleaned, "job_id", "description", terms)).select(
+        "skill", F.col("count").cast("bigint"))
     assert same_rows(feed_stream.skill_counts(spark, store), per_skill)

@@ -131,3 +131,38 @@ def test_json_records_scrub_non_finite(spark):
     df = spark.createDataFrame([(1, float("nan"), 2.5), (2, float("inf"), None)], "id int, a double, b double")
     got = [r.json for r in json_records(df).orderBy("json").collect()]
     assert got == ['{"id":1,"b":2.5}', '{"id":2}']
+
+
+def test_join_matcher_equals_pattern_matcher(spark, sf001):
+    from hirescope.operators.text_mining import skill_docs_by_join
+    from hirescope.plans.silver import postings
+    from hirescope.sources.feed import read_table
+    from hirescope.sources.lookups import skill_map
+    p = postings(spark, sf001).select("job_id", "description")
+    table = read_table(spark, sf001, "skill_terms")
+    by_pattern = skill_docs(p, "job_id", "description", skill_map(table))
+    by_join = skill_docs_by_join(p, "job_id", "description", table)
+    assert by_pattern.exceptAll(by_join).count() == 0 and by_join.exceptAll(by_pattern).count() == 0
+
+
+def test_join_matcher_on_awkward_text(spark):
+    from hirescope.operators.text_mining import skill_docs_by_join
+    table = spark.createDataFrame(list(TAXONOMY.items()), "term string, skill string")
+    texts = ["Python, C++ dev; c++11; R&D; nosql", "", None, "JavaScript and Java; node.js; power  bi; power bi",
+             "pythonic sqlite c#8", "c+++x c++ 11"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.skills for r in skill_docs_by_join(df, "i", "t", table).orderBy("i").collect()]
+    assert got == skills_of(spark, texts)
+
+
+def test_large_taxonomy_switches_to_join(spark, monkeypatch):
+    from hirescope.plans.skills import SkillMatcher
+    from hirescope.sources import lookups
+    table = spark.createDataFrame(list(TAXONOMY.items()), "term string, skill string")
+    texts = ["Python, C++ dev; c++11; R&D; nosql", "node.js and power bi"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    monkeypatch.setattr(lookups, "MAX_LOOKUP_ROWS", 3)
+    match = SkillMatcher(table)
+    assert match.terms is None
+    got = [r.skills for r in match(df, "i", "t").orderBy("i").collect()]
+    assert got == [["C++", "NoSQL", "Python", "R"], ["Node.js", "Power BI"]]
