@@ -88,32 +88,47 @@ def _term_frequencies(grams: Column, terms: Column) -> Column:
         t.alias("term"), F.size(F.filter(grams, lambda g: g == t)).alias("tf")))
 
 
-def tfidf_term_scores(docs: DataFrame, id_col: str, term_to_skill: Mapping[str, str]) -> DataFrame:
+def tfidf_term_scores(docs: DataFrame, id_col: str, taxonomy: Mapping[str, str] | DataFrame) -> DataFrame:
     """skill, tfidf_score (mean normalised TF-IDF over all documents), mentions.
 
     ``docs`` holds one ``grams`` array per document, keyed by a unique id.
     idf = ln((1+N)/(1+df))+1, w = tf*idf scaled to unit length per document
     over the taxonomy terms, score = sum of w / N over all N documents (empty
-    ones included).  The per-document term counts are computed once and
-    written (they are small: a few terms per document), since both the
-    document frequencies and the per-document norms read them.
+    ones included).  ``taxonomy`` is either a bounded term -> skill mapping
+    (the terms are intersected with each document's grams inside the row) or
+    a (term, skill) table of any size (grams are joined with it).  The
+    per-document term counts are written once (a few rows per document),
+    since both the document frequencies and the per-document norms read them.
     """
-    terms = F.array(*[F.lit(t) for t in sorted(term_to_skill)])
-    per_doc = docs.select(F.col(id_col).alias("__doc"), _term_frequencies(F.col("grams"), terms).alias("tfs"))
-    exploded = drop_empty(per_doc.select("__doc", explode_items(F.col("tfs"), "t")), "t").select(
-        "__doc", "t.term", "t.tf")
+    if isinstance(taxonomy, DataFrame):
+        names = taxonomy.select("term", "skill")
+        grams = drop_empty(docs.select(F.col(id_col).alias("__doc"), explode_items(F.col("grams"), "term")), "term")
+        exploded = grams.join(names.select("term"), "term").groupBy("__doc", "term").agg(
+            F.count(F.lit(1)).alias("tf"))
+    else:
+        names = None
+        terms = F.array(*[F.lit(t) for t in sorted(taxonomy)])
+        per_doc = docs.select(F.col(id_col).alias("__doc"), _term_frequencies(F.col("grams"), terms).alias("tfs"))
+        exploded = drop_empty(per_doc.select("__doc", explode_items(F.col("tfs"), "t")), "t").select(
+            "__doc", "t.term", "t.tf")
     exploded = materialize(exploded, "term_frequencies")
     n_docs = docs.select(F.count(F.lit(1))).scalar().cast("double")
     dfs = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = dfs.select("term", "df", (F.log((1 + n_docs) / (1 + F.col("df"))) + 1).alias("idf"))
-    # The idf table has at most one row per taxonomy term.
-    weighted = exploded.join(F.broadcast(idf), "term").withColumn("w", F.col("tf") * F.col("idf"))
+    weighted = exploded.join(idf if names is not None else F.broadcast(idf), "term").withColumn(
+        "w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("__doc")))
     unit = weighted.select("term", "df", (F.col("w") / norm).alias("w"))
     sums = unit.groupBy("term").agg(F.sum("w").alias("__sum"), F.first("df").alias("df"))
-    skills = F.create_map(*[F.lit(x) for kv in sorted(term_to_skill.items()) for x in kv])
-    scored = sums.select(
-        skills[F.col("term")].alias("skill"),
+    if names is not None:
+        named = sums.join(names, "term")
+        skill = F.col("skill")
+    else:
+        # The idf table has at most one row per term of the bounded mapping.
+        named = sums
+        skill = F.create_map(*[F.lit(x) for kv in sorted(taxonomy.items()) for x in kv])[F.col("term")]
+    scored = named.select(
+        skill.alias("skill"),
         F.round(F.col("__sum") / n_docs, 6).alias("tfidf_score"),
         F.col("df").cast("bigint").alias("mentions"),
     )

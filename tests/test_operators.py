@@ -166,3 +166,19 @@ def test_large_taxonomy_switches_to_join(spark, monkeypatch):
     assert match.terms is None
     got = [r.skills for r in match(df, "i", "t").orderBy("i").collect()]
     assert got == [["C++", "NoSQL", "Python", "R"], ["Node.js", "Power BI"]]
+
+
+def test_tfidf_join_path_equals_mapping_path(spark, sf001):
+    from hirescope.plans.silver import postings
+    from hirescope.sources.feed import read_table
+    from hirescope.sources.lookups import read_stop_words, skill_map
+    table = read_table(spark, sf001, "skill_terms")
+    docs = gram_docs(postings(spark, sf001), "job_id", "description", read_stop_words(spark, sf001))
+    a = tfidf_term_scores(docs, "job_id", skill_map(table))
+    b = tfidf_term_scores(docs, "job_id", table)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    small = spark.createDataFrame([("1", "python sql"), ("2", "python")], "id string, text string")
+    terms = spark.createDataFrame([("python", "Python"), ("sql", "SQL")], "term string, skill string")
+    got = {r.skill: (r.tfidf_score, r.mentions)
+           for r in tfidf_term_scores(gram_docs(small, "id", "text", ["the"]), "id", terms).collect()}
+    assert got == {"Python": (0.789869, 2), "SQL": (0.407401, 1)}
