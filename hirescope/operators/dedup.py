@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.schema import FEED_ORDER
+from hirescope.schema import FEED_ORDER, SOURCE_COLUMNS
 
 
 def keep_first(df: DataFrame, key: str, order: Sequence[str] = FEED_ORDER) -> DataFrame:
@@ -29,12 +29,20 @@ def keep_first(df: DataFrame, key: str, order: Sequence[str] = FEED_ORDER) -> Da
     return first.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
+def feed_rows(raw: DataFrame) -> DataFrame:
+    """The columns the cleaning needs: source columns and feed position.
+
+    Dropping the rest before deduplication keeps them out of the shuffle.
+    """
+    return raw.select(*SOURCE_COLUMNS, *FEED_ORDER)
+
+
 def dedup_postings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Feed rows that survive both steps, and the survivors of step 1.
 
     Step 1 keeps the first row per job_id; step 2 keeps, among those, the
     first per adref, with all null adrefs forming one group.
     """
-    by_job = keep_first(raw, "job_id")
+    by_job = keep_first(feed_rows(raw), "job_id")
     by_adref = keep_first(by_job, "adref")
     return by_adref, by_job

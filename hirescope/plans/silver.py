@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
-from hirescope.operators.dedup import dedup_postings, keep_first
+from hirescope.operators.dedup import dedup_postings, feed_rows, keep_first
 from hirescope.session import sub_dir
 from hirescope.sources.feed import postings_raw, read_feed, table_path
 
@@ -69,7 +69,7 @@ def run_clean_job(spark: SparkSession, source: str, target: str, fmt: str = "par
     """
     seen_in, seen_job, seen_out = Observation("rows_in"), Observation("after_job_id"), Observation("out")
     raw = read_feed(spark, source, fmt).observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
-    by_job = keep_first(raw, "job_id").observe(seen_job, F.count(F.lit(1)).alias("rows_after_job_id"))
+    by_job = keep_first(feed_rows(raw), "job_id").observe(seen_job, F.count(F.lit(1)).alias("rows_after_job_id"))
     cleaned = clean_rows(keep_first(by_job, "adref"))
     cleaned = cleaned.observe(seen_out, *_output_counters())
     cleaned.write.mode("overwrite").parquet(target)

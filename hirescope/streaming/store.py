@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
-from hirescope.operators.dedup import keep_first
+from hirescope.operators.dedup import feed_rows, keep_first
 from hirescope.operators.text_mining import drop_empty, explode_items, skill_docs
 from hirescope.session import path_exists
 
@@ -84,7 +84,8 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
     """
     seen = read_part(spark, store, "keys", key)
     counted_in, counted_new, counted_out = Observation("in"), Observation("new"), Observation("out")
-    batch = batch.observe(counted_in, F.count(F.lit(1)).alias("rows_in")).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = feed_rows(batch).observe(counted_in, F.count(F.lit(1)).alias("rows_in")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     # The accumulated state is only scanned: it is semi-joined with the batch's
     # own keys (small next to the state, so adaptive execution broadcasts
     # them), and the batch is then anti-joined with that small result.
