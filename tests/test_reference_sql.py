@@ -26,3 +26,21 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name, module):
     query = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(query(spark, base), duck(base, sql))
+
+
+def test_cleaning_with_hot_keys_matches_reference_sql(spark, data_dir, tmp_path):
+    """A third of the rows share one job_id and another third have no adref."""
+    from pyspark.sql import functions as F
+
+    from hirescope.plans.silver import run_clean_job
+    from hirescope.sources.feed import table_path
+
+    source = table_path(os.path.join(data_dir, "sf0.01"), "postings_raw")
+    raw = spark.read.parquet(source)
+    bucket = F.pmod(F.xxhash64("feed_file", "feed_line"), F.lit(3))
+    skewed = raw.withColumn("job_id", F.when(bucket == 0, F.lit("5100000001")).otherwise(F.col("job_id"))) \
+        .withColumn("adref", F.when(bucket == 1, F.lit(None).cast("string")).otherwise(F.col("adref")))
+    folder = tmp_path / "hot"
+    skewed.write.parquet(str(folder / "postings_raw.parquet"))
+    cleaned = run_clean_job(spark, str(folder / "postings_raw.parquet"), str(tmp_path / "clean"))
+    assert_same(cleaned, duck(str(folder), cleaning.CLEAN_POSTINGS_SQL))
