@@ -182,3 +182,14 @@ def test_tfidf_join_path_equals_mapping_path(spark, sf001):
     got = {r.skill: (r.tfidf_score, r.mentions)
            for r in tfidf_term_scores(gram_docs(small, "id", "text", ["the"]), "id", terms).collect()}
     assert got == {"Python": (0.789869, 2), "SQL": (0.407401, 1)}
+
+
+def test_dedup_combines_before_the_shuffle(spark, sf0001):
+    from hirescope.operators.dedup import dedup_postings
+    from hirescope.sources.feed import postings_raw
+    survivors, _ = dedup_postings(postings_raw(spark, sf0001))
+    plan = survivors._jdf.queryExecution().executedPlan().toString()
+    # Each keep-first step aggregates on both sides of its exchange and uses no window.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Window" not in plan
+    assert plan.count("Aggregate") >= 4
