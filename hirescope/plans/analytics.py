@@ -234,6 +234,14 @@ def salary_tier_mix_by_country(spark: SparkSession, base: str) -> DataFrame:
     return share(counts, "count", ["country_code"]).select("country_code", "salary_tier", "count", "share")
 
 
+def salary_by_country_and_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Salaried postings, mean and median salary midpoint per parsed country code and tier."""
+    rows = _salaried(postings(spark, base))
+    return rows.groupBy("country_code", "salary_tier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("postings"), F.avg("salary_mid").alias("mean"),
+        F.median("salary_mid").alias("median"))
+
+
 def monthly_salary_median_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Median and mean salary midpoint per category and month."""
     rows = _salaried(postings(spark, base)).filter(F.col("created_month").isNotNull())
@@ -663,3 +671,8 @@ SELECT job_id, longitude, latitude, salary_mid, least(greatest(salary_mid, 10000
 FROM cleaned
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND salary_mid IS NOT NULL AND latitude BETWEEN -80 AND 80
 """)
+
+SALARY_BY_COUNTRY_AND_TIER_SQL = with_cleaned("""
+SELECT country_code, salary_tier, count(*) AS postings, avg(salary_mid) AS mean, median(salary_mid) AS median
+FROM cleaned WHERE salary_mid IS NOT NULL GROUP BY 1, 2
+""")
