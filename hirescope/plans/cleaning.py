@@ -103,6 +103,37 @@ def company_repost_share(spark: SparkSession, base: str) -> DataFrame:
                       ((F.col("rows") - F.col("job_ids")) / F.col("rows")).alias("repost_share"))
 
 
+def repost_delay_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """How long after a posting's first feed row its re-posts arrive, per category.
+
+    Per job_id (exact copies of a row counted once): the rows after the
+    first in feed order are re-posts, and each one's delay is its fetch time
+    minus the first row's, in days.  The category is the first row's,
+    cleaned as in the postings table.  Everything is aggregated per job_id
+    (no join back to the rows), so a job_id re-posted very often adds no hot
+    partition.  Columns: category_label, reposted_jobs, reposts,
+    mean_delay_days, max_delay_days.
+    """
+    raw = postings_raw(spark, base)
+    rows = raw.groupBy("feed_file", "feed_line").agg(
+        F.first("job_id").alias("job_id"), F.first("category_label").alias("category_label"),
+        F.first("fetched_at").alias("fetched_at"))
+    seconds = F.unix_micros(F.col("fetched_at")) / 1_000_000
+    order = F.struct("feed_file", "feed_line")
+    per_job = rows.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(seconds).alias("total"), F.max(seconds).alias("latest"),
+        F.min_by(seconds, order).alias("first"), F.min_by(F.col("category_label"), order).alias("category_label"),
+    ).filter(F.col("n") > 1)
+    per_job = per_job.select(
+        title_case(collapse_ws(F.col("category_label"))).alias("category_label"),
+        (F.col("n") - 1).alias("reposts"),
+        ((F.col("total") - F.col("n") * F.col("first")) / 86400).alias("delay_days"),
+        ((F.col("latest") - F.col("first")) / 86400).alias("max_days"))
+    return per_job.groupBy("category_label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reposted_jobs"), F.sum("reposts").cast("bigint").alias("reposts"),
+        (F.sum("delay_days") / F.sum("reposts")).alias("mean_delay_days"), F.max("max_days").alias("max_delay_days"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_POSTINGS_SQL = with_cleaned("SELECT * FROM cleaned")
@@ -170,3 +201,30 @@ SELECT company, count(*) AS rows, count(DISTINCT job_id) AS job_ids,
        (count(*) - count(DISTINCT job_id)) / count(*) AS repost_share
 FROM named GROUP BY company
 """
+
+REPOST_DELAY_BY_CATEGORY_SQL = r"""
+WITH rows AS (
+  SELECT feed_file, feed_line,
+         any_value(CASE WHEN job_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')
+                        THEN NULL ELSE job_id END) AS job_id,
+         any_value(CASE WHEN category_label IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')
+                        THEN NULL ELSE category_label END) AS category_label,
+         any_value(epoch_us(fetched_at)) / 1000000.0 AS t
+  FROM postings_raw GROUP BY feed_file, feed_line
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY feed_file, feed_line) AS rn,
+         first_value(t) OVER (PARTITION BY job_id ORDER BY feed_file, feed_line) AS t0,
+         first_value(category_label) OVER (PARTITION BY job_id ORDER BY feed_file, feed_line) AS c0
+  FROM rows
+), later AS (
+  SELECT job_id,
+         array_to_string(list_transform(regexp_extract_all(
+           trim(regexp_replace(coalesce(c0, ''), '[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g')),
+           '(\pL+|\PL+)'), lambda w: upper(w[1]) || lower(w[2:])), '') AS category_label,
+         (t - t0) / 86400 AS delay
+  FROM ranked WHERE rn > 1
+)
+SELECT category_label, count(DISTINCT job_id) AS reposted_jobs, count(*) AS reposts,
+       avg(delay) AS mean_delay_days, max(delay) AS max_delay_days
+FROM later GROUP BY category_label
+"""
