@@ -242,6 +242,14 @@ def salary_by_country_and_tier(spark: SparkSession, base: str) -> DataFrame:
         F.median("salary_mid").alias("median"))
 
 
+def salary_tier_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Postings per salary tier and month, with the tier's share of the month."""
+    rows = postings(spark, base).filter(F.col("created_month").isNotNull())
+    counts = rows.groupBy(F.col("created_month").alias("month"), "salary_tier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("count"))
+    return share(counts, "count", ["month"]).select("month", "salary_tier", "count", "share")
+
+
 def monthly_salary_median_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Median and mean salary midpoint per category and month."""
     rows = _salaried(postings(spark, base)).filter(F.col("created_month").isNotNull())
@@ -676,3 +684,9 @@ SALARY_BY_COUNTRY_AND_TIER_SQL = with_cleaned("""
 SELECT country_code, salary_tier, count(*) AS postings, avg(salary_mid) AS mean, median(salary_mid) AS median
 FROM cleaned WHERE salary_mid IS NOT NULL GROUP BY 1, 2
 """)
+
+SALARY_TIER_BY_MONTH_SQL = with_cleaned("""
+SELECT created_month AS month, salary_tier, count(*) AS count,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY created_month) AS share
+FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1, 2
+""")
