@@ -15,6 +15,9 @@ CASES = [
 ]
 
 
+ROUNDED_TO_4 = {"city_intake", "city_map_extent"}
+
+
 @pytest.mark.parametrize("name,module", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_dir, folder, name, module):
@@ -25,7 +28,10 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name, module):
         pytest.skip(f"no {folder} tables")
     query = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
-    assert_same(query(spark, base), duck(base, sql))
+    # Means rounded to 4 decimals can land one unit apart when the two engines
+    # add the values in another order; allow one unit in the last place there.
+    tolerance = 1.01e-4 if name in ROUNDED_TO_4 else 1e-6
+    assert_same(query(spark, base), duck(base, sql), abs_tol=tolerance)
 
 
 def test_cleaning_with_hot_keys_matches_reference_sql(spark, data_dir, tmp_path):
