@@ -36,7 +36,7 @@ SOLVER_STEPS = 300
 
 #: How the vocabulary splits a text, as its authors publish it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Coarser pieces that the split never joins: a word with its marks and one space before it, or white space.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50_256
