@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     found = [tag]
     for kind, value in ATTRIBUTE.findall(attributes):
         if kind.lower() == "hidden":
-            found.append("." + "hidden")
+            found.append(".hidden")
         else:
             found += ["." + part.lower() for part in NAME_PART.findall(value)]
     return tuple(found)
@@ -244,8 +244,5 @@ def main_text(page: Column, model: BlockModel | None = None) -> Column:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, with its length in code points."""
     pages = read_table(spark, folder, "pages")
-    return pages.select("page_id", "url", main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
-
-
-def blocks_of(pages: Iterable[str]) -> Iterator[list[Block]]:
-    return map(leaf_blocks, pages)
+    return pages.select("page_id", "url", main_text(F.col("html")).alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
