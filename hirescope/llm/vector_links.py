@@ -30,9 +30,9 @@ MIN_COSINE = 0.95
 BLOCKS = 4
 #: Vectors of one shard; a tile holds two shards at most.
 SHARD = 8_192
-ROWS_AT_ONCE = 512
-#: Room for rounding when candidates are sought; verification has none.
-SLACK = 1e-6
+ROWS_AT_ONCE = 256
+#: Room for rounding in a block's reach, and more of it for the first look in single precision; verification has none.
+SLACK, FIRST_SLACK = 1e-6, 1e-5
 ROTATION_SEED = 7
 
 
@@ -80,6 +80,12 @@ def block_cells(min_cosine: float, blocks: int):
     return cells.asNondeterministic()  # so that the planner does not run it once for each use
 
 
+def _sides(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Single-precision forms of ``vectors`` whose product is minus half the squared distance."""
+    half, one = (vectors ** 2).sum(axis=1, keepdims=True) / 2, np.ones((len(vectors), 1))
+    return (np.hstack([vectors, -half, one]).astype(np.float32), np.hstack([vectors, one, -half]).astype(np.float32))
+
+
 def _close(a: np.ndarray, b: np.ndarray, bounds: tuple[int, int], limit: float) -> np.ndarray:
     """Which rows of ``a`` and ``b`` are within ``limit`` of each other in one block."""
     a, b = a[:, slice(*bounds)], b[:, slice(*bounds)]
@@ -102,25 +108,31 @@ def tile_links(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, second:
     within = not len(right)
     right = left if within else right
     counts, group, links = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+    one_side, other_side = _sides(turned[:, slice(*bounds[block])])
+    one_side, other_side = one_side[left], np.ascontiguousarray(other_side[right].T)
+    least = np.float32(-(limits[block] + FIRST_SLACK) / 2)
     for at in range(0, len(left), ROWS_AT_ONCE):
-        rows = left[at:at + ROWS_AT_ONCE]
-        near = _close(turned[rows], turned[right], bounds[block], limits[block])
+        look = one_side[at:at + ROWS_AT_ONCE] @ other_side >= least
         if within:
-            near[np.arange(len(rows)), at + np.arange(len(rows))] = False
-        hits = near.any(axis=1)
-        rows, near = rows[hits], near[hits]
-        for earlier in range(block if len(rows) else 0):
-            near &= ~_close(turned[rows], turned[right], bounds[earlier], limits[earlier])
-        near &= plain[rows] @ plain[right].T >= min_cosine
-        counts[rows] += near @ copies[right]
+            look[np.arange(len(look)), at + np.arange(len(look))] = False
+        rows, columns = left[at:at + ROWS_AT_ONCE][look.any(axis=1)], right[look.any(axis=0)]
+        if not len(rows):
+            continue
+        near = _close(turned[rows], turned[columns], bounds[block], limits[block]) & (rows[:, None] != columns)
+        for earlier in range(block):
+            near &= ~_close(turned[rows], turned[columns], bounds[earlier], limits[earlier])
+        near &= plain[rows] @ plain[columns].T >= min_cosine
+        counts[rows] += near @ copies[columns]
         if not within:
-            counts[right] += copies[rows] @ near
-        for row, line in zip(rows[near.any(axis=1)], near[near.any(axis=1)]):
-            others = right[line]
+            counts[columns] += copies[rows] @ near
+        linked = near.any(axis=1)
+        for row, line in zip(rows[linked], near[linked]):
+            others = columns[line]
             groups, first = np.unique(group[others], return_index=True)
             fresh = groups != group[row]
-            links += [(int(ids[row]), int(ids[o])) for o in others[first[fresh]]]
-            group[np.isin(group, groups[fresh])] = group[row]
+            if fresh.any():
+                links += [(int(ids[row]), int(ids[o])) for o in others[first[fresh]]]
+                group[np.isin(group, groups[fresh])] = group[row]
     return counts, links
 
 
