@@ -52,7 +52,8 @@ def skills_pattern(terms: Iterable[str]) -> str:
     The terms are merged into a prefix tree, so at each position the regex
     engine follows one branch instead of trying every term.  The whole tree
     sits in a look-ahead, so every position is tested and a match does not
-    hide a term starting inside it; at one position the longest term wins.
+    hide a term starting inside it; at one position the longest term is
+    reported, and :func:`terms_within` tells which others it stands for.
     Each term carries its own start and end conditions (see
     :func:`term_pattern`).
     """
@@ -73,14 +74,26 @@ def skills_pattern(terms: Iterable[str]) -> str:
     return "(?=(" + "|".join(branches) + "))"
 
 
+def terms_within(terms: Iterable[str]) -> dict[str, list[str]]:
+    """For each term, the terms found wherever it is found first: itself and those it begins with.
+
+    A shorter term counts if its end condition holds inside the longer one, as
+    for 'machine' in 'machine learning'.
+    """
+    known = set(terms) - {""}
+    return {term: [term[:n] for n in range(1, len(term) + 1) if term[:n] in known and (
+        n == len(term) or _is_word_char(term[n]) != _is_word_char(term[n - 1]))] for term in known}
+
+
 def find_skills(text: Column, term_to_skill: Mapping[str, str]) -> Column:
     """Sorted distinct skill names whose term occurs in the lower-cased text."""
     if not term_to_skill:
         return F.array().cast("array<string>")
     pattern = skills_pattern(term_to_skill)
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(term_to_skill.items()) for x in kv])
+    lookup = F.create_map(*[x for term, found in sorted(terms_within(term_to_skill).items())
+                            for x in (F.lit(term), F.array(*[F.lit(term_to_skill[t]) for t in found]))])
     found = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 1))
-    return F.array_sort(F.transform(found, lambda t: lookup[t]))
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(found, lambda t: lookup[t]))))
 
 
 def tokens(text: Column) -> Column:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -66,11 +68,13 @@ def sorted_codes(df: DataFrame, group: str, value: str, partitions: int | None =
     The distinct (group, value) pairs are range-partitioned by (group, value),
     so a group with very many values is spread over many tasks.  Each task
     numbers its own slice, and a small table of per-slice counts (one row per
-    slice and group) gives each slice its starting offset.
+    slice and group) gives each slice its starting offset.  The slices are
+    written first, so that both read the same ones.
     """
     distinct = df.select(group, value).distinct()
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    sliced = distinct.repartitionByRange(n, group, value).withColumn("__slice", F.spark_partition_id())
+    sliced = materialize(distinct.repartitionByRange(n, group, value).withColumn("__slice", F.spark_partition_id()),
+                         "slices")
     local = F.row_number().over(Window.partitionBy("__slice", group).orderBy(value)) - 1
     numbered = sliced.withColumn("__local", local)
     sizes = numbered.groupBy("__slice", group).agg(F.count(F.lit(1)).alias("__size"))

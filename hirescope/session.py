@@ -2,20 +2,17 @@
 
 Jobs that write intermediate tables (the cleaned postings table, model
 artefacts, streaming checkpoints) put them under the folder the cluster names
-in ``spark.checkpoint.dir``.  Only when that setting is absent (local runs and
-tests) is a fresh local folder created and registered.
+in ``spark.checkpoint.dir``.  When that setting is absent, they go to a folder
+inside the session's warehouse, which all executors share as well.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
 
 def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
                   app_name: str = "hirescope") -> SparkSession:
@@ -48,10 +45,8 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int | Non
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables this library writes.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set, a new local folder is made once per application and
-    registered as the checkpoint folder, which is what tests and local runs
-    want; on a cluster the setting is expected to name shared storage.
+    This is ``spark.checkpoint.dir`` or the context's checkpoint folder; when
+    neither is set, ``_hirescope`` in the warehouse becomes that folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -60,12 +55,9 @@ def work_dir(spark: SparkSession) -> str:
     ctx_dir = sc.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    app = sc.applicationId
-    if app not in _LOCAL_FALLBACK:
-        path = tempfile.mkdtemp(prefix="hirescope-")
-        _LOCAL_FALLBACK[app] = path
-        sc.setCheckpointDir(path)
-    return _LOCAL_FALLBACK[app]
+    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hirescope"
+    sc.setCheckpointDir(path)
+    return path
 
 
 def sub_dir(spark: SparkSession, *parts: str) -> str:

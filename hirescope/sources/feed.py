@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under a path or glob (hidden and marker files skipped)."""
+    """Data files at any depth under a path or glob (hidden and marker files skipped)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     pattern = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,9 +39,9 @@ def _csv_files(spark: SparkSession, path: str) -> list[str]:
     files = []
     for status in statuses:
         if status.isDirectory():
-            for child in fs.listStatus(status.getPath()):
-                if child.isFile():
-                    files.append(child.getPath())
+            children = fs.listFiles(status.getPath(), True)
+            while children.hasNext():
+                files.append(children.next().getPath())
         else:
             files.append(status.getPath())
     return sorted(str(f) for f in files if not f.getName().startswith(("_", ".")))

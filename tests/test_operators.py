@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.terms import find_skills
 from hirescope.operators.distribution import histogram
-from hirescope.operators.ranking import top_k_per_group
-from hirescope.operators.text_mining import gram_docs, pair_counts, skill_docs, tfidf_term_scores
+from hirescope.operators.ranking import sorted_codes, top_k_per_group
+from hirescope.operators.text_mining import (gram_docs, pair_counts, skill_docs, skill_docs_by_join,
+                                             tfidf_term_scores)
 from hirescope.operators.trend import linear_forecast, trailing_mean
 
 TAXONOMY = {"python": "Python", "c++": "C++", "c#": "C#", "r": "R", "nosql": "NoSQL", "sql": "SQL",
@@ -193,3 +194,25 @@ def test_dedup_combines_before_the_shuffle(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Window" not in plan
     assert plan.count("Aggregate") >= 4
+
+
+def test_shorter_terms_count_where_a_longer_one_is_found(spark):
+    terms = {"machine": "Machines", "machine learning": "ML", "learning": "Learning", "c": "C", "c++": "C++", "mach": "M"}
+    texts = [("machine learning role",), ("a machine",), ("machinery",), ("c++x and c",), (None,)]
+    docs = spark.createDataFrame([(i, t) for i, (t,) in enumerate(texts)], "id int, text string")
+    want = {0: ["Learning", "ML", "Machines"], 1: ["Machines"], 2: [], 3: ["C", "C++"], 4: []}
+    found = docs.select("id", find_skills(F.col("text"), terms).alias("skills"))
+    assert {r.id: r.skills for r in found.collect()} == want
+    table = spark.createDataFrame(list(terms.items()), "term string, skill string")
+    joined = skill_docs_by_join(docs, "id", "text", table).select("id", "skills")
+    assert {r.id: r.skills or [] for r in joined.collect()} == want
+
+
+def test_codes_have_no_gaps_when_exchanges_are_not_reused(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(200_000).select(F.lit("a").alias("g"), F.hex(F.xxhash64("id")).alias("v"))
+        codes = sorted_codes(rows, "g", "v").agg(F.min("code"), F.max("code"), F.count_distinct("code")).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert tuple(codes) == (0, 199_999, 200_000)
