@@ -1,27 +1,26 @@
 """Incremental cleaning: merge newly harvested feed files day by day.
 
-The feed is split into batches by fetch day, the date in the harvest file
-name (``harvest-YYYYMMDD-NNNNN.csv``).  Pending days are merged in ascending
-order into an insert-only store (:mod:`hirescope.streaming.store`); each day
-is recorded as done only after its rows and state are written, so a stopped
-job resumes at the first unfinished day and a day merged twice changes
-nothing.
-
-``days_per_pass`` merges several consecutive pending days in one Spark job.
-Because file names sort by day, the rows of a pass are in the same feed
-order as when the days are merged one after another, and first-seen-wins
-gives the same rows; the done log still lists every day.
+Files that no finished batch holds are pending.  They are split into batches by
+fetch day, the date in the harvest file name (``harvest-YYYYMMDD-NNNNN.csv``),
+and merged in ascending order into an insert-only store
+(:mod:`hirescope.streaming.store`).  A batch is recorded as done, with its feed
+files and counters, only after its rows and state are written, so a stopped job
+resumes at the first unfinished one and a batch merged twice changes nothing.
+Files that arrive late for a finished day form a further batch of that day.
+
+``days_per_pass`` merges the batches of several pending days in one Spark job;
+each keeps its own rows, state and counters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.plans.silver import artefact_dir
-from hirescope.sources.feed import postings_raw
+from hirescope.session import sub_dir
+from hirescope.sources.feed import postings_raw, table_path
 from hirescope.streaming import store as posting_store
 
 DAY_PATTERN = r"([0-9]{8})"
@@ -32,52 +31,58 @@ def fetch_day(feed_file: Column) -> Column:
     return F.regexp_extract(feed_file, DAY_PATTERN, 1)
 
 
-def day_key(day: str) -> str:
-    """Store key of a fetch day."""
-    return "d" + day
+def day_key(day: str, part: int = 0) -> str:
+    """Store key of a fetch day's batch; later ``part``s hold files that came after the day was merged."""
+    return f"d{day}_{part:04d}"
 
 
-def pending_days(spark: SparkSession, raw: DataFrame, store: str) -> list[str]:
-    """Days present in the feed and not yet merged, ascending.
-
-    One entry per calendar day, so the list stays small whatever the volume.
-    """
-    days = raw.select(fetch_day(F.col("feed_file")).alias("day")).distinct()
-    done = posting_store.finished_keys(spark, store)
-    if done is not None:
-        finished = done.select(F.substring(F.col("key"), 2, 8).alias("day"))
-        days = days.join(finished, "day", "left_anti")
-    return sorted(r["day"] for r in days.collect())
+def pending_files(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
+    """(feed_file) of the feed's files that no finished batch holds."""
+    files = raw.select("feed_file").distinct()
+    done = posting_store.finished_files(spark, store)
+    return files if done is None else files.join(done, "feed_file", "left_anti")
 
 
 def merge_days(spark: SparkSession, raw: DataFrame, store: str, days_per_pass: int = 1,
-               max_passes: int | None = None, term_to_skill: Mapping[str, str] | None = None) -> list[str]:
-    """Merge pending days of an aligned feed (null tokens applied) into ``store``.
+               max_passes: int | None = None) -> list[str]:
+    """Merge pending files of an aligned feed (null tokens applied) into ``store``.
 
     Returns the days merged by this call.  ``max_passes`` stops early (as a
     scheduler would between runs); calling again resumes.
     """
-    todo = pending_days(spark, raw, store)
+    files = pending_files(spark, raw, store)
+    # One entry for each calendar day, so these lists stay small whatever the volume.
+    todo = sorted(r["day"] for r in files.select(fetch_day(F.col("feed_file")).alias("day")).distinct().collect())
+    done = posting_store.quality(spark, store) if todo else None
+    parts = {} if done is None else {r["day"]: r["n"] for r in done.groupBy(
+        F.substring("batch", 2, 8).alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()}
     merged: list[str] = []
     passes = 0
     while todo and (max_passes is None or passes < max_passes):
         group, todo = todo[:days_per_pass], todo[days_per_pass:]
-        batch = raw.filter(fetch_day(F.col("feed_file")).isin(group))
-        # The pass is stored under its first day; every day gets its own done marker.
-        posting_store.merge_batch(spark, store, batch, day_key(group[0]), term_to_skill, monthly=False,
-                                  also_done=[day_key(d) for d in group[1:]])
+        keys = [day_key(d, parts.get(d, 0)) for d in group]
+        day = fetch_day(F.col("feed_file"))
+        key_of = F.create_map(*(F.lit(x) for pair in zip(group, keys) for x in pair))[day]
+        batch = raw.filter(day.isin(group)).join(files, "feed_file", "left_semi") if parts else raw.filter(day.isin(group))
+        posting_store.merge_batches(spark, store, batch, keys, key_of)
         merged += group
         passes += 1
     return merged
 
 
+def store_location(spark: SparkSession, base: str) -> str:
+    """The store of the feed in folder ``base``: the same after a restart and after new files."""
+    name = hashlib.sha1(table_path(base, "postings_raw").encode()).hexdigest()[:16]
+    return sub_dir(spark, "incremental", name)
+
+
 def incremental_merge_postings(spark: SparkSession, base: str, days_per_pass: int = 31,
                                store: str | None = None) -> DataFrame:
-    """Merge the feed of folder ``base`` day by day; the merged postings.
+    """Merge the pending feed files of folder ``base`` day by day; the merged postings.
 
     Resumes where an earlier run stopped (the store lives in the library's
     working folder unless ``store`` is given).
     """
-    store = store or artefact_dir(spark, base, "incremental_store")
+    store = store or store_location(spark, base)
     merge_days(spark, postings_raw(spark, base), store, days_per_pass)
     return posting_store.table(spark, store).select("job_id", "feed_file", "feed_line", "salary_mid", "country_code")

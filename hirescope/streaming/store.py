@@ -1,6 +1,6 @@
 """An insert-only postings table maintained batch by batch, first seen wins.
 
-Layout under one folder (each part partitioned by ``batch``, a sortable key):
+Layout under one folder (each part partitioned by ``batch``):
 
 * ``rows/``     cleaned postings inserted by each batch
 * ``keys/``     state: job_id values first seen in each batch (all feed rows
@@ -8,19 +8,20 @@ Layout under one folder (each part partitioned by ``batch``, a sortable key):
                 held by a job_id survivor (kind 'adref')
 * ``monthly/``  per-batch posting counts by created month (deltas)
 * ``skills/``   per-batch posting counts by skill (deltas)
-* ``done/``     one marker per finished batch, written last, with the
-                batch's quality counters
-
-A batch reads only the state of batches with a smaller key and overwrites
-its own partitions, so running it again (after a failure or a restart)
-gives the same result: merging is idempotent.  Feeding batches in feed order
-gives exactly the table a single cleaning run over the whole feed gives:
-a row survives when its job_id was never seen before (in any row) and it is
-first in the batch for that job_id, and then when its adref was never held
-by an earlier job_id survivor and it is first for that adref in the batch.
-
-The state is compared with a batch through joins on the batch's keys, which
-Spark can broadcast when batches are small next to the accumulated state.
+* ``done/``     one row per finished batch, written last, with its feed files
+                and quality counters
+
+A batch is compared with the state of all other batches and overwrites its own
+partitions, so running it again (after a failure or a restart) gives the same
+result: merging is idempotent, and existing rows never change.  Feeding batches
+in feed order gives exactly the table a single cleaning run over the whole feed
+gives: a row survives when its job_id was never seen before (in any row) and it
+is first in the batch for that job_id, and then when its adref was never held by
+another batch's job_id survivor and it is first for that adref in the batch.
+
+Several batches can be merged in one pass; each still gets its own partitions.
+The state is compared with a pass through joins on the pass's keys, which Spark
+can broadcast when they are few next to the accumulated state.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
@@ -38,7 +39,6 @@ from hirescope.operators.text_mining import drop_empty, explode_items, skill_doc
 from hirescope.session import path_exists
 
 PARTS = ("rows", "keys", "monthly", "skills", "done")
-COUNTERS = ("rows_in", "rows_new_job_id", "rows_inserted")
 
 
 def _part(store: str, name: str) -> str:
@@ -51,8 +51,8 @@ def _batch_dir(store: str, name: str, key: str) -> str:
     return os.path.join(store, name, f"batch={key}")
 
 
-def read_part(spark: SparkSession, store: str, name: str, before: str | None = None) -> DataFrame | None:
-    """A part of the store, optionally only batches with key < ``before``; None if empty.
+def read_part(spark: SparkSession, store: str, name: str, without: Sequence[str] = ()) -> DataFrame | None:
+    """A part of the store, leaving out the batches ``without``; None if empty.
 
     Keys start with a letter, so partition discovery keeps them as text.
     """
@@ -61,66 +61,27 @@ def read_part(spark: SparkSession, store: str, name: str, before: str | None = N
     df = spark.read.parquet(_part(store, name))
     if "batch" not in df.columns:
         return None
-    return df.filter(F.col("batch") < before) if before is not None else df
+    return df.filter(~F.col("batch").isin(*without)) if without else df
 
 
-def done_batches(spark: SparkSession, store: str) -> set[str]:
-    """Keys of finished batches (a small list: one entry per batch)."""
-    done = finished_keys(spark, store)
-    return set() if done is None else {r["key"] for r in done.collect()}
+def _write_part(df: DataFrame, store: str, name: str, keys: Sequence[str]) -> None:
+    """Write rows with a ``batch`` column, each batch over its own partition."""
+    if len(keys) == 1:
+        df.drop("batch").write.mode("overwrite").parquet(_batch_dir(store, name, keys[0]))
+    else:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+            _part(store, name))
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
-                term_to_skill: Mapping[str, str] | None = None, monthly: bool = True,
-                also_done: Sequence[str] = ()) -> None:
+                term_to_skill: Mapping[str, str] | None = None, monthly: bool = True) -> None:
     """Merge one batch of aligned feed rows (null tokens applied) into the store.
 
-    Writes the inserted rows, the new state keys, optionally the monthly and
-    per-skill count deltas (``monthly``, ``term_to_skill``), and last the done
-    marker carrying the batch's quality counters (observed while the rows
-    are written).  ``also_done`` names further keys covered by this batch
-    (days merged together), marked done in the same write.  The batch and its
-    job_id survivors stay in memory for the merge and are released at the end.
+    Also writes the monthly and per-skill count deltas (``monthly``,
+    ``term_to_skill``).
     """
-    seen = read_part(spark, store, "keys", key)
-    counted_in, counted_new, counted_out = Observation("in"), Observation("new"), Observation("out")
-    batch = feed_rows(batch).observe(counted_in, F.count(F.lit(1)).alias("rows_in")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    # The accumulated state is only scanned: it is semi-joined with the batch's
-    # own keys (small next to the state, so adaptive execution broadcasts
-    # them), and the batch is then anti-joined with that small result.
-    seen_jobs = seen_adrefs = None
-    if seen is not None:
-        batch_jobs = batch.select("job_id").distinct()
-        seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")).join(
-            batch_jobs, "job_id", "left_semi")
-    first_by_job = keep_first(batch, "job_id")
-    if seen_jobs is not None:
-        first_by_job = first_by_job.join(seen_jobs, "job_id", "left_anti")
-    first_by_job = first_by_job.observe(counted_new, F.count(F.lit(1)).alias("rows_new_job_id")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    if seen is not None:
-        batch_adrefs = first_by_job.select(F.col("adref").alias("__new")).distinct()
-        old = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old"))
-        seen_adrefs = old.join(batch_adrefs, old["__old"].eqNullSafe(batch_adrefs["__new"]), "left_semi")
-    first_by_adref = keep_first(first_by_job, "adref")
-    if seen_adrefs is not None:
-        first_by_adref = first_by_adref.join(
-            seen_adrefs, first_by_adref["adref"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
-
-    # Rows first: a re-run overwrites them, and the state is written after them.
-    rows = clean_rows(first_by_adref).observe(counted_out, F.count(F.lit(1)).alias("rows_inserted"))
-    rows.write.mode("overwrite").parquet(_batch_dir(store, "rows", key))
+    merge_batches(spark, store, batch, [key], F.lit(key))
     inserted = spark.read.parquet(_batch_dir(store, "rows", key))
-
-    new_jobs = batch.select(F.lit("job_id").alias("kind"), F.col("job_id").alias("value")).distinct()
-    if seen_jobs is not None:
-        new_jobs = new_jobs.join(seen_jobs, new_jobs["value"].eqNullSafe(seen_jobs["job_id"]), "left_anti")
-    new_adrefs = first_by_job.select(F.lit("adref").alias("kind"), F.col("adref").alias("value")).distinct()
-    if seen_adrefs is not None:
-        new_adrefs = new_adrefs.join(seen_adrefs, new_adrefs["value"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
-    new_jobs.unionByName(new_adrefs).write.mode("overwrite").parquet(_batch_dir(store, "keys", key))
-
     if monthly:
         deltas = inserted.filter(F.col("created_month").isNotNull()).groupBy(
             F.col("created_month").alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
@@ -131,31 +92,65 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
             F.count(F.lit(1)).cast("bigint").alias("count"))
         per_skill.write.mode("overwrite").parquet(_batch_dir(store, "skills", key))
 
-    counters = {**counted_in.get, **counted_new.get, **counted_out.get}
-    first_by_job.unpersist()
-    batch.unpersist()
-    mark_done(spark, store, [key, *also_done], counters)
 
+def merge_batches(spark: SparkSession, store: str, rows: DataFrame, keys: Sequence[str], key_of: Column) -> None:
+    """Merge several batches of feed rows in one pass; ``key_of`` gives each row's batch, one of ``keys``.
 
-def mark_done(spark: SparkSession, store: str, keys: Sequence[str], counters: Mapping[str, int] | None = None) -> None:
-    """Record batch ``keys[0]`` as finished (after all its data), listing every
-    key it covers and carrying its counters; one small write."""
-    counters = counters or {}
-    row = (keys[0], list(keys), *[int(counters.get(c) or 0) for c in COUNTERS])
-    schema = "marker string, covers array<string>, " + ", ".join(f"{c} bigint" for c in COUNTERS)
-    spark.createDataFrame([row], schema).write.mode("overwrite").parquet(_batch_dir(store, "done", keys[0]))
+    The batches' keys must rise in feed order, so that a job_id or adref in two
+    of them belongs to the first.  The rows and their job_id survivors stay in
+    memory for the pass and are released at its end.
+    """
+    seen = read_part(spark, store, "keys", keys)
+    batch = feed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    first_by_job = keep_first(batch, "job_id")
+    seen_jobs = seen_adrefs = None
+    if seen is not None:
+        # The accumulated state is only scanned: it is semi-joined with the
+        # pass's own keys, and the pass is then anti-joined with the result.
+        seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")).join(
+            batch.select("job_id").distinct(), "job_id", "left_semi")
+        first_by_job = first_by_job.join(seen_jobs, "job_id", "left_anti")
+    first_by_job = first_by_job.persist(StorageLevel.MEMORY_AND_DISK)
+    inserted = keep_first(first_by_job, "adref")
+    if seen is not None:
+        new = first_by_job.select(F.col("adref").alias("__new")).distinct()
+        old = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old"))
+        seen_adrefs = old.join(new, old["__old"].eqNullSafe(new["__new"]), "left_semi")
+        inserted = inserted.join(seen_adrefs, inserted["adref"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
+
+    # Rows first: a re-run overwrites them, and the state is written after them.
+    _write_part(clean_rows(inserted).withColumn("batch", key_of), store, "rows", keys)
 
+    def first_seen(df: DataFrame, kind: str) -> DataFrame:
+        return df.groupBy(F.lit(kind).alias("kind"), F.col(kind).alias("value")).agg(F.min(key_of).alias("batch"))
 
-def finished_keys(spark: SparkSession, store: str) -> DataFrame | None:
-    """One row per finished key (column ``key``), including keys merged together."""
+    new_jobs, new_adrefs = first_seen(batch, "job_id"), first_seen(first_by_job, "adref")
+    if seen is not None:
+        new_jobs = new_jobs.join(seen_jobs, new_jobs["value"].eqNullSafe(seen_jobs["job_id"]), "left_anti")
+        new_adrefs = new_adrefs.join(seen_adrefs, new_adrefs["value"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
+    _write_part(new_jobs.unionByName(new_adrefs), store, "keys", keys)
+
+    # Counted from what is held or written, so a recomputed task counts once.
+    count = F.count(F.lit(1)).cast("bigint")
+    counters = batch.groupBy(key_of.alias("batch")).agg(F.sort_array(F.collect_set("feed_file")).alias("files"),
+                                                        count.alias("rows_in"))
+    new_rows = first_by_job.groupBy(key_of.alias("batch")).agg(count.alias("rows_new_job_id"))
+    written = read_part(spark, store, "rows").filter(F.col("batch").isin(*keys)).groupBy("batch").agg(
+        count.alias("rows_inserted"))
+    counters = counters.join(new_rows, "batch", "left").join(written, "batch", "left").na.fill(0)
+    _write_part(counters, store, "done", keys)
+    first_by_job.unpersist()
+    batch.unpersist()
+
+
+def finished_files(spark: SparkSession, store: str) -> DataFrame | None:
+    """(feed_file) of every file that a finished batch holds."""
     done = read_part(spark, store, "done")
-    if done is None:
-        return None
-    return done.select(F.explode("covers").alias("key")).distinct()
+    return None if done is None else done.select(F.explode("files").alias("feed_file")).distinct()
 
 
 def quality(spark: SparkSession, store: str) -> DataFrame | None:
-    """Per-batch quality counters: rows in, rows with a new job_id, rows inserted."""
+    """Per-batch feed files and quality counters: rows in, rows with a new job_id, rows inserted."""
     return read_part(spark, store, "done")
 
 

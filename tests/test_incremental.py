@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.text_mining import skill_counts, skill_docs
 from hirescope.plans.analytics import demand_trend_of
 from hirescope.plans.silver import postings
-from hirescope.sources.feed import postings_raw, table_path
+from hirescope.sources.feed import align_columns, postings_raw, table_path
 from hirescope.sources.lookups import read_skill_map
 from hirescope.streaming import feed_stream, incremental
 from hirescope.streaming import store as posting_store
@@ -36,12 +36,35 @@ def test_merge_by_day_resumes_after_a_stop(spark, sf0001, tmp_path):
 def test_merging_a_finished_batch_again_is_idempotent(spark, sf0001, tmp_path):
     store = str(tmp_path / "store")
     raw = postings_raw(spark, sf0001)
-    days = incremental.merge_days(spark, raw, store, days_per_pass=1, max_passes=4)
-    snapshot = posting_store.table(spark, store).select(*COLUMNS)
-    rows = sorted(map(tuple, snapshot.collect()))
-    batch = raw.filter(incremental.fetch_day(F.col("feed_file")) == days[2])
-    posting_store.merge_batch(spark, store, batch, incremental.day_key(days[2]))
-    assert sorted(map(tuple, posting_store.table(spark, store).select(*COLUMNS).collect())) == rows
+    days = incremental.merge_days(spark, raw, store, days_per_pass=3, max_passes=2)
+    rows = sorted(map(tuple, posting_store.table(spark, store).select(*COLUMNS).collect()), key=str)
+    for day in (days[0], days[4]):
+        batch = raw.filter(incremental.fetch_day(F.col("feed_file")) == day)
+        posting_store.merge_batch(spark, store, batch, incremental.day_key(day), monthly=False)
+        assert sorted(map(tuple, posting_store.table(spark, store).select(*COLUMNS).collect()), key=str) == rows
+
+
+def test_late_days_and_late_files_are_merged_once(spark, tmp_path):
+    # Made-up feed rows: (job_id, adref, feed_file).
+    feed = [("1", "a", "harvest-20240102-00001.csv"), ("2", "b", "harvest-20240102-00001.csv"),
+            ("1", "x", "harvest-20240101-00001.csv"), ("3", "c", "harvest-20240101-00001.csv"),
+            ("4", "d", "harvest-20240102-00002.csv"), ("2", "y", "harvest-20240102-00002.csv")]
+    store = str(tmp_path / "store")
+
+    def merge(rows):
+        df = spark.createDataFrame([(*r, i + 2) for i, r in enumerate(rows)],
+                                   "job_id string, adref string, feed_file string, feed_line long")
+        done = incremental.merge_days(spark, align_columns(df, warn=False), store, days_per_pass=31)
+        return done, sorted(r.job_id for r in posting_store.table(spark, store).select("job_id").collect())
+
+    assert merge(feed[:2]) == (["20240102"], ["1", "2"])
+    assert merge(feed[:4]) == (["20240101"], ["1", "2", "3"])
+    assert merge(feed) == (["20240102"], ["1", "2", "3", "4"])
+    assert merge(feed) == ([], ["1", "2", "3", "4"])
+    counters = {r.batch: (r.files, r.rows_in, r.rows_new_job_id, r.rows_inserted)
+                for r in posting_store.quality(spark, store).collect()}
+    assert counters["d20240101_0000"] == (["harvest-20240101-00001.csv"], 2, 1, 1)
+    assert counters["d20240102_0001"] == (["harvest-20240102-00002.csv"], 2, 1, 1)
 
 
 def _landing(spark, base, folder):
