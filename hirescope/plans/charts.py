@@ -47,5 +47,5 @@ def build_chart_tables(spark: SparkSession, base: str, target: str | None = None
             results.append((name, "ok", rows, None, path))
         except Exception as exc:
             log.warning("chart %s failed: %s", name, exc)
-            results.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000], None))
+            results.append((name, "failed", None, f"{type(exc).__name__}: {exc}", None))
     return spark.createDataFrame(results, "chart string, status string, rows bigint, error string, path string")

@@ -2,28 +2,29 @@
 
 ``run_clean_job`` reads a raw feed, deduplicates and cleans it, writes the
 cleaned table as Parquet and records the quality counters of the run.
-``postings`` returns that table for a data folder, building it once per
-application: every query of this library reads the written table (with
-column pruning and filter push-down) instead of re-cleaning the feed.
+``postings`` returns that table for a data folder, building it once for the
+feed's files: every query of this library reads the written table (with column
+pruning and filter push-down), also in later applications, until a feed file is
+added or changed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import logging
-import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
 from hirescope.operators.dedup import dedup_postings, feed_rows, keep_first
-from hirescope.session import sub_dir
+from hirescope.session import file_list, path_exists, sub_dir
 from hirescope.sources.feed import postings_raw, read_feed, table_path
 
 log = logging.getLogger(__name__)
 
-_BUILT: dict[tuple[str, str], str] = {}
+#: Raised when the cleaning rules change, so that tables cleaned by older rules are not read.
+RULES_VERSION = 2
 
 
 COUNTER_COLUMNS = (
@@ -83,30 +84,27 @@ def run_clean_job(spark: SparkSession, source: str, target: str, fmt: str = "par
     return spark.read.parquet(target)
 
 
-def _fingerprint(path: str) -> str:
-    try:
-        stat = os.stat(path)
-        token = f"{os.path.abspath(path)}:{stat.st_mtime_ns}:{stat.st_size}"
-    except OSError:
-        token = path
-    return hashlib.sha1(token.encode()).hexdigest()[:16]
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes whenever a file of the table at ``path`` is added, removed or written anew."""
+    return hashlib.sha1(repr([RULES_VERSION, path, *file_list(spark, path)]).encode()).hexdigest()[:16]
 
 
 def postings_location(spark: SparkSession, base: str) -> str:
-    """Where the cleaned table of a data folder lives (built on first use)."""
+    """Where the cleaned table of a data folder lives; built when there is none for the feed's present files.
+
+    The quality counters are written last, so a table without them is built again.
+    """
     source = table_path(base, "postings_raw")
-    key = (spark.sparkContext.applicationId, source)
-    if key not in _BUILT:
-        target = sub_dir(spark, "postings", spark.sparkContext.applicationId, _fingerprint(source))
+    target = sub_dir(spark, "postings", _fingerprint(spark, source))
+    if not path_exists(spark, target + "_quality/_SUCCESS"):
         run_clean_job(spark, source, target)
-        _BUILT[key] = target
-    return _BUILT[key]
+    return target
 
 
 def artefact_dir(spark: SparkSession, base: str, name: str) -> str:
     """Folder for a table or model this library derives from the feed in ``base``."""
     app = spark.sparkContext.applicationId
-    return sub_dir(spark, "artefacts", app, _fingerprint(table_path(base, "postings_raw")), name)
+    return sub_dir(spark, "artefacts", app, _fingerprint(spark, table_path(base, "postings_raw")), name)
 
 
 def postings(spark: SparkSession, base: str) -> DataFrame:

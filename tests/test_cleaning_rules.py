@@ -8,6 +8,7 @@ from hirescope.functions.geo import country_code_from_area, country_from_area
 from hirescope.functions.parse import parse_created, parse_decimal, parse_flag
 from hirescope.functions.text import collapse_ws, title_case
 from hirescope.operators.clean import clean_postings
+from hirescope.plans import silver
 from hirescope.schema import SILVER_COLUMNS, SOURCE_COLUMNS
 from hirescope.sources.feed import align_columns, apply_null_tokens
 
@@ -170,3 +171,13 @@ def test_csv_files_with_different_headers(spark, tmp_path):
                                                             ("3", "Cook", None)]
     assert [r.feed_file for r in rows] == ["harvest-20240101-00000.csv", "harvest-20240102-00001.csv",
                                            "harvest-20240103-00002.csv"]
+
+
+def test_a_new_feed_file_is_counted_by_the_next_query(spark, tmp_path):
+    # Made-up feed rows.
+    schema = "job_id string, adref string, feed_file string, feed_line long"
+    table = f"{tmp_path}/postings_raw.parquet"
+    spark.createDataFrame([("1", "a", "harvest-20240101-00001.csv", 2)], schema).write.parquet(table)
+    assert silver.postings(spark, str(tmp_path)).count() == 1
+    spark.createDataFrame([("2", "b", "harvest-20240102-00001.csv", 2)], schema).write.mode("append").parquet(table)
+    assert silver.postings(spark, str(tmp_path)).count() == 2
