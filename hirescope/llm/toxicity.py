@@ -47,7 +47,7 @@ class Settings:
     max_voters: int = 200
     max_terms: int = 2_000
     min_support: int = 5
-    min_lift: float = 20.0
+    min_lift: float = 60.0
     stems: tuple[int, ...] = (4, 5, 6)
     passes: int = 50
     steps: int = 600
