@@ -42,3 +42,10 @@ def country_code_from_area(area: Column) -> Column:
         .otherwise(F.lit(UNKNOWN_COUNTRY))
     )
     return F.when(area.startswith("["), listed).otherwise(country_from_area(area))
+
+
+def places_of_area(area: Column) -> Column:
+    """Every level of an area: the parts of a path, or a list's elements (none if it can't be read)."""
+    listed = F.transform(F.regexp_extract_all(area, F.lit(_QUOTED), 0), lambda e: F.substring(e, 2, F.length(e) - 2))
+    listed = F.when(area.rlike(_LIST), listed).otherwise(F.array().cast("array<string>"))
+    return F.when(area.startswith("["), listed).otherwise(F.split(area, AREA_DELIMITER))

@@ -6,11 +6,20 @@ deduplication in the same stage; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.geo import country_code_from_area, country_from_area
-from hirescope.functions.parse import created_text, finite_double, number_text, timestamp_of_text
+from hirescope.functions.parse import (
+    created_text,
+    finite_double,
+    number_text,
+    parse_created,
+    parse_decimal,
+    timestamp_of_text,
+)
 from hirescope.functions.text import collapse_ws, strip_ws, title_case
 from hirescope.operators.dedup import dedup_postings
 from hirescope.schema import (
@@ -56,8 +65,8 @@ def _canonical(col: Column, mapping: dict[str, str]) -> Column:
 _NUMERIC = ("salary_min", "salary_max", "salary_is_predicted", "latitude", "longitude")
 
 
-def clean_rows(survivors: DataFrame) -> DataFrame:
-    """Typed postings (the 29 table columns) from surviving feed rows.
+def clean_rows(survivors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed postings (the 29 table columns) from surviving feed rows, and their ``keep`` columns as they are.
 
     Three projections: the first runs every regular expression once per
     value (white space, number and date layouts), the second types the
@@ -67,7 +76,7 @@ def clean_rows(survivors: DataFrame) -> DataFrame:
     """
     c = F.col
     first = survivors.select(
-        "job_id", "redirect_url", "adref", "feed_file", "feed_line",
+        "job_id", "redirect_url", "adref", "feed_file", "feed_line", *keep,
         *[collapse_ws(c(name)).alias(f"__t_{name}") for name in TEXT_COLUMNS],
         strip_ws(c("created")).alias("__created"),
         *[number_text(c(name)).alias(f"__n_{name}") for name in _NUMERIC],
@@ -75,7 +84,7 @@ def clean_rows(survivors: DataFrame) -> DataFrame:
         _canonical(c("contract_type"), CONTRACT_TYPE_MAP).alias("contract_type"),
     )
     second = first.select(
-        "job_id", "redirect_url", "adref", "feed_file", "feed_line", "contract_time", "contract_type",
+        "job_id", "redirect_url", "adref", "feed_file", "feed_line", "contract_time", "contract_type", *keep,
         *[(title_case(c(f"__t_{name}")) if name in TITLE_CASE_COLUMNS else c(f"__t_{name}")).alias(name)
           for name in TEXT_COLUMNS],
         created_text(c("__created")).alias("__created_text"),
@@ -105,10 +114,37 @@ def clean_rows(survivors: DataFrame) -> DataFrame:
         mid.alias("salary_mid"),
         (c("salary_max") - c("salary_min")).alias("salary_range"),
     ).withColumn("salary_tier", salary_tier(c("salary_mid")))
-    return fourth.select(*SILVER_COLUMNS)
+    return fourth.select(*SILVER_COLUMNS, *keep)
 
 
 def clean_postings(raw: DataFrame) -> DataFrame:
     """Deduplicate an aligned feed (null tokens applied) and clean the survivors."""
     survivors, _ = dedup_postings(raw)
     return clean_rows(survivors)
+
+
+def rejected_values(survivors: DataFrame) -> DataFrame:
+    """Source values of ``survivors`` that :func:`clean_rows` throws away, each with the reason.
+
+    One row per posting and field whose text is there but gives no value:
+    'out_of_range' for a number beyond its bounds, 'unknown_word' for contract
+    words, else 'unreadable'.  ``value`` is the text as it came.  Salaries are
+    judged before reversed pairs are swapped.
+    """
+    c = F.col
+    bounds = {"salary_min": SALARY_MIN_BOUNDS, "salary_max": SALARY_MAX_BOUNDS,
+              "latitude": LATITUDE_BOUNDS, "longitude": LONGITUDE_BOUNDS}
+    words = {"contract_time": CONTRACT_TIME_MAP, "contract_type": CONTRACT_TYPE_MAP}
+    place = ["job_id", "feed_file", "feed_line"]
+    read = survivors.select(*place, "created", *bounds, *words, parse_created(c("created")).alias("__created"),
+                            *[parse_decimal(c(name)).alias(f"__n_{name}") for name in bounds])
+    reasons = {"created": F.when(c("__created").isNull(), "unreadable")}
+    for name, (low, high) in bounds.items():
+        number = c(f"__n_{name}")
+        reasons[name] = F.when(number.isNull(), "unreadable").when(~number.between(low, high), "out_of_range")
+    for name, mapping in words.items():
+        reasons[name] = F.when(_canonical(c(name), mapping) == UNKNOWN_CONTRACT, "unknown_word")
+    found = F.array(*[F.struct(F.lit(name).alias("field"), c(name).alias("value"),
+                               F.when(c(name).isNotNull(), reason).alias("reason")) for name, reason in reasons.items()])
+    rows = read.select(*place, F.explode(found).alias("r")).where("r.reason is not null")
+    return rows.select("job_id", "r.*", "feed_file", "feed_line")

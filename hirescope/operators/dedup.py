@@ -6,6 +6,9 @@ order columns and carries the whole row.  Spark combines this map-side, so a
 hot key (for example the single group of rows without an ad reference)
 shrinks to one row per input partition before the shuffle instead of landing
 whole in one task, as a window partitioned by the key would.
+
+Which rows survive is decided on their keys and places in the feed alone; the
+whole rows, with their descriptions, are shuffled once, to pick those places.
 """
 
 from __future__ import annotations
@@ -37,12 +40,42 @@ def feed_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*SOURCE_COLUMNS, *FEED_ORDER)
 
 
-def dedup_postings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feed rows that survive both steps, and the survivors of step 1.
+#: What names a feed row; rows equal in all of these are copies.
+PLACE = (*FEED_ORDER, "job_id", "adref")
+
+
+def first_rows(raw: DataFrame) -> DataFrame:
+    """PLACE of the first row of each job_id, and how many rows (``rows``) share that job_id."""
+    place = F.struct(*PLACE)
+    found = raw.groupBy(F.col("job_id").alias("__key")).agg(F.min(place).alias("place"), F.count("*").alias("rows"))
+    return found.select("place.*", "rows")
+
+
+def first_per_adref(firsts: DataFrame, null_adref: str = "one") -> DataFrame:
+    """Those of ``firsts`` that are the first of their adref.
+
+    Rows without an adref count as one group, of which one row stays; with
+    ``null_adref="keep"`` all of them stay.
+    """
+    if null_adref == "keep":
+        named = keep_first(firsts.where(F.col("adref").isNotNull()), "adref")
+        return named.unionByName(firsts.where(F.col("adref").isNull()))
+    return keep_first(firsts, "adref")
+
+
+def rows_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows that ``places`` names, copies once."""
+    # A struct equals another one also where both hold nulls.
+    marked = rows.withColumn("__place", F.struct(*PLACE))
+    kept = marked.join(places.select(F.struct(*PLACE).alias("__place")), "__place", "left_semi")
+    return kept.dropDuplicates(["__place"]).drop("__place")
+
+
+def dedup_postings(raw: DataFrame, null_adref: str = "one") -> tuple[DataFrame, DataFrame]:
+    """Feed rows that survive both steps, and the places of the survivors of step 1.
 
     Step 1 keeps the first row per job_id; step 2 keeps, among those, the
-    first per adref, with all null adrefs forming one group.
+    first per adref (see :func:`first_per_adref` for rows without one).
     """
-    by_job = keep_first(feed_rows(raw), "job_id")
-    by_adref = keep_first(by_job, "adref")
-    return by_adref, by_job
+    firsts = first_rows(raw)
+    return rows_at(feed_rows(raw), first_per_adref(firsts, null_adref)), firsts

@@ -57,15 +57,15 @@ def skill_pairs(skills: Column) -> Column:
     ))
 
 
-def pair_counts(doc_skills: DataFrame) -> DataFrame:
-    """Documents per skill pair, over documents naming at least two skills.
+def pair_counts(doc_skills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Documents per skill pair (and ``by`` columns), over documents naming at least two skills.
 
     The pairs of one document are bounded by its distinct skills (at most
     the taxonomy size), and the per-pair counts combine map-side.
     """
     multi = doc_skills.withColumn("__pairs", F.when(F.size("skills") >= 2, skill_pairs(F.col("skills"))))
-    pairs = drop_empty(multi.select(explode_items(F.col("__pairs"), "p")), "p").select("p.*")
-    return pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("count"))
+    pairs = drop_empty(multi.select(*by, explode_items(F.col("__pairs"), "p")), "p").select(*by, "p.*")
+    return pairs.groupBy(*by, "skill_a", "skill_b").agg(F.count(F.lit(1)).alias("count"))
 
 
 def gram_docs(docs: DataFrame, id_col: str, text_col: str, stop_words: Sequence[str],

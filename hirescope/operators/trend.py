@@ -95,3 +95,36 @@ def forecast_band(monthly: DataFrame, history: int = 18, horizon: int = 4, band:
         _usable(F.col("n"), (F.col("slope") * step + F.col("intercept")).cast("bigint")).alias("forecast"))
     out = past.unionByName(future)
     return out.select("*", (F.col("forecast") * (1 - band)).alias("low"), (F.col("forecast") * (1 + band)).alias("high"))
+
+
+def forecast_errors(monthly: DataFrame, by: Sequence[str], history: int = 12, horizon: int = 3,
+                    band_percent: int = 8) -> DataFrame:
+    """How well the linear forecast would have done on past months, per series and step ahead.
+
+    The trend is fitted on every ``history`` months in a row and compared with
+    the months after them.  Columns: *by, step, forecasts (comparisons made),
+    mae, naive_mae (repeating the last count instead) and in_band, the share
+    of counts within ``band_percent`` of their forecast.
+
+    The least-squares line through x = 0..n-1 has whole-number numerators over
+    one common denominator, so the forecasts are truncated exactly.
+    """
+    n, series = history, Window.partitionBy(*by).orderBy("month")
+    last = series.rowsBetween(1 - n, 0)
+    at = monthly.withColumn("at", F.row_number().over(series).cast("bigint"))
+    total, weighted = F.sum("count").over(last), F.sum(F.col("at") * F.col("count")).over(last)
+    ahead = F.array(*[F.struct(F.lit(step).alias("step"), F.lead("count", step).over(series).alias("actual"))
+                      for step in range(1, horizon + 1)])
+    fitted = at.select(*by, "at", "count", total.alias("y"), weighted.alias("xy"), ahead.alias("ahead")).where(F.col("at") >= n)
+    fitted = fitted.withColumn("xy", F.col("xy") - (F.col("at") - n + 1) * F.col("y"))  # x counts from 0 in each window
+    rows = fitted.select(*by, "count", "y", "xy", F.explode("ahead").alias("a")).select(
+        *by, "count", "y", "xy", "a.*").where("actual is not null")
+    spread = n * n * (n * n - 1) // 12  # n * sum(x^2) - sum(x)^2
+    slope = n * F.col("xy") - n * (n - 1) // 2 * F.col("y")
+    value = 2 * spread * F.col("y") + n * (n - 1 + 2 * F.col("step")) * slope
+    rows = rows.withColumn("value", value).withColumn("forecast", F.expr(f"value div {2 * spread * n}"))
+    low, high = (100 - band_percent) * F.col("forecast"), (100 + band_percent) * F.col("forecast")
+    return rows.groupBy(*by, "step").agg(
+        F.count("*").alias("forecasts"), F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("count") - F.col("actual"))).alias("naive_mae"),
+        F.avg((100 * F.col("actual")).between(low, high).cast("double")).alias("in_band"))

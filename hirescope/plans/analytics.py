@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.distribution import box_stats, describe, gaussian_density, histogram, quantiles, share
 from hirescope.operators.ranking import ranked, top_k_per_group, top_values, value_counts
-from hirescope.operators.trend import forecast_band, linear_forecast, monthly_counts, trailing_mean
+from hirescope.operators.trend import forecast_band, forecast_errors, linear_forecast, monthly_counts, trailing_mean
 from hirescope.plans.silver import artefact_dir, postings
 from hirescope.plans.sql import with_cleaned
 from hirescope.schema import DEFAULT_SEED, SEARCH_COLUMNS
+from hirescope.functions.geo import places_of_area
 from hirescope.functions.text import first_two_words
 from hirescope.sources.feed import read_table
 
@@ -116,24 +117,31 @@ def salary_by_category(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
 # ---------------------------------------------------------------- search
 
+def _found_in(cols: list[str], wanted: str, match: str = "pattern") -> Column:
+    """Whether ``wanted`` occurs in one of the lower-cased columns, as a regular expression or as literal text."""
+    def occurs(c: str) -> Column:
+        text = F.lower(F.col(c))
+        return text.contains(wanted.lower()) if match == "literal" else text.rlike(wanted.lower())
+
+    return reduce(lambda a, b: a | b, [F.coalesce(occurs(c), F.lit(False)) for c in cols])
+
+
 def search_of(p: DataFrame, location: str | None = None, role: str | None = None,
-              category: str | None = None, contract_time: str | None = None, limit: int = 50) -> DataFrame:
+              category: str | None = None, contract_time: str | None = None, limit: int = 50,
+              match: str = "pattern") -> DataFrame:
     """Rows matching every given filter, first ``limit`` in feed order.
 
     location, role and category are regular expressions searched in the
-    lower-cased columns; contract_time must equal the column.
+    lower-cased columns, or with ``match="literal"`` plain text, so that
+    'c++' can be searched for; contract_time must equal the column.
     """
-    def found(cols, pattern):
-        return reduce(lambda a, b: a | b, [F.coalesce(F.lower(F.col(c)).rlike(pattern.lower()), F.lit(False))
-                                           for c in cols])
-
     preds = []
     if location:
-        preds.append(found(["location_display", "location_area"], location))
+        preds.append(_found_in(["location_display", "location_area"], location, match))
     if role:
-        preds.append(found(["title", "company", "description"], role))
+        preds.append(_found_in(["title", "company", "description"], role, match))
     if category:
-        preds.append(found(["category_label"], category))
+        preds.append(_found_in(["category_label"], category, match))
     if contract_time:
         preds.append(F.lower(F.col("contract_time")) == contract_time.lower())
     rows = p.filter(reduce(lambda a, b: a & b, preds)) if preds else p
@@ -320,6 +328,14 @@ def forecast_with_band(spark: SparkSession, base: str, history: int = 18, horizo
     return forecast_band(monthly_counts(postings(spark, base)), history, horizon, band)
 
 
+def hiring_forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of the hiring forecast on past months, overall and per category, against repeating the last count."""
+    by_category = demand_trend_by_category_of(postings(spark, base)).withColumn("level", F.lit("category"))
+    overall = by_category.groupBy("month").agg(F.sum("count").alias("count")).withColumns(
+        {"level": F.lit("all"), "category_label": F.lit("")})
+    return forecast_errors(by_category.unionByName(overall), ["level", "category_label"])
+
+
 def demand_trend_by_category_of(p: DataFrame) -> DataFrame:
     return monthly_counts(p, ["category_label"]).select("category_label", "month", F.col("count").cast("bigint"))
 
@@ -401,10 +417,12 @@ def city_map_extent(spark: SparkSession, base: str) -> DataFrame:
 
 
 def geo_heat_grid(spark: SparkSession, base: str, limit: int | None = 2000, digits: int = 2,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
+                  seed: int = DEFAULT_SEED, location: str | None = None, match: str = "pattern") -> DataFrame:
     """Postings per rounded coordinate cell; at most ``limit`` cells by a seeded hash order
-    (all cells when ``limit`` is None)."""
+    (all cells when ``limit`` is None), of postings in ``location`` if it is given."""
     rows = postings(spark, base).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    if location:
+        rows = rows.filter(_found_in(["location_display", "location_area"], location, match))
     cells = rows.groupBy(F.bround("latitude", digits).alias("latitude"),
                          F.bround("longitude", digits).alias("longitude")).agg(
         F.count(F.lit(1)).cast("bigint").alias("job_count"))
@@ -414,6 +432,19 @@ def geo_heat_grid(spark: SparkSession, base: str, limit: int | None = 2000, digi
     return cells.orderBy(order, "latitude", "longitude").limit(limit)
 
 
+def heat_map_by_place(spark: SparkSession, base: str, digits: int = 2) -> DataFrame:
+    """Heat-map cells of every country, region and town, so that the map can be filtered by place.
+
+    A posting counts once for each place that its location names, in any case.
+    """
+    rows = postings(spark, base).filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    named = F.concat(F.array("location_display"), places_of_area(F.col("location_area")))
+    named = F.array_distinct(F.transform(named, lambda x: F.lower(F.trim(x))))
+    cells = rows.select(F.explode(named).alias("place"), F.bround("latitude", digits).alias("latitude"),
+                        F.bround("longitude", digits).alias("longitude")).where("place != ''")
+    return cells.groupBy("place", "latitude", "longitude").agg(F.count("*").alias("job_count"))
+
+
 def geo_salary_points(spark: SparkSession, base: str, lat_limit: float = 80.0, lo: float = 10_000,
                       hi: float = 200_000) -> DataFrame:
     """Postings with coordinates and salary for the salary map, colour value clipped."""
@@ -690,3 +721,17 @@ SELECT created_month AS month, salary_tier, count(*) AS count,
        count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY created_month) AS share
 FROM cleaned WHERE created_month IS NOT NULL GROUP BY 1, 2
 """)
+
+HEAT_MAP_BY_PLACE_SQL = with_cleaned(r"""
+, named AS (
+  SELECT latitude, longitude, list_distinct(list_transform(list_concat([location_display],
+    CASE WHEN NOT starts_with(location_area, '[') THEN string_split(location_area, '›')
+         WHEN regexp_full_match(location_area, '\[\s*(?:''[^'']*''|"[^"]*")(?:\s*,\s*(?:''[^'']*''|"[^"]*"))*\s*,?\s*\]')
+         THEN list_transform(regexp_extract_all(location_area, '''[^'']*''|"[^"]*"'), lambda e: e[2:-2])
+         ELSE [] END), lambda p: lower(trim(p)))) AS places
+  FROM cleaned WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT place, round_even(latitude::DECIMAL(18, 12), 2)::DOUBLE AS latitude,
+       round_even(longitude::DECIMAL(18, 12), 2)::DOUBLE AS longitude, count(*) AS job_count
+FROM (SELECT latitude, longitude, unnest(places) AS place FROM named) WHERE place <> '' GROUP BY 1, 2, 3
+""")

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.plans.silver import postings, quality
+from hirescope.operators.clean import clean_rows, rejected_values
+from hirescope.operators.dedup import PLACE, feed_rows, first_rows, rows_at
+from hirescope.operators.history import record_versions
+from hirescope.plans.silver import artefact_dir, postings, quality
 from hirescope.plans.sql import with_cleaned
 from hirescope.functions.text import collapse_ws, title_case
-from hirescope.schema import SILVER_SCHEMA, TEXT_COLUMNS
+from hirescope.schema import FEED_ORDER, SILVER_SCHEMA, TEXT_COLUMNS
+from hirescope.session import materialize
 from hirescope.sources.feed import postings_raw
 
 
@@ -134,6 +138,47 @@ def repost_delay_by_category(spark: SparkSession, base: str) -> DataFrame:
         (F.sum("delay_days") / F.sum("reposts")).alias("mean_delay_days"), F.max("max_days").alias("max_delay_days"))
 
 
+def _written(df: DataFrame, target: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def recover_postings_without_adref(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Postings that the cleaning drops only because they have no ad reference, cleaned and written as a table.
+
+    Of all postings without one, the cleaned table keeps the first.  These are
+    the others, with the same columns, so the two tables can be read together.
+    """
+    raw = postings_raw(spark, base)
+    unnamed = materialize(first_rows(raw).where(F.col("adref").isNull()), "first_rows")
+    place = F.struct(*FEED_ORDER)
+    others = unnamed.where(place != unnamed.select(F.min(place)).scalar())
+    return _written(clean_rows(rows_at(feed_rows(raw), others)),
+                    target or artefact_dir(spark, base, "postings_without_adref"))
+
+
+def quarantine_bad_values(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Source values of the cleaned postings that the cleaning threw away, with the reason, written as a table."""
+    fields = ["created", "salary_min", "salary_max", "latitude", "longitude", "contract_time", "contract_type"]
+    rows = rows_at(postings_raw(spark, base).select(*PLACE, *fields), postings(spark, base))
+    return _written(rejected_values(rows), target or artefact_dir(spark, base, "rejected_values"))
+
+
+#: A re-post that differs in one of these is a new version of its posting.
+VERSION_COLUMNS = ("title", "company", "location_display", "description", "category_label", "contract_time",
+                   "contract_type", "salary_min", "salary_max")
+
+
+def posting_change_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every version of every posting across its re-posts: validity, changed columns and salary, written as a table.
+
+    All feed rows count, also those of postings that the cleaned table leaves out.
+    """
+    rows = clean_rows(postings_raw(spark, base), keep=["fetched_at"])
+    versions = record_versions(rows, "job_id", VERSION_COLUMNS, "fetched_at", keep=["salary_min", "salary_max"])
+    return _written(versions, target or artefact_dir(spark, base, "posting_versions"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_POSTINGS_SQL = with_cleaned("SELECT * FROM cleaned")
@@ -228,3 +273,26 @@ SELECT category_label, count(DISTINCT job_id) AS reposted_jobs, count(*) AS repo
        avg(delay) AS mean_delay_days, max(delay) AS max_delay_days
 FROM later GROUP BY category_label
 """
+
+_NO_VALUE = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')"
+
+QUARANTINE_BAD_VALUES_SQL = with_cleaned(f"""
+, pairs AS (
+  SELECT DISTINCT c.job_id, c.feed_file, c.feed_line, u.*
+  FROM cleaned c JOIN postings_raw r ON r.feed_file = c.feed_file AND r.feed_line = c.feed_line,
+  LATERAL (VALUES
+    ('created', r.created, c.created IS NULL, NULL, NULL),
+    ('salary_min', r.salary_min, TRUE, 5000, 500000), ('salary_max', r.salary_max, TRUE, 5000, 800000),
+    ('latitude', r.latitude, TRUE, -90, 90), ('longitude', r.longitude, TRUE, -180, 180),
+    ('contract_time', r.contract_time, c.contract_time = 'unknown', NULL, NULL),
+    ('contract_type', r.contract_type, c.contract_type = 'unknown', NULL, NULL)
+  ) u(field, value, bad, low, high)
+  WHERE u.value NOT IN {_NO_VALUE}
+), judged AS (
+  SELECT *, CASE WHEN isfinite(TRY_CAST(value AS DOUBLE)) THEN TRY_CAST(value AS DOUBLE) END AS number FROM pairs
+)
+SELECT job_id, field, value,
+       CASE WHEN starts_with(field, 'contract') THEN 'unknown_word' WHEN low IS NULL OR number IS NULL THEN 'unreadable'
+            ELSE 'out_of_range' END AS reason, feed_file, feed_line
+FROM judged WHERE bad AND (low IS NULL OR number IS NULL OR number NOT BETWEEN low AND high)
+""")

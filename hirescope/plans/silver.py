@@ -13,13 +13,13 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
-from hirescope.operators.dedup import dedup_postings, feed_rows, keep_first
-from hirescope.session import file_list, path_exists, sub_dir
-from hirescope.sources.feed import postings_raw, read_feed, table_path
+from hirescope.operators.dedup import feed_rows, first_per_adref, first_rows, rows_at
+from hirescope.session import file_list, materialize, path_exists, sub_dir
+from hirescope.sources.feed import read_feed, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,18 +32,6 @@ COUNTER_COLUMNS = (
 )
 
 
-def quality_counters(raw: DataFrame, after_job_id: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """One row: rows in/out of deduplication and validity counts of the output."""
-    rows_in = raw.select(F.count(F.lit(1)).alias("n"))
-    rows_job = after_job_id.select(F.count(F.lit(1)).alias("n"))
-    out = cleaned.agg(*_output_counters())
-    return out.select(
-        rows_in.scalar().cast("bigint").alias("rows_in"),
-        rows_job.scalar().cast("bigint").alias("rows_after_job_id"),
-        *[F.col(c).cast("bigint") for c in COUNTER_COLUMNS[2:]],
-    )
-
-
 def _output_counters():
     return [
         F.count(F.lit(1)).alias("rows_out"),
@@ -53,29 +41,23 @@ def _output_counters():
     ]
 
 
-def clean_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cleaned postings of an aligned feed and the step-1 survivors."""
-    survivors, after_job_id = dedup_postings(raw)
-    return clean_rows(survivors), after_job_id
-
-
 def run_clean_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                   counters_path: str | None = None) -> DataFrame:
     """Batch job: raw feed at ``source`` -> cleaned table at ``target``.
 
-    The quality counters are observed while the table is written, so the
-    feed is read and cleaned once; they are then written next to the table
+    The quality counters are counted on written rows, so a lost executor
+    can't make them count twice, and are written next to the table
     (``<target>_quality``).  Missing source columns and dates that do not
     parse are logged as warnings.  Returns the written table.
     """
-    seen_in, seen_job, seen_out = Observation("rows_in"), Observation("after_job_id"), Observation("out")
-    raw = read_feed(spark, source, fmt).observe(seen_in, F.count(F.lit(1)).alias("rows_in"))
-    by_job = keep_first(feed_rows(raw), "job_id").observe(seen_job, F.count(F.lit(1)).alias("rows_after_job_id"))
-    cleaned = clean_rows(keep_first(by_job, "adref"))
-    cleaned = cleaned.observe(seen_out, *_output_counters())
-    cleaned.write.mode("overwrite").parquet(target)
-    values = {**seen_in.get, **seen_job.get, **seen_out.get}
-    row = tuple(int(values.get(c) or 0) for c in COUNTER_COLUMNS)
+    raw = read_feed(spark, source, fmt)
+    firsts = materialize(first_rows(raw), "first_rows")
+    clean_rows(rows_at(feed_rows(raw), first_per_adref(firsts))).write.mode("overwrite").parquet(target)
+    values = {
+        **firsts.agg(F.sum("rows").alias("rows_in"), F.count("*").alias("rows_after_job_id")).first().asDict(),
+        **spark.read.parquet(target).agg(*_output_counters()).first().asDict(),
+    }
+    row = tuple(int(values[c] or 0) for c in COUNTER_COLUMNS)
     counters = spark.createDataFrame([row], ", ".join(f"{c} bigint" for c in COUNTER_COLUMNS))
     counters_path = counters_path or target.rstrip("/") + "_quality"
     counters.write.mode("overwrite").parquet(counters_path)
@@ -84,9 +66,10 @@ def run_clean_job(spark: SparkSession, source: str, target: str, fmt: str = "par
     return spark.read.parquet(target)
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Changes whenever a file of the table at ``path`` is added, removed or written anew."""
-    return hashlib.sha1(repr([RULES_VERSION, path, *file_list(spark, path)]).encode()).hexdigest()[:16]
+def _fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file of the tables at ``paths`` is added, removed or written anew."""
+    files = [f for path in paths for f in (path, *file_list(spark, path))]
+    return hashlib.sha1(repr([RULES_VERSION, *files]).encode()).hexdigest()[:16]
 
 
 def postings_location(spark: SparkSession, base: str) -> str:
@@ -107,6 +90,12 @@ def artefact_dir(spark: SparkSession, base: str, name: str) -> str:
     return sub_dir(spark, "artefacts", app, _fingerprint(spark, table_path(base, "postings_raw")), name)
 
 
+def model_dir(spark: SparkSession, base: str, name: str) -> str:
+    """Folder of a model trained on the feed in ``base``, the same for every application."""
+    return sub_dir(spark, "models", _fingerprint(
+        spark, table_path(base, "postings_raw"), table_path(base, "stop_words")), name)
+
+
 def postings(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned postings table of the feed in folder ``base``."""
     return spark.read.parquet(postings_location(spark, base))
@@ -115,9 +104,3 @@ def postings(spark: SparkSession, base: str) -> DataFrame:
 def quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality counters recorded when the cleaned table of ``base`` was built."""
     return spark.read.parquet(postings_location(spark, base) + "_quality")
-
-
-def cleaned_in_memory(spark: SparkSession, base: str) -> DataFrame:
-    """The cleaned postings computed straight from the feed, without writing."""
-    cleaned, _ = clean_feed(postings_raw(spark, base))
-    return cleaned
