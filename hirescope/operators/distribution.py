@@ -1,10 +1,9 @@
 """Distribution summaries: histograms, quantiles, box plots, densities.
 
-Global bounds (least and greatest value, group statistics) are computed by
-an aggregation first and attached to the rows by a join with that small
-result (one row, or one row per group), so no value list is collected
-anywhere.  Exact quantiles use Spark's ``percentile`` aggregate (linear
-interpolation at position q*(n-1)), which combines map-side as value counts.
+Statistics per group (bounds, quartiles) are aggregated first and broadcast to
+the rows, so that a large group is never shuffled to one task.  The groups of
+histograms, box plots and densities must therefore be few, as contract times,
+flags and top-k lists are; quantiles take any number of groups.
 """
 
 from __future__ import annotations
@@ -12,9 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.session import materialize
+
 
 def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Group columns to use; a constant key stands in for "no grouping"."""
@@ -51,8 +52,7 @@ def histogram(values: DataFrame, value: str, bins: int, by: Sequence[str] = ())
         F.when(F.col("__hi") > F.col("__lo"), F.col("__lo")).otherwise(F.col("__lo") - 0.5).alias("__lo"),
         F.when(F.col("__hi") > F.col("__lo"), F.col("__hi")).otherwise(F.col("__hi") + 0.5).alias("__hi"),
     ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
-    # One row of bounds per group; adaptive execution broadcasts it when small.
-    joined = values.join(stats, by)
+    joined = values.join(F.broadcast(stats), by)
     counted = joined.groupBy(*by, _bin_index(v, F.col("__lo"), F.col("__w"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "__lo", "__hi", "__w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
@@ -66,29 +66,55 @@ def histogram(values: DataFrame, value: str, bins: int, by: Sequence[str] = ())
 
 def quantiles(values: DataFrame, value: str, qs: Sequence[float], by: Sequence[str] = (),
               names: Sequence[str] | None = None) -> DataFrame:
-    """Exact quantiles by linear interpolation, plus n, per group."""
+    """Exact quantiles by linear interpolation at position q * (n - 1), with n and mean, per group.
+
+    Values are counted, range-partitioned in order of group and value, and each
+    slice is told how many values of the group come before it.  So a group with
+    any number of distinct values is spread over all tasks.  Nulls don't count;
+    a group without values has no row.
+    """
     names = list(names or [f"q{int(q * 100)}" for q in qs])
-    pct = F.percentile(F.col(value), F.array(*[F.lit(float(q)) for q in qs]))
-    agg = values.groupBy(*by).agg(F.count(F.col(value)).alias("n"), pct.alias("__q"))
-    return agg.select(*by, "n", *[F.col("__q")[i].alias(name) for i, name in enumerate(names)])
+    group = F.struct(F.lit(0).alias("__all"), *by).alias("__g")  # structs are equal also where both hold nulls
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, F.col(value).cast("double").alias("__v")).agg(
+        F.count("*").alias("__c"))
+    slices = max(1, values.sparkSession.sparkContext.defaultParallelism)
+    sliced = materialize(counts.repartitionByRange(slices, "__g", "__v").withColumn("__slice", F.spark_partition_id()),
+                         "value_counts")
+    sizes = sliced.groupBy("__g", "__slice").agg(F.sum("__c").alias("__size"), F.sum(F.col("__v") * F.col("__c")).alias("__sum"))
+    group_of = Window.partitionBy("__g")
+    before = F.sum("__size").over(group_of.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("__g", "__slice", F.coalesce(before, F.lit(0)).alias("__before"), F.sum("__size").over(group_of).alias("n"),
+                         (F.sum("__sum").over(group_of) / F.sum("__size").over(group_of)).alias("mean"))
+    placed = sliced.join(sizes, ["__g", "__slice"])
+    end = F.col("__before") + F.sum("__c").over(Window.partitionBy("__g", "__slice").orderBy("__v"))
+    placed = placed.withColumn("__end", end).withColumn("__start", F.col("__end") - F.col("__c"))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((F.col("__start") <= position) & (position < F.col("__end")), F.col("__v")))
+
+    spots = [(F.col("n") - 1) * F.lit(float(q)) for q in qs]
+    ends = [x for i, spot in enumerate(spots)
+            for x in (value_at(F.floor(spot)).alias(f"__low{i}"), value_at(F.ceil(spot)).alias(f"__high{i}"))]
+    found = placed.groupBy("__g").agg(F.first("n").alias("n"), F.first("mean").alias("mean"), *ends)
+    between = [F.col(f"__low{i}") + (F.col(f"__high{i}") - F.col(f"__low{i}")) * (spot - F.floor(spot))
+               for i, spot in enumerate(spots)]
+    return found.select(*[F.col("__g")[c].alias(c) for c in by], "n", "mean",
+                        *[x.alias(name) for x, name in zip(between, names)])
 
 
 def box_stats(values: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, 1.5*IQR whiskers at actual values, outlier count and notch."""
     by = list(by)
     v = F.col(value)
-    q = quantiles(values, value, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
+    q = materialize(quantiles(values, value, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"]), "quartiles")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fenced = values.join(q.select(*by, "q1", "q3", "iqr"), by)
-    low_fence = F.col("q1") - 1.5 * F.col("iqr")
-    high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = fenced.groupBy(*by).agg(
-        F.min(F.when(v >= low_fence, v)).alias("whisker_low"),
-        F.max(F.when(v <= high_fence, v)).alias("whisker_high"),
-    )
-    counted = fenced.join(whiskers, by).groupBy(*by).agg(
-        F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).alias("outliers"))
-    out = q.join(whiskers, by).join(counted, by)
+    fences = q.select(*by, (F.col("q1") - 1.5 * F.col("iqr")).alias("__low"), (F.col("q3") + 1.5 * F.col("iqr")).alias("__high"))
+    # The whiskers end at the outermost values inside the fences, so what is beyond a fence is beyond a whisker.
+    whiskers = values.join(F.broadcast(fences), by).groupBy(*by).agg(
+        F.min(F.when(v >= F.col("__low"), v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("__high"), v)).alias("whisker_high"),
+        F.count_if((v < F.col("__low")) | (v > F.col("__high"))).alias("outliers"))
+    out = q.join(whiskers, by)
     half_notch = 1.57 * F.col("iqr") / F.sqrt(F.col("n"))
     return out.select(
         *by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",
@@ -118,7 +144,7 @@ def gaussian_density(values: DataFrame, value: str, by: Sequence[str], points: i
         "__step", ((F.col("__max") + cut * F.col("__h")) - (F.col("__min") - cut * F.col("__h"))) / (points - 1))
     weighted = values.groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    expanded = weighted.join(stats.filter(ok), by).select(*by, "__v", "__c", "__x0", "__step", "__h", "__n",
+    expanded = weighted.join(F.broadcast(stats.filter(ok)), by).select(*by, "__v", "__c", "__x0", "__step", "__h", "__n",
                                                                       grid.alias("k"))
     x = F.col("__x0") + F.col("k") * F.col("__step")
     u = (x - F.col("__v")) / F.col("__h")
@@ -133,29 +159,15 @@ def gaussian_density(values: DataFrame, value: str, by: Sequence[str], points: i
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each column, one row per column.
-
-    All statistics come from one aggregation pass over the table.
-    """
-    aggs = []
-    for c in columns:
-        v = F.col(c)
-        aggs += [
-            F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"), F.stddev_samp(v).alias(f"{c}__std"),
-            F.min(v).alias(f"{c}__min"), F.max(v).alias(f"{c}__max"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"{c}__count").cast("bigint").alias("count"),
-            F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("p25"), F.col(f"{c}__q")[1].alias("p50"), F.col(f"{c}__q")[2].alias("p75"),
-            F.col(f"{c}__max").alias("max"),
-        )
-        for c in columns
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """count, mean, sample std, min, quartiles and max of each column, one row per column."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("e")).select("e.*")
+    stats = stacked.groupBy("column_name").agg(
+        F.count("v").cast("bigint").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    q = quantiles(stacked, "v", [0.25, 0.5, 0.75], ["column_name"], ["p25", "p50", "p75"]).drop("n", "mean")
+    return stats.join(q, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def share(counts: DataFrame, count_col: str = "count", by: Sequence[str] = ()) -> DataFrame:

@@ -194,8 +194,10 @@ def salary_histogram(spark: SparkSession, base: str, bins: int = 50, lo: float =
 def salary_median_mean(spark: SparkSession, base: str, lo: float = 10_000, hi: float = 300_000) -> DataFrame:
     """n, median and mean salary midpoint within [lo, hi]."""
     mids = _mids_within(postings(spark, base), lo, hi)
-    return mids.agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.median("salary_mid").alias("median"),
-                    F.avg("salary_mid").alias("mean"))
+    found = quantiles(mids, "salary_mid", [0.5], names=["median"])
+    # Adds the row of an empty selection: n is 0, the rest null.
+    return found.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"), F.max("median").alias("median"),
+                     F.max("mean").alias("mean"))
 
 
 def salary_box_by_contract(spark: SparkSession, base: str, lo: float = 10_000, hi: float = 300_000) -> DataFrame:
@@ -213,7 +215,7 @@ def salary_density_by_category(spark: SparkSession, base: str, k: int = 8, lo: f
     kept = mids.join(F.broadcast(largest.select("category_label")), "category_label", "left_semi")
     curve = gaussian_density(kept, "salary_mid", ["category_label"], points)
     q = quantiles(kept, "salary_mid", [0.25, 0.5, 0.75], ["category_label"], ["q1", "median", "q3"])
-    return curve.join(q.drop("n"), "category_label").select(
+    return curve.join(q.drop("n", "mean"), "category_label").select(
         "category_label", "k", "x", "density", "q1", "median", "q3")
 
 
@@ -231,8 +233,7 @@ def stated_vs_predicted_histogram(spark: SparkSession, base: str, bins: int = 40
 def stated_vs_predicted_medians(spark: SparkSession, base: str, lo: float = 10_000, hi: float = 250_000) -> DataFrame:
     """Median salary midpoint per salary flag."""
     mids = _by_flag(postings(spark, base), lo, hi)
-    return mids.groupBy("flag").agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                                    F.median("salary_mid").alias("median"))
+    return quantiles(mids, "salary_mid", [0.5], ["flag"], ["median"]).select("flag", "n", "median")
 
 
 def salary_tier_mix_by_country(spark: SparkSession, base: str) -> DataFrame:
@@ -245,9 +246,8 @@ def salary_tier_mix_by_country(spark: SparkSession, base: str) -> DataFrame:
 def salary_by_country_and_tier(spark: SparkSession, base: str) -> DataFrame:
     """Salaried postings, mean and median salary midpoint per parsed country code and tier."""
     rows = _salaried(postings(spark, base))
-    return rows.groupBy("country_code", "salary_tier").agg(
-        F.count(F.lit(1)).cast("bigint").alias("postings"), F.avg("salary_mid").alias("mean"),
-        F.median("salary_mid").alias("median"))
+    found = quantiles(rows, "salary_mid", [0.5], ["country_code", "salary_tier"], ["median"])
+    return found.select("country_code", "salary_tier", F.col("n").alias("postings"), "mean", "median")
 
 
 def salary_tier_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -261,9 +261,9 @@ def salary_tier_by_month(spark: SparkSession, base: str) -> DataFrame:
 def monthly_salary_median_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Median and mean salary midpoint per category and month."""
     rows = _salaried(postings(spark, base)).filter(F.col("created_month").isNotNull())
-    return rows.groupBy("category_label", F.col("created_month").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.median("salary_mid").alias("median"),
-        F.avg("salary_mid").alias("mean"))
+    found = quantiles(rows.withColumnRenamed("created_month", "month"), "salary_mid", [0.5], ["category_label", "month"],
+                      ["median"])
+    return found.select("category_label", "month", "n", "median", "mean")
 
 
 def approx_salary_quartiles_by_category(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
@@ -735,3 +735,27 @@ SELECT place, round_even(latitude::DECIMAL(18, 12), 2)::DOUBLE AS latitude,
        round_even(longitude::DECIMAL(18, 12), 2)::DOUBLE AS longitude, count(*) AS job_count
 FROM (SELECT latitude, longitude, unnest(places) AS place FROM named) WHERE place <> '' GROUP BY 1, 2, 3
 """)
+
+HIRING_FORECAST_BACKTEST_SQL = with_cleaned("""
+, series AS (
+  SELECT 'all' AS level, '' AS category_label, created_month AS month, count(*) AS n
+  FROM cleaned WHERE created_month IS NOT NULL GROUP BY 3
+  UNION ALL
+  SELECT 'category', category_label, created_month, count(*) FROM cleaned WHERE created_month IS NOT NULL GROUP BY 2, 3
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY level, category_label ORDER BY month) AS i FROM series
+), fits AS (
+  SELECT e.level, e.category_label, e.i, e.n AS last, regr_slope(h.n, h.i) AS slope, regr_intercept(h.n, h.i) AS intercept
+  FROM placed e JOIN placed h ON h.level = e.level AND h.category_label = e.category_label AND h.i BETWEEN e.i - 11 AND e.i
+  WHERE e.i >= 12 GROUP BY ALL
+), compared AS (
+  SELECT f.level, f.category_label, CAST(a.i - f.i AS INTEGER) AS step, a.n AS actual, f.last, slope * a.i + intercept AS v
+  FROM fits f JOIN placed a ON a.level = f.level AND a.category_label = f.category_label AND a.i BETWEEN f.i + 1 AND f.i + 3
+), whole AS (
+  SELECT *, CASE WHEN abs(v - round(v)) < 0.000001 THEN round(v) ELSE trunc(v) END AS forecast FROM compared
+)
+SELECT level, category_label, step, count(*) AS forecasts, avg(abs(forecast - actual)) AS mae,
+       avg(abs(last - actual)) AS naive_mae,
+       avg(CASE WHEN 100 * actual BETWEEN 92 * forecast AND 108 * forecast THEN 1.0 ELSE 0.0 END) AS in_band
+FROM whole GROUP BY 1, 2, 3
+""")

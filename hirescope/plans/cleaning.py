@@ -14,7 +14,7 @@ from hirescope.operators.clean import clean_rows, rejected_values
 from hirescope.operators.dedup import PLACE, feed_rows, first_rows, rows_at
 from hirescope.operators.history import record_versions
 from hirescope.plans.silver import artefact_dir, postings, quality
-from hirescope.plans.sql import with_cleaned
+from hirescope.plans.sql import CLEANED_POSTINGS_SQL, with_cleaned
 from hirescope.functions.text import collapse_ws, title_case
 from hirescope.schema import FEED_ORDER, SILVER_SCHEMA, TEXT_COLUMNS
 from hirescope.session import materialize
@@ -296,3 +296,28 @@ SELECT job_id, field, value,
             ELSE 'out_of_range' END AS reason, feed_file, feed_line
 FROM judged WHERE bad AND (low IS NULL OR number IS NULL OR number NOT BETWEEN low AND high)
 """)
+
+# The cleaning statement without its two deduplication steps, or with the second one turned round.
+_FIRST_STEP, _SECOND_STEP, _REST = CLEANED_POSTINGS_SQL.split("WHERE rn = 1")
+
+RECOVER_POSTINGS_WITHOUT_ADREF_SQL = (
+    _FIRST_STEP + "WHERE rn = 1" + _SECOND_STEP + "WHERE rn > 1 AND adref IS NULL" + _REST)
+
+POSTING_CHANGE_HISTORY_SQL = f"""
+WITH cleaned AS MATERIALIZED ({_FIRST_STEP + _SECOND_STEP + _REST}
+), times AS (
+  SELECT DISTINCT feed_file, feed_line, fetched_at AT TIME ZONE 'UTC' AS fetched_at FROM postings_raw
+), compared AS (
+  SELECT c.*, t.fetched_at, row_number() OVER w AS i, {", ".join(f"lag({c}) OVER w AS old_{c}" for c in VERSION_COLUMNS)}
+  FROM (SELECT DISTINCT * FROM cleaned) c JOIN times t USING (feed_file, feed_line)
+  WINDOW w AS (PARTITION BY job_id ORDER BY feed_file, feed_line)
+), marked AS (
+  SELECT *, CASE WHEN i = 1 THEN [] ELSE list_filter([
+    {", ".join(f"CASE WHEN {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in sorted(VERSION_COLUMNS))}
+  ], lambda x: x IS NOT NULL) END AS changed FROM compared
+)
+SELECT job_id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from,
+       lead(fetched_at) OVER w AS valid_to, changed, salary_min, salary_max
+FROM marked WHERE i = 1 OR len(changed) > 0
+WINDOW w AS (PARTITION BY job_id ORDER BY feed_file, feed_line)
+"""

@@ -185,15 +185,25 @@ def test_tfidf_join_path_equals_mapping_path(spark, sf001):
     assert got == {"Python": (0.789869, 2), "SQL": (0.407401, 1)}
 
 
-def test_dedup_combines_before_the_shuffle(spark, sf0001):
+def test_dedup_combines_before_the_shuffle(spark, sf0001, capsys):
     from hirescope.operators.dedup import dedup_postings
     from hirescope.sources.feed import postings_raw
-    survivors, _ = dedup_postings(postings_raw(spark, sf0001))
-    plan = survivors._jdf.queryExecution().executedPlan().toString()
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "-1")  # as for tables too large to broadcast
+    try:
+        survivors, _ = dedup_postings(postings_raw(spark, sf0001))
+        survivors.explain("formatted")
+    finally:
+        spark.conf.unset(limit)
+    plan = capsys.readouterr().out
+    nodes = [node for node in plan.split("\n\n") if "Input [" in node]
+    exchanges = [node for node in nodes if ") Exchange" in node]
     # Each keep-first step aggregates on both sides of its exchange and uses no window.
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert "Window" not in plan
-    assert plan.count("Aggregate") >= 4
+    assert sum(") SortAggregate" in node or ") HashAggregate" in node for node in nodes) >= 4
+    assert not any(") Window" in node for node in nodes)
+    # Two exchanges for the keys, one for the chosen places, and a single one for the whole rows.
+    assert len(exchanges) == 4
+    assert sum("description" in node for node in exchanges) == 1
 
 
 def test_shorter_terms_count_where_a_longer_one_is_found(spark):
