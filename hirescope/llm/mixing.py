@@ -55,24 +55,25 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES,
     margin is met exactly, the others within ``tolerance`` where the targets
     can be met together.
     """
-    cells = materialize(cells.withColumn("weight", F.col("tokens")), "cells")
+    goal = "{}_target".format
+    for margin, target in targets.items():
+        cells = cells.join(target.select("value", F.col("target").alias(goal(margin))),
+                           F.col(margin).eqNullSafe(F.col("value")), "left").drop("value")
+    cells = materialize(cells.withColumns({"weight": F.col("tokens"), "off": F.lit(0.0)}), "cells")
     for _ in range(passes):
         off = F.lit(0.0)
-        for margin, target in targets.items():
+        for margin in targets:
+            # Written after each margin: the next one reads the weights twice, and the plan would double each time.
             sums = cells.groupBy(F.col(margin).alias("value")).agg(F.sum("weight").alias("now"))
-            factor = sums.alias("s").join(target.alias("t"), F.col("s.value").eqNullSafe(F.col("t.value")), "left").select(
-                F.col("s.value").alias("value"),
-                F.coalesce(F.try_divide("t.target", "s.now"), F.lit(0.0)).alias("factor"),
-                F.abs(F.coalesce("t.target", F.lit(0.0)) - F.col("s.now")).alias("gap"))
-            cells = cells.join(factor, F.col(margin).eqNullSafe(F.col("value")))
-            off = F.greatest(off, "gap")
-            cells = cells.select(*targets, "tokens", (F.col("weight") * F.col("factor")).alias("weight"),
-                                 off.alias("off"))
+            factor = F.coalesce(F.try_divide(goal(margin), "now"), F.lit(0.0))
+            gap = F.abs(F.coalesce(goal(margin), F.lit(0.0)) - F.col("now"))
+            cells = materialize(cells.join(sums, F.col(margin).eqNullSafe(F.col("value"))).select(
+                *targets, *map(goal, targets), "tokens", (F.col("weight") * factor).alias("weight"),
+                F.greatest(off, gap).alias("off")), "cells")
             off = F.col("off")
-        cells = materialize(cells, "cells")
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= tolerance:
             break
-    return cells.drop("off")
+    return cells.select(*targets, "tokens", "weight")
 
 
 def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
