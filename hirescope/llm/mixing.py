@@ -90,8 +90,9 @@ def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
     low, high = 0.0, 1 / least  # at 1 / least every cell is kept whole
     for _ in range(5):
         tries = [low + (high - low) * i / 64 for i in range(1, 65)]
-        kept = cells.agg(*(F.sum(F.col("tokens") * F.least(F.lit(1.0), ratio * t)) for t in tries)).first()
-        first = next((i for i, k in enumerate(kept) if k >= goal), 63)
+        amounts = F.transform(F.lit(tries), lambda t: F.col("tokens") * F.least(F.lit(1.0), ratio * t))
+        kept = dict(cells.select(F.posexplode(amounts)).groupBy("pos").agg(F.sum("col")).collect())
+        first = next((i for i in range(64) if kept[i] >= goal), 63)
         low, high = ([low] + tries)[first], tries[first]
     return cells.withColumn("probability", F.least(F.lit(1.0), F.coalesce(ratio, F.lit(0.0)) * high))
 
