@@ -91,14 +91,17 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, passes: int) -> LabelM
     Two voters repeat each other if they agree far beyond what the classes explain.
     """
     belief = np.clip(start.astype(float), 0.01, 0.99)
-    prior, silent = float(belief.mean()), ~votes.any(axis=1)
+    prior, silent, together = float(belief.mean()), ~votes.any(axis=1), votes.T @ votes
     for _ in range(passes):
         mass, rest = belief.sum(), (1 - belief).sum()
         hit = np.clip((belief @ votes + 0.1) / (mass + 1), 1e-4, 0.99)
         alarm = np.clip(((1 - belief) @ votes + 0.05) / (rest + 1), 1e-5, 0.99)
-        unexplained = votes - np.outer(belief, hit) - np.outer(1 - belief, alarm)
-        spread = np.sqrt((unexplained ** 2).sum(axis=0)) + 1e-9
-        shared = np.clip((unexplained.T @ unexplained) / np.outer(spread, spread), 0, 1)
+        # Products of what the classes leave unexplained, without a second table as large as the votes.
+        classes, rates = np.stack([belief, 1 - belief]), np.stack([hit, alarm])
+        both = (classes @ votes).T @ rates
+        unexplained = together - both - both.T + rates.T @ (classes @ classes.T) @ rates
+        spread = np.sqrt(np.maximum(unexplained.diagonal(), 0)) + 1e-9
+        shared = np.clip(unexplained / np.outer(spread, spread), 0, 1)
         np.fill_diagonal(shared, 1)
         weight = 1 / np.where(shared > REPEATS, shared, 0).sum(axis=1)
         silence = math.log((belief @ silent + 0.1) / (mass + 1) / (((1 - belief) @ silent + 0.1) / (rest + 1)))
@@ -204,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     number = {t: i for i, t in enumerate(names)}
     rows = np.repeat(np.arange(n), [len(r.terms) for r in found])
     terms = np.array([number[t] for r in found for t in r.terms], np.int64)
-    votes = np.zeros((n, min(len(names), settings.max_voters)), np.float32)
+    votes = np.zeros((n, min(len(names), settings.max_voters)))
     speaks = terms < votes.shape[1]
     votes[rows[speaks], terms[speaks]] = 1
     label_model = fit_label_model(votes, np.array([r.toxic for r in found]), settings.passes)
