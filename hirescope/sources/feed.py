@@ -59,8 +59,8 @@ def _header(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Harvested CSV files as text columns, bound by header name.
+def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Harvested CSV files (one or more paths) as text columns, bound by header name.
 
     Files may differ in column order, miss columns or carry extra ones: files
     are grouped by their header line (one small read per file), each group is
@@ -73,7 +73,8 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     per file is a window over one file's rows.
     """
     groups: dict[str, list[str]] = {}
-    for file in _csv_files(spark, path):
+    paths = [path] if isinstance(path, str) else path
+    for file in (f for p in paths for f in _csv_files(spark, p)):
         groups.setdefault(_header(spark, file), []).append(file)
     if not groups:
         raise FileNotFoundError(f"no feed files at {path}")

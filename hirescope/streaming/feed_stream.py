@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from hirescope.schema import SOURCE_COLUMNS
-from hirescope.sources.feed import align_columns, apply_null_tokens
+from hirescope.sources.feed import align_columns, apply_null_tokens, read_feed_csv
 from hirescope.streaming import store as posting_store
 
 # The feed file layout: the source columns as text plus the harvest columns.
@@ -28,6 +28,7 @@ FEED_SCHEMA = StructType(
     + [StructField("feed_file", StringType()), StructField("feed_line", LongType()),
        StructField("fetched_at", TimestampType())]
 )
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def batch_key(batch_id: int) -> str:
@@ -37,13 +38,19 @@ def batch_key(batch_id: int) -> str:
 
 def feed_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder as a stream of feed rows (schema fixed up front)."""
-    reader = spark.readStream.format(fmt).schema(FEED_SCHEMA)
+    """The landing folder as a stream of feed rows (schema fixed up front).
+
+    For CSV it is a stream of file paths: Spark's CSV stream binds columns by
+    position, so each batch reads its files by their own headers instead.
+    """
     if fmt == "csv":
-        reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
+        reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
+    else:
+        reader = spark.readStream.format(fmt).schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing)
+    rows = reader.load(landing)
+    return rows.select("path") if fmt == "csv" else rows
 
 
 def start_clean_stream(spark: SparkSession, landing: str, store: str, checkpoint: str,
@@ -56,6 +63,11 @@ def start_clean_stream(spark: SparkSession, landing: str, store: str, checkpoint
     run); otherwise the query keeps running with ``processing_time`` triggers.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if fmt == "csv":
+            files = [r.path for r in batch.collect()]
+            if not files:
+                return
+            batch = read_feed_csv(batch.sparkSession, files)
         rows = apply_null_tokens(align_columns(batch, warn=False))
         posting_store.merge_batch(batch.sparkSession, store, rows, batch_key(batch_id), term_to_skill)
 
