@@ -243,14 +243,15 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     rows = materialize(rows.where(F.col("size") >= min_bytes).select("id", "digest"), "digests")
     first = materialize(rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
                         .select("digest", "first"), "first_pages")
-    # Only pages that revisit another one are joined to the wide rows.
-    revisits = materialize(rows.join(first, "digest").where("id != first").select("id", "first").distinct(), "revisits")
+    # Only pages that revisit another one are joined to the wide rows, with their digest, as an id may have several payloads.
+    revisits = materialize(rows.join(first, "digest").where("id != first").distinct(), "revisits")
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
-    wide = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), content.alias("payload"))
-    return wide.join(revisits, "id", "left").select(
+    wide = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"), content.alias("payload"),
+                        F.sha2(content, 256).alias("digest"))
+    return wide.join(revisits, ["id", "digest"], "left").select(
         F.when(F.col("first").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.coalesce(name(F.col("id")), F.lit("<urn:page:>")).alias("record_id"), "url", name(F.col("first")).alias("refers_to"),
-        F.sha2("payload", 256).alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("first").isNull(), F.col("payload")).alias("payload"))
 
 

@@ -51,6 +51,17 @@ def test_any_gzip_reader_can_read_the_files(archive):
     assert text.count(b"WARC/1.1\r\n") == len(ROWS) and LONG.encode() in text
 
 
+def test_an_id_with_several_payloads_loses_none(spark):
+    a, b, c = ("<p>%s</p>" % x * 50 for x in "abc")
+    rows = [(1, "u", a), (2, "u", b), (5, "v", a), (5, "v", b), (6, "w", b), (6, "w", c)]
+    got = warc.page_records(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    name, digest = "<urn:page:{}>".format, lambda html: hashlib.sha256(html.encode()).hexdigest()
+    assert sorted((r.record_id, r.payload_digest, r.refers_to or "") for r in got) == sorted([
+        (name(1), digest(a), ""), (name(2), digest(b), ""), (name(5), digest(a), name(1)), (name(5), digest(b), name(2)),
+        (name(6), digest(b), name(2)), (name(6), digest(c), "")])
+    assert {bytes(r.payload).decode() for r in got if r.payload is not None} == {a, b, c}
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
