@@ -27,11 +27,18 @@ from hirescope.sources.feed import read_table
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
-#: Elements whose content is no text of the page.
-SILENT = frozenset("script style template noscript iframe svg math object canvas textarea select title".split())
+#: Elements whose content is no text of the page.  Browsers read that of RAW ones as plain characters up to the end tag,
+#: or to the end of the page without one; NESTED ones hold markup.
+RAW = frozenset("script style iframe textarea title".split())
+NESTED = frozenset("template noscript svg object canvas select annotation annotation-xml".split())
+#: Tags of NESTED elements, and whole comments and RAW elements, whose content may look like such tags.
+NESTED_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</\1\b|\Z)|"
+                        rf"<(/?)({'|'.join(sorted(NESTED))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+                   "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An opening tag ends these open elements, as HTML lets authors leave out their end tags.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -61,12 +68,28 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(found)
 
 
+def nested_ends(page: str) -> dict[int, int]:
+    """Where each NESTED element of a page starts and ends; those without an end tag are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in NESTED}
+    for match in NESTED_TAG.finditer(page):
+        if match[3] is None:
+            continue
+        starts = opened[match[3].lower()]
+        if not match[2] and not match[4].endswith("/"):
+            starts.append(match.start())
+        elif match[2] and starts:
+            ends[starts.pop()] = match.end()
+    return ends
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The leaf blocks of a page in their order, white space collapsed; unclosed and stray tags are allowed."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
     linked, links, at = 0, 0, 0
+    ends: dict[int, int] | None = None
 
     def close_block() -> None:
         nonlocal linked
@@ -89,7 +112,12 @@ def leaf_blocks(page: str) -> list[Block]:
         if match[2] is None:
             continue
         tag, closing = match[2].lower(), bool(match[1])
-        if tag in SILENT and not closing:
+        if tag in NESTED:
+            if not closing:
+                ends = nested_ends(page) if ends is None else ends
+                at = ends.get(match.start(), at)  # an unclosed one hides nothing
+            continue
+        if tag in RAW and not closing:
             if not match[3].endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)

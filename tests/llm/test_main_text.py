@@ -22,6 +22,19 @@ def test_held_out_layouts():
     assert right / all_blocks > 0.98
 
 
+def test_only_raw_text_elements_hide_the_rest_of_a_page():
+    texts = lambda page: " ".join(b.text for b in m.leaf_blocks(page))
+    for tag in ("select", "svg", "object", "canvas", "noscript", "template", "math"):
+        assert texts(f"<p>One</p><{tag} id=a><p>Two</p>") == "One Two"
+        assert texts(f"<p>One</p><{tag}><p>Two</p><!-- </{tag}> --><p>Three</p>") == "One Two Three"
+    for tag in ("select", "svg", "object", "canvas", "noscript", "template"):
+        assert texts(f"One <{tag}>a<{tag}>b</{tag}>c</{tag}> two") == "One two"
+        assert texts(f"One <{tag}><p>two</p><{tag}>b</{tag}> three") == "One two three"
+    assert texts("<p>One</p><script>var x = '<p>Two</p>'") == "One"
+    formula = "<math><msup><mi>x</mi><mn>2</mn></msup><annotation encoding='application/x-tex'>x^2</annotation></math>"
+    assert texts(f"<p>Here {formula} is a square.</p>") == "Here x2 is a square."
+
+
 def test_labels_are_the_best_of_all():
     model = m.default_model()
     blocks = m.leaf_blocks(PAGE)[:8]
