@@ -7,14 +7,15 @@ from hirescope.llm import licences as x
 
 
 def all_passages(text, finder):
-    """Every (licence, first word, words) whose Dice coefficient is high enough."""
+    """Every (licence, first word, words) whose Dice coefficient is high enough, with the template's telling words nearby."""
     words = x.normalised_words(text)
     pairs = list(zip(words, words[1:]))
     for name, own in finder.pairs.items():
         for i in range(len(pairs)):
             for j in range(i, len(pairs)):
                 dice = 2 * (Counter(pairs[i:j + 1]) & own).total() / (own.total() + j - i + 1)
-                if dice >= finder.min_dice:
+                near = {w.removesuffix(".0") for w in words[max(0, i - x.BESIDE):j + 2 + x.BESIDE]}
+                if dice >= finder.min_dice and not finder.telling[name] - near:
                     yield dice, name, i, j - i + 2
 
 
@@ -42,6 +43,27 @@ def test_whole_licences_and_notices_in_a_long_text():
     assert not finder.find("The license of the driver was released under the bridge. Version 2.0 of the software.")
 
 
+def test_versions_and_names_must_agree():
+    finder = x.LicenceFinder()
+    found = lambda text: [m.licence for m in finder.find(text)]
+    work = "This work is licensed under the "
+    assert found(work + "GNU General Public License, version 2.") == ["GPL-2.0 notice"]
+    assert found(work + "GNU General Public License, version 3.0.") == ["GPL-3.0 notice"]
+    assert found(work + "GNU General Public License, version 7.") == found(work + "terms below.") == []
+    assert found("Licensed under the GPLv2.") == ["GPL-2.0 short notice"]
+    assert found("# SPDX-License-Identifier: GPL-2.0-or-later") == ["GPL-2.0 identifier"]
+    assert found("# SPDX-License-Identifier: Zlib") == []
+    assert found("Licensed under CC BY-NC-SA 3.0.") == ["CC-BY-NC-SA-3.0 short notice"]
+    assert found(x.TEMPLATES["GPL-3.0 header"].replace("version 3", "version 2")) == ["GPL-2.0 header"]
+
+
+def test_licences_under_other_holders_and_without_their_titles():
+    finder = x.LicenceFinder()
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "AGPL-3.0", "Unlicense", "CC0-1.0"):
+        text = x.TEMPLATES[name].replace("COPYRIGHT HOLDER", "REGENTS").replace("the copyright holder", "Acme Inc.")
+        assert [m.licence for m in finder.find("Some code.\n" + text + "\nMore code.")] == [name]
+
+
 def test_documents(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "word"), (4, "x\nReleased under the MIT License.\ny All rights reserved."), (4, "none")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
