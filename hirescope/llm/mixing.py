@@ -19,8 +19,9 @@ from hirescope.sources.feed import read_table
 BYTES_PER_TOKEN = 4
 #: Target share of a value ~ (its share of the corpus) ** EVENNESS: 1 keeps the corpus as it is, 0 makes values equal.
 EVENNESS = {"source": 0.8, "lang": 0.8, "topic": 0.8}
-#: Share of the corpus' tokens to keep.
-KEEP = 0.9
+#: Share of the kept tokens that may be missing in cells too small for their weight, so that a few odd documents don't
+#: decide how much of the corpus is kept.
+MISSING = 0.002
 PASSES = 30
 TOLERANCE = 1e-4
 
@@ -76,32 +77,37 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES,
     return cells.select(*targets, "tokens", "weight")
 
 
-def keep_probabilities(cells: DataFrame, keep: float) -> DataFrame:
-    """``cells`` with ``probability``, so that about ``keep`` of all tokens stay, mixed by ``weight``.
+def keep_probabilities(cells: DataFrame, keep: float | None = None) -> DataFrame:
+    """``cells`` with ``probability``, so that the tokens that stay are mixed by ``weight``.
 
-    A cell is kept in proportion to weight / tokens, but none more than whole;
-    the common factor is found by trying 64 values at once and closing in.
+    A cell is kept in proportion to weight / tokens, but none more than whole.
+    By default as much is kept as the weights allow: cells that would have to be
+    more than whole lack at most ``MISSING`` of all tokens asked for.  With
+    ``keep``, about that share of all tokens stays, even if the weights are missed.
+    The common factor is found by trying 64 values at once and closing in.
     """
     ratio = F.try_divide("weight", "tokens")
-    total, most, least = cells.where("weight > 0").agg(F.sum("tokens"), F.max(ratio), F.min(ratio)).first()
+    total, weight, least = cells.where("weight > 0").agg(F.sum("tokens"), F.sum("weight"), F.min(ratio)).first()
     if not total:
         return cells.withColumn("probability", F.lit(0.0))
-    goal = keep * cells.agg(F.sum("tokens")).first()[0]
+    goal = None if keep is None else keep * cells.agg(F.sum("tokens")).first()[0]
     low, high = 0.0, 1 / least  # at 1 / least every cell is kept whole
     for _ in range(5):
         tries = [low + (high - low) * i / 64 for i in range(1, 65)]
         amounts = F.transform(F.lit(tries), lambda t: F.col("tokens") * F.least(F.lit(1.0), ratio * t))
         kept = dict(cells.select(F.posexplode(amounts)).groupBy("pos").agg(F.sum("col")).collect())
-        first = next((i for i in range(64) if kept[i] >= goal), 63)
+        enough = lambda i: kept[i] < (1 - MISSING) * weight * tries[i] if goal is None else kept[i] >= goal
+        first = next((i for i in range(64) if enough(i)), 63)
         low, high = ([low] + tries)[first], tries[first]
     return cells.withColumn("probability", F.least(F.lit(1.0), F.coalesce(ratio, F.lit(0.0)) * high))
 
 
-def mix(docs: DataFrame, margins: dict[str, Column], text: str = "text", keep: float = KEEP,
+def mix(docs: DataFrame, margins: dict[str, Column], text: str = "text", keep: float | None = None,
         evenness: dict[str, float] | None = None, targets: dict[str, DataFrame] | None = None) -> tuple[DataFrame, str]:
     """``docs`` with a struct of (margins, tokens, probability, kept), and that column's name.
 
-    ``targets`` overrides the smoothed shares of single margins.  A document is
+    ``targets`` overrides the smoothed shares of single margins.  As much is kept
+    as meets the targets; a share given as ``keep`` goes before them.  A document is
     kept if a hash of its columns falls below its probability, so a repeated
     run keeps the same ones and repeated rows share their fate.
     """

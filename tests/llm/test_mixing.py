@@ -40,6 +40,25 @@ def test_sample_follows_the_weights(spark):
     assert abs(got["big"] - 6_000) < 350 and abs(got["small"] - 6_000) < 350
 
 
+def test_default_sample_meets_all_targets(spark):
+    pick = lambda seed, *shares: F.element_at(F.array(*(F.lit(v) for v, n in shares for _ in range(n))), (
+        F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100)) + 1).cast("int"))
+    docs = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), pick(1, ("word " * 20, 96), ("a | b | c " * 10, 4)).alias("text"),
+        pick(2, ("web", 90), ("books", 7), ("code", 3)).alias("source"), pick(3, ("en", 92), ("es", 8)).alias("lang"))
+    odd = spark.createDataFrame([(-1, "a|b", "rare", "xx")], docs.schema)  # must not shrink the sample
+    mixed, found = m.mix(docs.union(odd), m.document_margins())
+    rows = mixed.select(f"{found}.*").toPandas()
+    kept = rows[rows["kept"]]
+    assert kept["tokens"].sum() > 0.3 * rows["tokens"].sum()
+    for margin, evenness in m.EVENNESS.items():
+        want = rows.groupby(margin)["tokens"].sum() ** evenness
+        want /= want.sum()
+        expected = (rows["tokens"] * rows["probability"]).groupby(rows[margin]).sum()
+        assert (expected / expected.sum() - want).abs().max() < 0.003
+        assert (kept.groupby(margin)["tokens"].sum() / kept["tokens"].sum() - want).abs().max() < 0.01
+
+
 def test_odd_rows_and_clashing_names(spark):
     rows = [(1, None, None, None, "a"), (1, None, None, None, "a"), (2, "", "s", "en", None), (None, "x|y|z", "s", "de", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, Mix string")
