@@ -29,6 +29,10 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Rows whose id's checksum leaves no remainder are never learned from.
 FOLDS = 5
 REMEMBERED_WORDS = 200_000
+#: One learning row in so many tries the limits of ``min_lifts``.
+TRIALS = 4
+#: Log odds of every text if nothing tells toxic texts from others.
+NOTHING_KNOWN = math.log(0.01)
 #: Correlation within the classes from which two voters count as one.
 REPEATS = 0.5
 
@@ -37,8 +41,9 @@ REPEATS = 0.5
 class Settings:
     """``sample`` bounds the labelled rows that the model is fitted on.
 
-    A voter speaks on ``min_support`` toxic sample rows at least and is
-    ``min_lift`` times as frequent among toxic rows as among others.  Beginnings
+    A voter speaks on ``min_support`` toxic sample rows at least and is so many
+    times as frequent among toxic rows as among others as one of ``min_lifts``
+    says: the one that does best on a part of the sample kept for that.  Beginnings
     of ``stems`` letters stand for words that take many endings.  The linear
     classifier sees up to ``max_terms`` terms, the voters among them.
     """
@@ -47,7 +52,7 @@ class Settings:
     max_voters: int = 200
     max_terms: int = 2_000
     min_support: int = 5
-    min_lift: float = 60.0
+    min_lifts: tuple[float, ...] = (5.0, 20.0, 60.0)
     stems: tuple[int, ...] = (4, 5, 6)
     passes: int = 50
     steps: int = 600
@@ -168,7 +173,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learning_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, settings: Settings) -> DataFrame:
-    """(toxic, terms) of up to ``settings.sample`` labelled rows, chosen by a hash of their id."""
+    """(toxic, trial, terms) of up to ``settings.sample`` labelled rows, chosen by a hash of their id."""
     chosen = (labels.select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic"))
               .where(F.col("toxic").isNotNull() & F.col("id").isNotNull() & ~held_out(F.col("id")))
               .orderBy(F.xxhash64("id"), "id", "toxic").limit(settings.sample))
@@ -180,41 +185,67 @@ def learning_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
 
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     rows = rows.join(F.broadcast(chosen), "id")  # the sample's size bounds it
-    return materialize(rows.select("toxic", terms.asNondeterministic()("text").alias("terms")), "labelled")
+    trial = F.crc32(F.concat(F.lit("trial"), F.col("id").cast("string")).cast("binary")) % TRIALS == 0
+    return materialize(rows.select("toxic", trial.alias("trial"), terms.asNondeterministic()("text").alias("terms")), "labelled")
 
 
-def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-        settings: Settings = Settings()) -> ToxicityModel:
-    """Learn from ``labels`` (doc_id, toxic 0/1); held-out rows and null labels are left out.
-
-    Without toxic or without other rows nothing can be told apart, and every
-    text scores as low as the smoothed share of toxic rows.
-    """
-    sample = learning_sample(docs, labels, doc_id, text, settings)
+def telling_terms(sample: DataFrame, settings: Settings) -> dict[str, float]:
+    """Terms with at least the smallest of ``min_lifts``, the most telling first, and the lift of each."""
     n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
     if not 0 < n_toxic < n:
-        return ToxicityModel({}, math.log(0.01 if not n_toxic else 0.99), settings.stems)
+        return {}
     counts = sample.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
         F.sum(F.col("toxic").cast("int")).alias("inside"), F.count("*").alias("seen"))
     lift = (F.col("inside") / n_toxic) / ((F.col("seen") - F.col("inside") + 0.5) / (n - n_toxic))
     telling = counts.where(F.col("inside") >= settings.min_support).withColumn("lift", lift).where(
-        F.col("lift") >= settings.min_lift).orderBy(F.desc(F.col("inside") * F.log("lift")), F.length("term"), "term")
-    names = [r.term for r in telling.limit(settings.max_terms).select("term").collect()]
+        F.col("lift") >= min(settings.min_lifts)).orderBy(F.desc(F.col("inside") * F.log("lift")), F.length("term"), "term")
+    return {r.term: r.lift for r in telling.limit(settings.max_terms).select("term", "lift").collect()}
+
+
+def learn(found: list[tuple[bool, list[str]]], names: list[str], settings: Settings) -> ToxicityModel:
+    """The model of the terms ``names`` from rows of (toxic, terms)."""
     if not names:
-        return ToxicityModel({}, math.log(n_toxic / (n - n_toxic)), settings.stems)
-    # Few terms of a text tell anything, so what comes to the driver is small.
-    found = sample.select("toxic", F.array_intersect("terms", F.lit(names)).alias("terms")).collect()
-    number = {t: i for i, t in enumerate(names)}
-    rows = np.repeat(np.arange(n), [len(r.terms) for r in found])
-    terms = np.array([number[t] for r in found for t in r.terms], np.int64)
+        return ToxicityModel({}, NOTHING_KNOWN, settings.stems)
+    number, n = {t: i for i, t in enumerate(names)}, len(found)
+    known = [[number[t] for t in terms if t in number] for _, terms in found]
+    rows = np.repeat(np.arange(n), [len(k) for k in known])
+    terms = np.array([t for k in known for t in k], np.int64)
     votes = np.zeros((n, min(len(names), settings.max_voters)))
     speaks = terms < votes.shape[1]
     votes[rows[speaks], terms[speaks]] = 1
-    label_model = fit_label_model(votes, np.array([r.toxic for r in found]), settings.passes)
+    label_model = fit_label_model(votes, np.array([toxic for toxic, _ in found]), settings.passes)
     weights, bias = fit_linear(rows, terms, len(names), label_model.posterior(votes), settings.steps, settings.ridge)
     return ToxicityModel(dict(zip(names, weights.tolist())), float(bias), settings.stems)
 
 
+def mistakes(model: ToxicityModel, found: list[tuple[bool, list[str]]]) -> float:
+    """The share of toxic rows that a model misses plus the share of others that it takes for toxic."""
+    wrong, n = [0, 0], [0, 0]
+    for toxic, terms in found:
+        n[toxic] += 1
+        wrong[toxic] += (model.bias + sum(model.weights.get(t, 0.0) for t in terms) >= 0) != toxic
+    return sum(w / max(1, k) for w, k in zip(wrong, n))
+
+
+def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+        settings: Settings = Settings()) -> ToxicityModel:
+    """Learn from ``labels`` (doc_id, toxic 0/1); held-out rows and null labels are left out.
+
+    If no term tells toxic rows from others, every text scores low.
+    """
+    sample = learning_sample(docs, labels, doc_id, text, settings)
+    lifts, early = telling_terms(sample, settings), telling_terms(sample.where("not trial"), settings)
+    if not lifts:
+        return ToxicityModel({}, NOTHING_KNOWN, settings.stems)
+    # Few terms of a text tell anything, so what comes to the driver is small.
+    terms = F.array_intersect("terms", F.lit(sorted({*lifts, *early})))
+    found = sample.select("toxic", "trial", terms.alias("terms")).collect()
+    learned, tried = ([(r.toxic, r.terms) for r in found if r.trial == trial] for trial in (False, True))
+    above = lambda limit, terms: [t for t, lift in terms.items() if lift >= limit]
+    best = min(sorted(settings.min_lifts), key=lambda limit: mistakes(learn(learned, above(limit, early), settings), tried))
+    return learn(learned + tried, above(best, lifts), settings)
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
     score = fresh_name(docs, "toxicity")

@@ -45,6 +45,24 @@ def test_without_labels_nothing_is_toxic(spark):
     assert t.drop_toxic(docs, t.fit(docs, none)).collect() == docs.collect()
 
 
+def test_terms_that_clean_texts_hold_too_still_count(spark):
+    pick = random.Random(3)
+    weak = ["".join(pick.choices("bdgkpvwz", k=6)) for _ in range(12)]  # made-up words, each in 8% of toxic and 0.2% of other texts
+    rows = []
+    for i in range(6_000):
+        toxic = i % 5 == 0
+        words = [pick.choice(weak)] if toxic else [w for w in weak if pick.random() < 0.002]
+        rows.append((i, " ".join(["some", "plain", "text", *words]), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = t.fit(docs, docs).scorer()
+    assert all(score(f"some plain text {w}") > 0.5 for w in weak) and score("some plain text") < 0.5
+
+
+def test_without_telling_terms_nothing_is_toxic(spark):
+    docs = spark.range(400).selectExpr("id as doc_id", "'same words' as text", "cast(id % 4 > 0 as int) as toxic")
+    assert t.drop_toxic(docs, t.fit(docs, docs)).count() == 400
+
+
 def test_voters_that_repeat_each_other_count_once():
     pick = np.random.default_rng(0)
     truth = pick.random(4_000) < 0.2
