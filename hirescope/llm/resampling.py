@@ -34,9 +34,9 @@ BUCKETS = 10_000
 PERCENT = 5
 MIN_WORDS = 20
 SEED = 42
-#: Most words and pairs of the head; they go to every task.
-HEAD_WORDS = 20_000
-HEAD_PAIRS = 60_000
+#: A word or pair belongs to the head if it makes up one part in so many of all; so it has that many at most.
+HEAD_WORDS = 50_000
+HEAD_PAIRS = 100_000
 #: Words counted at once when looking for the head, and bytes of a text hashed at once.
 COUNTED_WORDS = 400_000
 BLOCK_BYTES = 1 << 20
@@ -103,11 +103,11 @@ class Head:
 
 
 def find_head(texts: DataFrame, text: str, words: int = HEAD_WORDS, pairs: int = HEAD_PAIRS) -> Head:
-    """The most frequent words and pairs of all ``texts``.
+    """The words and pairs that make up one part in ``words`` (or ``pairs``) of what all ``texts`` say often.
 
-    Each task counts its words in lots and reports those that reach one part in
-    ``words`` (or ``pairs``) of a lot.  What is that frequent overall reaches it
-    in some lot, so it is reported.
+    Each task counts its words in lots and reports those that reach that share of
+    a lot.  What is so frequent overall reaches it in some lot, so it is reported.
+    No more than ``words`` and ``pairs`` can have such a share of the whole.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         singles, doubles, held = Counter(), Counter(), 0
@@ -134,10 +134,13 @@ def find_head(texts: DataFrame, text: str, words: int = HEAD_WORDS, pairs: int =
     found = texts.select(text).mapInArrow(count, "word binary, next binary, n long").groupBy("word", "next").agg(
         F.sum("n").alias("n"))
     found = materialize(found, "frequent_words")
-    best = [F.desc("n"), F.asc("word"), F.asc("next")]
-    singles = found.where("next is null").orderBy(*best).limit(words).collect()
-    doubles = found.where("next is not null").orderBy(*best).limit(pairs).collect()
-    return Head([bytes(r.word) for r in singles], [(bytes(r.word), bytes(r.next)) for r in doubles])
+    single = F.col("next").isNull()
+    all_singles, all_doubles = found.agg(F.sum(F.when(single, F.col("n"))), F.sum(F.when(~single, F.col("n")))).first()
+    share = F.when(single, F.col("n") * words >= (all_singles or 0)).otherwise(F.col("n") * pairs >= (all_doubles or 0))
+    # The commonest last, so that they keep their places in the table of pairs.
+    rows = sorted(found.where(share).collect(), key=lambda r: r.n)
+    return Head([bytes(r.word) for r in rows if r.next is None],
+                [(bytes(r.word), bytes(r.next)) for r in rows if r.next is not None])
 
 
 def bucket_totals(texts: DataFrame, text: str, head: Head, buckets: int = BUCKETS) -> DataFrame:
