@@ -68,7 +68,8 @@ def rows_at(rows: DataFrame, places: DataFrame) -> DataFrame:
     # A struct equals another one also where both hold nulls.
     marked = rows.withColumn("__place", F.struct(*PLACE))
     kept = marked.join(places.select(F.struct(*PLACE).alias("__place")), "__place", "left_semi")
-    return kept.dropDuplicates(["__place"]).drop("__place")
+    # Renamed to themselves, so that the result can be compared or joined with ``rows`` in one query.
+    return kept.dropDuplicates(["__place"]).select(*(F.col(c).alias(c) for c in rows.columns))
 
 
 def dedup_postings(raw: DataFrame, null_adref: str = "one") -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,11 @@ Harvested feed files land in a folder; the file source picks up new files
 (oldest first), each micro-batch is aligned, null tokens applied and merged
 into the insert-only store of :mod:`hirescope.streaming.store` by
 ``foreachBatch``.  The stream's checkpoint records which files each batch
-id covers; the store's batch partitions are keyed by batch id and
-overwritten on a re-run, so a restart neither loses nor double-counts rows.
-The store also keeps per-batch monthly and per-skill count deltas, which
-add up to the current monthly demand and skill counts.
+id covers, and the store which batches of which stream it holds, so a restart
+neither loses nor double-counts rows.  A stream started anew with another
+checkpoint reads all files again and finds them known.  The store also keeps
+monthly and per-skill count deltas, which add up to the current monthly demand
+and skill counts.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ FEED_SCHEMA = StructType(
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def batch_key(batch_id: int) -> str:
-    """Sortable store key of a micro-batch id."""
-    return f"b{batch_id:012d}"
+def batch_key(batch_id: int, stream: str = "") -> str:
+    """Name of a micro-batch in the store; ``stream`` is the id that Spark keeps in the stream's checkpoint."""
+    return f"b{batch_id:012d}_{stream}"
 
 
 def feed_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -69,7 +70,8 @@ def start_clean_stream(spark: SparkSession, landing: str, store: str, checkpoint
                 return
             batch = read_feed_csv(batch.sparkSession, files)
         rows = apply_null_tokens(align_columns(batch, warn=False))
-        posting_store.merge_batch(batch.sparkSession, store, rows, batch_key(batch_id), term_to_skill)
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+        posting_store.merge_batch(batch.sparkSession, store, rows, batch_key(batch_id, stream), term_to_skill)
 
     writer = feed_stream(spark, landing, fmt, files_per_batch).writeStream.foreachBatch(merge).option(
         "checkpointLocation", checkpoint)

@@ -1,178 +1,221 @@
 """An insert-only postings table maintained batch by batch, first seen wins.
 
-Layout under one folder (each part partitioned by ``batch``):
-
-* ``rows/``     cleaned postings inserted by each batch
-* ``keys/``     state: job_id values first seen in each batch (all feed rows
-                count, kind 'job_id') and adref values (null included) first
-                held by a job_id survivor (kind 'adref')
-* ``monthly/``  per-batch posting counts by created month (deltas)
-* ``skills/``   per-batch posting counts by skill (deltas)
-* ``done/``     one row per finished batch, written last, with its feed files
-                and quality counters
-
-A batch is compared with the state of all other batches and overwrites its own
-partitions, so running it again (after a failure or a restart) gives the same
-result: merging is idempotent, and existing rows never change.  Feeding batches
-in feed order gives exactly the table a single cleaning run over the whole feed
-gives: a row survives when its job_id was never seen before (in any row) and it
-is first in the batch for that job_id, and then when its adref was never held by
-another batch's job_id survivor and it is first for that adref in the batch.
-
-Several batches can be merged in one pass; each still gets its own partitions.
-The state is compared with a pass through joins on the pass's keys, which Spark
-can broadcast when they are few next to the accumulated state.
+Each merge writes one run, with a folder ``run=...`` in each part of the store:
+
+* ``rows/``     the cleaned postings it inserted
+* ``keys/``     every job_id it was the first to see, in any feed row, and the adref
+                (null included) of each inserted posting, dealt to hash buckets
+* ``log/``      the batch and the counters of each feed file
+* ``monthly/``  posting counts by created month (deltas)
+* ``skills/``   posting counts by skill (deltas)
+
+A run counts once the store's state file names it, which is written last.  So a
+merge that stops halfway leaves nothing that readers see, and merging a finished
+batch again does nothing.  Feeding batches in feed order gives exactly the table
+a single cleaning run over the whole feed gives: a row is inserted if it is the
+first of its job_id, no earlier batch held that job_id in any row, and no earlier
+such row has its adref.
+
+When RUNS_PER_LEVEL runs have one level, they are written together as a run of
+the next level.  So a few runs are read however many days pass, and each posting
+is rewritten a few times only.  Replaced runs stay for readers that still use
+them; :func:`unused_runs` names the folders that may be removed.  A store has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows
-from hirescope.operators.dedup import feed_rows, keep_first
+from hirescope.operators.dedup import feed_rows, first_per_adref, first_rows, rows_at
 from hirescope.operators.text_mining import drop_empty, explode_items, skill_docs
-from hirescope.session import path_exists
+from hirescope.session import child_names, materialize, read_text, write_text
 
-PARTS = ("rows", "keys", "monthly", "skills", "done")
+RUNS_PER_LEVEL = 8
+KEY_BUCKETS = 16
+COUNTERS = ("rows_in", "rows_new_job_id", "rows_inserted")
+#: Runs have (name, level, parts).
+EMPTY = {"number": 0, "runs": []}
 
 
-def _part(store: str, name: str) -> str:
-    return os.path.join(store, name)
+def _state_path(store: str, number: int) -> str:
+    return os.path.join(store, f"state-{number % 2}.json")
 
 
-def _batch_dir(store: str, name: str, key: str) -> str:
-    if not key[:1].isalpha():
-        raise ValueError(f"batch key {key!r} must start with a letter")
-    return os.path.join(store, name, f"batch={key}")
+def _state(spark: SparkSession, store: str) -> dict:
+    """The last complete state; states go to two files in turn, so a half-written one hides nothing."""
+    found = [EMPTY]
+    for number in (0, 1):
+        try:
+            found.append(json.loads(read_text(spark, _state_path(store, number)) or "{}"))
+        except ValueError:
+            pass
+    return max(found, key=lambda state: state.get("number", 0))
 
 
-def read_part(spark: SparkSession, store: str, name: str, without: Sequence[str] = ()) -> DataFrame | None:
-    """A part of the store, leaving out the batches ``without``; None if empty.
+def _set_runs(spark: SparkSession, store: str, runs: list) -> None:
+    number = _state(spark, store)["number"] + 1
+    write_text(spark, _state_path(store, number), json.dumps({"number": number, "runs": runs}))
 
-    Keys start with a letter, so partition discovery keeps them as text.
-    """
-    if not path_exists(spark, _part(store, name)):
-        return None
-    df = spark.read.parquet(_part(store, name))
-    if "batch" not in df.columns:
+
+def _folder(store: str, part: str, run: str) -> str:
+    return os.path.join(store, part, f"run={run}")
+
+
+def _read(spark: SparkSession, store: str, part: str, runs: Sequence) -> DataFrame | None:
+    folders = [_folder(store, part, name) for name, _, parts in runs if part in parts]
+    if not folders:
         return None
-    return df.filter(~F.col("batch").isin(*without)) if without else df
+    return spark.read.option("basePath", os.path.join(store, part)).parquet(*folders).drop("run")
 
 
-def _write_part(df: DataFrame, store: str, name: str, keys: Sequence[str]) -> None:
-    """Write rows with a ``batch`` column, each batch over its own partition."""
-    if len(keys) == 1:
-        df.drop("batch").write.mode("overwrite").parquet(_batch_dir(store, name, keys[0]))
-    else:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            _part(store, name))
+def read_part(spark: SparkSession, store: str, part: str) -> DataFrame | None:
+    """A part of the store as it is now; None if no run has it."""
+    return _read(spark, store, part, _state(spark, store)["runs"])
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
-                term_to_skill: Mapping[str, str] | None = None, monthly: bool = True) -> None:
-    """Merge one batch of aligned feed rows (null tokens applied) into the store.
+def _key(column: str) -> Column:
+    """A value of ``column`` as a key; null is a value of its own."""
+    return F.when(F.col(column).isNull(), column).otherwise(F.concat(F.lit(column + ":"), column))
+
+
+def _with_bucket(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(KEY_BUCKETS)).cast("int"))
+
+
+def _write_run(store: str, run: str, parts: Mapping[str, DataFrame]) -> None:
+    for part, rows in parts.items():
+        if part == "keys":
+            rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(_folder(store, part, run))
+        else:
+            rows.hint("rebalance").write.parquet(_folder(store, part, run))
+
+
+def _merge_levels(spark: SparkSession, store: str, runs: list) -> None:
+    """Write runs of one level together until each level has fewer than RUNS_PER_LEVEL."""
+    level = 0
+    while any(run[1] >= level for run in runs):
+        same = [run for run in runs if run[1] == level]
+        if len(same) >= RUNS_PER_LEVEL:
+            name, parts = _new_name(), sorted({part for run in same for part in run[2]})
+            _write_run(store, name, {part: _read(spark, store, part, same) for part in parts})
+            runs = [run for run in runs if run[1] != level] + [[name, level + 1, parts]]
+            _set_runs(spark, store, runs)
+        level += 1
+
+
+def _new_name() -> str:
+    return f"r{uuid.uuid4().hex}"  # starts with a letter, so that partition discovery keeps it as text
+
+
+def _seen_keys(spark: SparkSession, keys: DataFrame | None, firsts: DataFrame) -> DataFrame:
+    """(key) of what the store knows among the job_ids and adrefs of ``firsts``.
 
-    Also writes the monthly and per-skill count deltas (``monthly``,
-    ``term_to_skill``).
+    The store's keys are scanned, only in the buckets that matter, and meet a
+    table as small as the new rows, so they are not shuffled.
     """
-    merge_batches(spark, store, batch, [key], F.lit(key))
-    inserted = spark.read.parquet(_batch_dir(store, "rows", key))
-    if monthly:
-        deltas = inserted.filter(F.col("created_month").isNotNull()).groupBy(
-            F.col("created_month").alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-        deltas.write.mode("overwrite").parquet(_batch_dir(store, "monthly", key))
-    if term_to_skill is not None:
-        found = skill_docs(inserted, "job_id", "description", term_to_skill)
-        per_skill = drop_empty(found.select(explode_items(F.col("skills"), "skill")), "skill").groupBy("skill").agg(
-            F.count(F.lit(1)).cast("bigint").alias("count"))
-        per_skill.write.mode("overwrite").parquet(_batch_dir(store, "skills", key))
+    if keys is None:
+        return spark.createDataFrame([], "key string")
+    wanted = materialize(_with_bucket(firsts.select(_key("job_id").alias("key")).union(
+        firsts.select(_key("adref"))).distinct()), "wanted_keys")
+    buckets = [r.bucket for r in wanted.select("bucket").distinct().collect()]
+    return materialize(keys.where(F.col("bucket").isin(buckets)).join(wanted, "key", "left_semi").select("key"), "seen_keys")
 
 
-def merge_batches(spark: SparkSession, store: str, rows: DataFrame, keys: Sequence[str], key_of: Column) -> None:
-    """Merge several batches of feed rows in one pass; ``key_of`` gives each row's batch, one of ``keys``.
+def merge_rows(spark: SparkSession, store: str, rows: DataFrame, batch_of: Column,
+               term_to_skill: Mapping[str, str] | None = None, monthly: bool = True) -> None:
+    """Merge feed rows (aligned, null tokens applied) of one or more new batches as one run.
 
-    The batches' keys must rise in feed order, so that a job_id or adref in two
-    of them belongs to the first.  The rows and their job_id survivors stay in
-    memory for the pass and are released at its end.
+    ``batch_of`` names each row's batch by its ``feed_file``.  What the store holds
+    came first, whatever the rows' places in the feed.  ``monthly`` and
+    ``term_to_skill`` say whether to keep counts by month and by skill.
     """
-    seen = read_part(spark, store, "keys", keys)
-    batch = feed_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    first_by_job = keep_first(batch, "job_id")
-    seen_jobs = seen_adrefs = None
-    if seen is not None:
-        # The accumulated state is only scanned: it is semi-joined with the
-        # pass's own keys, and the pass is then anti-joined with the result.
-        seen_jobs = seen.filter(F.col("kind") == "job_id").select(F.col("value").alias("job_id")).join(
-            batch.select("job_id").distinct(), "job_id", "left_semi")
-        first_by_job = first_by_job.join(seen_jobs, "job_id", "left_anti")
-    first_by_job = first_by_job.persist(StorageLevel.MEMORY_AND_DISK)
-    inserted = keep_first(first_by_job, "adref")
-    if seen is not None:
-        new = first_by_job.select(F.col("adref").alias("__new")).distinct()
-        old = seen.filter(F.col("kind") == "adref").select(F.col("value").alias("__old"))
-        seen_adrefs = old.join(new, old["__old"].eqNullSafe(new["__new"]), "left_semi")
-        inserted = inserted.join(seen_adrefs, inserted["adref"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
-
-    # Rows first: a re-run overwrites them, and the state is written after them.
-    _write_part(clean_rows(inserted).withColumn("batch", key_of), store, "rows", keys)
-
-    def first_seen(df: DataFrame, kind: str) -> DataFrame:
-        return df.groupBy(F.lit(kind).alias("kind"), F.col(kind).alias("value")).agg(F.min(key_of).alias("batch"))
-
-    new_jobs, new_adrefs = first_seen(batch, "job_id"), first_seen(first_by_job, "adref")
-    if seen is not None:
-        new_jobs = new_jobs.join(seen_jobs, new_jobs["value"].eqNullSafe(seen_jobs["job_id"]), "left_anti")
-        new_adrefs = new_adrefs.join(seen_adrefs, new_adrefs["value"].eqNullSafe(seen_adrefs["__old"]), "left_anti")
-    _write_part(new_jobs.unionByName(new_adrefs), store, "keys", keys)
-
-    # Counted from what is held or written, so a recomputed task counts once.
-    count = F.count(F.lit(1)).cast("bigint")
-    counters = batch.groupBy(key_of.alias("batch")).agg(F.sort_array(F.collect_set("feed_file")).alias("files"),
-                                                        count.alias("rows_in"))
-    new_rows = first_by_job.groupBy(key_of.alias("batch")).agg(count.alias("rows_new_job_id"))
-    written = read_part(spark, store, "rows").filter(F.col("batch").isin(*keys)).groupBy("batch").agg(
-        count.alias("rows_inserted"))
-    counters = counters.join(new_rows, "batch", "left").join(written, "batch", "left").na.fill(0)
-    _write_part(counters, store, "done", keys)
-    first_by_job.unpersist()
-    batch.unpersist()
+    runs, run = _state(spark, store)["runs"], _new_name()
+    firsts = materialize(first_rows(rows), "first_rows")
+    seen = _seen_keys(spark, _read(spark, store, "keys", runs), firsts)
+    new = firsts.withColumn("key", _key("job_id")).join(seen, "key", "left_anti").drop("key")
+    new = materialize(new, "new_job_ids") if runs else firsts
+    places = first_per_adref(new).withColumn("key", _key("adref")).join(seen, "key", "left_anti").drop("key")
+    _write_run(store, run, {"rows": clean_rows(rows_at(feed_rows(rows), places))})
+    inserted = spark.read.parquet(_folder(store, "rows", run))
+
+    counts = [source.groupBy("feed_file").agg(*(F.count("*").alias(c) if c == name else F.lit(0).cast("long").alias(c)
+                                                for c in COUNTERS))
+              for name, source in zip(COUNTERS, (rows, new, inserted))]
+    log = counts[0].union(counts[1]).union(counts[2]).groupBy("feed_file").agg(*(F.sum(c).alias(c) for c in COUNTERS))
+    parts = {"keys": _with_bucket(new.select(_key("job_id").alias("key")).union(inserted.select(_key("adref")))),
+             "log": log.select(batch_of.alias("batch"), "feed_file", *COUNTERS)}
+    if monthly:
+        parts["monthly"] = inserted.where("created_month is not null").groupBy(F.col("created_month").alias("month")).agg(
+            F.count("*").alias("count"))
+    if term_to_skill is not None:
+        found = skill_docs(inserted, "job_id", "description", term_to_skill).select(explode_items(F.col("skills"), "skill"))
+        parts["skills"] = drop_empty(found, "skill").groupBy("skill").agg(F.count("*").alias("count"))
+    _write_run(store, run, parts)
+    runs = [*runs, [run, 0, ["rows", *parts]]]
+    _set_runs(spark, store, runs)
+    _merge_levels(spark, store, runs)
+
+
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, key: str,
+                term_to_skill: Mapping[str, str] | None = None, monthly: bool = True) -> None:
+    """Merge one batch named ``key``, unless the store holds it already."""
+    log = read_part(spark, store, "log")
+    if log is None or log.where(F.col("batch") == key).isEmpty():
+        merge_rows(spark, store, batch, F.lit(key), term_to_skill, monthly)
 
 
 def finished_files(spark: SparkSession, store: str) -> DataFrame | None:
     """(feed_file) of every file that a finished batch holds."""
-    done = read_part(spark, store, "done")
-    return None if done is None else done.select(F.explode("files").alias("feed_file")).distinct()
+    log = read_part(spark, store, "log")
+    return None if log is None else log.select("feed_file").distinct()
 
 
 def quality(spark: SparkSession, store: str) -> DataFrame | None:
-    """Per-batch feed files and quality counters: rows in, rows with a new job_id, rows inserted."""
-    return read_part(spark, store, "done")
+    """Per batch its feed files and counters: rows in, rows with a new job_id, rows inserted."""
+    log = read_part(spark, store, "log")
+    return None if log is None else log.groupBy("batch").agg(
+        F.sort_array(F.collect_set("feed_file")).alias("files"), *(F.sum(c).alias(c) for c in COUNTERS))
 
 
 def table(spark: SparkSession, store: str) -> DataFrame:
-    """All inserted postings of the store (without the batch column)."""
+    """All inserted postings of the store."""
     rows = read_part(spark, store, "rows")
     if rows is None:
         raise FileNotFoundError(f"no postings merged into {store} yet")
-    return rows.drop("batch")
+    return rows
 
 
-def monthly_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Current posting counts per month: the sum of the per-batch deltas."""
-    deltas = read_part(spark, store, "monthly")
+def _summed(spark: SparkSession, store: str, part: str, by: str) -> DataFrame:
+    deltas = read_part(spark, store, part)
     if deltas is None:
-        return spark.createDataFrame([], "month string, count bigint")
-    return deltas.groupBy("month").agg(F.sum("count").cast("bigint").alias("count"))
+        return spark.createDataFrame([], f"{by} string, count bigint")
+    return deltas.groupBy(by).agg(F.sum("count").alias("count"))
+
+
+def monthly_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Current posting counts per month: the sum of the runs' deltas."""
+    return _summed(spark, store, "monthly", "month")
 
 
 def skill_counts(spark: SparkSession, store: str) -> DataFrame:
-    """Current postings per skill: the sum of the per-batch deltas."""
-    deltas = read_part(spark, store, "skills")
-    if deltas is None:
-        return spark.createDataFrame([], "skill string, count bigint")
-    return deltas.groupBy("skill").agg(F.sum("count").cast("bigint").alias("count")).filter(F.col("count") > 0)
+    """Current postings per skill: the sum of the runs' deltas."""
+    return _summed(spark, store, "skills", "skill")
+
+
+def unused_runs(spark: SparkSession, store: str) -> list[str]:
+    """Folders of replaced or unfinished runs.
+
+    They may be removed while nothing writes to the store and no reader is older
+    than the last merge.
+    """
+    used = {f"run={run[0]}" for run in _state(spark, store)["runs"]}
+    return [os.path.join(store, part, name) for part in ("rows", "keys", "log", "monthly", "skills")
+            for name in child_names(spark, os.path.join(store, part)) if name.startswith("run=") and name not in used]

@@ -4,6 +4,7 @@ also across stops, restarts and repeated batches."""
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators.text_mining import skill_counts, skill_docs
@@ -67,6 +68,49 @@ def test_late_days_and_late_files_are_merged_once(spark, tmp_path):
     assert counters["d20240102_0001"] == (["harvest-20240102-00002.csv"], 2, 1, 1)
 
 
+def test_many_merges_leave_few_runs(spark, tmp_path, monkeypatch):
+    # Made-up feed rows, one a batch; every third repeats the job_id of the one before.
+    monkeypatch.setattr(posting_store, "RUNS_PER_LEVEL", 2)
+    store = str(tmp_path / "store")
+    rows = [(str(i - (i % 3 == 2)), f"a{i}", f"harvest-202401{i + 1:02d}-00001.csv", 2) for i in range(6)]
+
+    def merge(row, key):
+        df = spark.createDataFrame([row], "job_id string, adref string, feed_file string, feed_line long")
+        posting_store.merge_batch(spark, store, align_columns(df, warn=False), key)
+
+    for i, row in enumerate(rows):
+        merge(row, f"b{i}")
+    merge(rows[5], "b5")
+    merge(rows[4], "again")
+    # Seven runs became one of four, one of two and one of one batch.
+    runs = {os.path.dirname(f).split("run=")[1] for f in posting_store.read_part(spark, store, "log").inputFiles()}
+    assert len(runs) == 3
+    assert len(posting_store.unused_runs(spark, store)) == 4 * 8  # each with rows, keys, log and monthly
+    assert sorted(r.job_id for r in posting_store.table(spark, store).collect()) == sorted({r[0] for r in rows})
+    assert posting_store.quality(spark, store).count() == 7
+
+
+def test_a_merge_that_stops_halfway_shows_nothing(spark, sf0001, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    raw = postings_raw(spark, sf0001)
+    incremental.merge_days(spark, raw, store, days_per_pass=20, max_passes=1)
+    before = posting_store.table(spark, store).count()
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(posting_store, "_set_runs", stop)
+        with pytest.raises(InterruptedError):
+            incremental.merge_days(spark, raw, store)
+    assert posting_store.table(spark, store).count() == before
+    with open(os.path.join(store, "state-0.json"), "w") as file:
+        file.write('{"number": 2, "ru')  # a state that was being written
+    assert posting_store.table(spark, store).count() == before
+    assert incremental.merge_days(spark, raw, store)
+    assert same_rows(posting_store.table(spark, store).select(*COLUMNS), postings(spark, sf0001).select(*COLUMNS))
+
+
 def _landing(spark, base, folder):
     raw = spark.read.parquet(table_path(base, "postings_raw"))
     raw.repartition("feed_file").write.partitionBy("feed_file").parquet(folder)
@@ -87,6 +131,9 @@ def test_stream_survives_a_stop(spark, sf0001, tmp_path):
         time.sleep(0.5)
     query.stop()
     feed_stream.run_clean_stream(spark, landing, store, checkpoint, terms, files_per_batch=40)
+    names = {r.batch for r in posting_store.quality(spark, store).collect()}
+    assert len({n.split("_")[1] for n in names}) == 1 and all(len(n) > 30 for n in names)
+    feed_stream.run_clean_stream(spark, landing, store, str(tmp_path / "new_checkpoint"), terms)
     cleaned = postings(spark, sf0001)
     got = feed_stream.cleaned_postings(spark, store).select(*COLUMNS)
     assert same_rows(got, cleaned.select(*COLUMNS))
