@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import null_tokens
 from hirescope.schema import FEED_COLUMNS, NULL_TOKENS, SOURCE_COLUMNS
+from hirescope.sources.csv_records import csv_records
 
 log = logging.getLogger(__name__)
 
@@ -29,75 +30,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def _csv_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files at any depth under a path or glob (hidden and marker files skipped)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(path)
-    fs = pattern.getFileSystem(conf)
-    statuses = fs.globStatus(pattern) or []
-    files = []
-    for status in statuses:
-        if status.isDirectory():
-            children = fs.listFiles(status.getPath(), True)
-            while children.hasNext():
-                files.append(children.next().getPath())
-        else:
-            files.append(status.getPath())
-    return sorted(str(f) for f in files if not f.getName().startswith(("_", ".")))
-
-
-def _header(spark: SparkSession, file: str) -> str:
-    """First line of a file (its CSV header), read through the file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(file)
-    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
 def read_feed_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Harvested CSV files (one or more paths) as text columns, bound by header name.
 
-    Files may differ in column order, miss columns or carry extra ones: files
-    are grouped by their header line (one small read per file), each group is
-    read with its own header, and the groups are combined by column name.
-    Quoted fields may hold newlines and doubled quotes.  When the files do not
-    carry the harvest bookkeeping columns, ``feed_file`` is the file name and
-    ``feed_line`` the record number plus one (the header is line 1).  In
-    multi-line mode a file is never split across tasks, so the generated row
-    id grows with the record order inside each file, and numbering records
-    per file is a window over one file's rows.
+    Files may differ in column order, miss columns or carry extra ones.  Quoted
+    fields may hold line breaks and doubled quotes, and a large file is read by
+    many tasks all the same (:mod:`hirescope.sources.csv_records`).  Values come as
+    they are; an empty field is null.  Where a file has no ``feed_file`` or
+    ``feed_line`` column, these are its name and the record's number in it, the
+    header being 1.
     """
-    groups: dict[str, list[str]] = {}
-    paths = [path] if isinstance(path, str) else path
-    for file in (f for p in paths for f in _csv_files(spark, p)):
-        groups.setdefault(_header(spark, file), []).append(file)
-    if not groups:
+    records, names = csv_records(spark, path)
+    if not names:
         raise FileNotFoundError(f"no feed files at {path}")
-    parts = []
-    for files in groups.values():
-        part = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(files)
-        )
-        if "feed_file" not in part.columns:
-            part = part.withColumn("feed_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-        if "feed_line" not in part.columns:
-            order = Window.partitionBy("feed_file").orderBy(F.monotonically_increasing_id())
-            part = part.withColumn("feed_line", (F.row_number().over(order) + 1).cast("bigint"))
-        parts.append(part)
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part, allowMissingColumns=True)
-    return combined
+    own = {"feed_file": F.element_at(F.split("file", "/"), -1), "feed_line": F.col("number")}
+
+    def value(name: str) -> Column:
+        place = F.array_position("names", name)
+        found = F.get("fields", (place - 1).cast("int"))
+        return F.when(place > 0, found).otherwise(own[name].cast("string")) if name in own else found
+
+    typed = {"feed_line": value("feed_line").cast("bigint")}
+    return records.select(*(typed.get(name, value(name)).alias(name) for name in dict.fromkeys([*names, *own])))
 
 
 def align_columns(df: DataFrame, warn: bool = True) -> DataFrame:
@@ -140,12 +94,22 @@ def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
     return apply_null_tokens(align_columns(raw))
 
 
+def import_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Harvested CSV files at ``source`` as a raw feed table at ``target``, without altering a value.
+
+    The table has the source columns as text, the missing ones null, and each
+    record's file and number.  Returns the written table.
+    """
+    align_columns(read_feed_csv(spark, source)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def postings_raw(spark: SparkSession, base: str) -> DataFrame:
     """The ``postings_raw`` table of a data folder, ready for cleaning."""
     return read_feed(spark, table_path(base, "postings_raw"))
 
 
 __all__ = [
-    "FEED_COLUMNS", "align_columns", "apply_null_tokens", "postings_raw",
+    "FEED_COLUMNS", "align_columns", "apply_null_tokens", "import_feed", "postings_raw",
     "read_feed", "read_feed_csv", "read_table", "table_path",
 ]
