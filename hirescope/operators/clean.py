@@ -56,7 +56,8 @@ def salary_tier(mid: Column) -> Column:
     )
 
 
-def _canonical(col: Column, mapping: dict[str, str]) -> Column:
+def canonical_word(col: Column, mapping: dict[str, str]) -> Column:
+    """The canonical form of a free-form contract word."""
     lookup = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
     key = F.lower(strip_ws(col))
     return F.coalesce(F.try_element_at(lookup, key), F.lit(UNKNOWN_CONTRACT))
@@ -80,8 +81,8 @@ def clean_rows(survivors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *[collapse_ws(c(name)).alias(f"__t_{name}") for name in TEXT_COLUMNS],
         strip_ws(c("created")).alias("__created"),
         *[number_text(c(name)).alias(f"__n_{name}") for name in _NUMERIC],
-        _canonical(c("contract_time"), CONTRACT_TIME_MAP).alias("contract_time"),
-        _canonical(c("contract_type"), CONTRACT_TYPE_MAP).alias("contract_type"),
+        canonical_word(c("contract_time"), CONTRACT_TIME_MAP).alias("contract_time"),
+        canonical_word(c("contract_type"), CONTRACT_TYPE_MAP).alias("contract_type"),
     )
     second = first.select(
         "job_id", "redirect_url", "adref", "feed_file", "feed_line", "contract_time", "contract_type", *keep,
@@ -143,7 +144,7 @@ def rejected_values(survivors: DataFrame) -> DataFrame:
         number = c(f"__n_{name}")
         reasons[name] = F.when(number.isNull(), "unreadable").when(~number.between(low, high), "out_of_range")
     for name, mapping in words.items():
-        reasons[name] = F.when(_canonical(c(name), mapping) == UNKNOWN_CONTRACT, "unknown_word")
+        reasons[name] = F.when(canonical_word(c(name), mapping) == UNKNOWN_CONTRACT, "unknown_word")
     found = F.array(*[F.struct(F.lit(name).alias("field"), c(name).alias("value"),
                                F.when(c(name).isNotNull(), reason).alias("reason")) for name, reason in reasons.items()])
     rows = read.select(*place, F.explode(found).alias("r")).where("r.reason is not null")

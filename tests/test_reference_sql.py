@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from hirescope.plans import analytics, cleaning, models, skills
+from hirescope.plans import analytics, cleaning, models, requests, skills
 from tests.sql_compare import assert_same, duck
 
 CASES = [
     (name[:-4].lower(), module)
-    for module in (cleaning, analytics, skills, models)
+    for module in (cleaning, analytics, skills, models, requests)
     for name in sorted(dir(module))
     if name.endswith("_SQL") and not name.startswith("_") and name != "CLEANED_POSTINGS_SQL"
 ]
