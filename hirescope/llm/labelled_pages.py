@@ -65,6 +65,16 @@ class _Writer:
             return f"<p>{text} <a href=#>{self.word()}</a> {self.word()}."
         return f"<p>{text}</p>"
 
+    def linked(self) -> str:
+        """Article text that is mostly links: a reading list, a source, a table or a picture's caption."""
+        links = lambda low, high: ", ".join(f'<a href="/{self.word()}">{self.words(1, 5)}</a>'
+                                            for _ in range(self.pick.randint(low, high)))
+        return self.pick.choice([
+            f"<ul>{self.links()}</ul>", f"<ol>{self.links()}</ol>", f"<p>{self.word()} {links(2, 5)}.</p>", f"<p>{links(1, 1)}</p>",
+            "<table>" + f"<tr><th>{self.words(1, 2)}<td>{links(1, 2)}" * 2 + "</table>",
+            f"<figure><img src=x.png><figcaption>{self.words(1, 6)} {links(1, 1)}</figcaption></figure>",
+            "<dl>" + f"<dt>{links(1, 1)}</dt><dd>{self.words(2, 9)}</dd>" * 2 + "</dl>"])
+
     def article(self) -> str:
         parts = [f"<h1>{self.words(2, 12)}{self.pick.choice(['', '.', '&amp;'])}</h1>"] if self.pick.random() < 0.8 else []
         for _ in range(self.pick.choice([0, 1, 2, 4, 8])):
@@ -73,7 +83,7 @@ class _Writer:
                 "<ul>" + "".join(f"<li>{self.words(2, 12)}</li>" for _ in range(3)) + "</ul>",
                 f"<blockquote>{self.sentences(1, 2)}</blockquote>", f"<pre>{self.words(3, 20)}</pre>",
                 f"<table><tr><td>{self.words(1, 3)}<td>{self.words(1, 5)}</table>",
-                f"<figure><figcaption>{self.words(3, 9)}</figcaption></figure>"], [12, 2, 2, 1, 1, 1, 1, 1])[0])
+                f"<figure><figcaption>{self.words(3, 9)}</figcaption></figure>", self.linked()], [12, 2, 2, 1, 1, 1, 1, 1, 4])[0])
         return "".join(parts) or self.paragraph()
 
     def surrounding(self, kind: str) -> str:
@@ -106,5 +116,5 @@ class _Writer:
         return f"<!DOCTYPE html><html><head><title>{self.words(2, 6)}</title></head><body>{before}{body}{after}</body></html>"
 
 
-def labelled_pages(count: int = 240, seed: int = 0) -> Iterator[str]:
+def labelled_pages(count: int = 800, seed: int = 0) -> Iterator[str]:
     return (_Writer(seed * 1_000_003 + i).page() for i in range(count))

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from hirescope.sources.feed import read_table
 
 MIN_DICE = 0.8
+#: Keeps passages exactly at the limit.
+ROUNDING = 1e-9
 WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 #: Words beside a passage that may hold its telling words.
@@ -156,7 +158,7 @@ class LicenceFinder:
         own, found = self.pairs[name], []
         size = own.total()
         longest = size * (2 - self.min_dice) / self.min_dice
-        least_shared = size * self.min_dice / (2 - self.min_dice)
+        least_shared = size * self.min_dice / (2 - self.min_dice) - ROUNDING
         if len(places) < least_shared:
             return found
         # A pair counts in a passage unless the template's number of them already stands between its start and the pair.

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from hirescope.llm.labelled_pages import labelled_pages
 from hirescope.sources.feed import read_table
 
-#: Comments, declarations, and tags whose quoted values may hold ">".
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
+#: Comments, declarations, and tags whose quoted values may hold ">"; a quote that doesn't follow "=" is a plain character.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*)>?", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 #: Elements whose content is no text of the page.  Browsers read that of RAW ones as plain characters up to the end tag,
@@ -33,7 +33,7 @@ RAW = frozenset("script style iframe textarea title".split())
 NESTED = frozenset("template noscript svg object canvas select annotation annotation-xml".split())
 #: Tags of NESTED elements, and whole comments and RAW elements, whose content may look like such tags.
 NESTED_TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW))})(?=[\s/>]).*?(?:</\1\b|\Z)|"
-                        rf"<(/?)({'|'.join(sorted(NESTED))})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S | re.I)
+                        rf"<(/?)({'|'.join(sorted(NESTED))})(?=[\s/>])((?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*)>?", re.S | re.I)
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr "

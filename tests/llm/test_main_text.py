@@ -2,6 +2,8 @@
 
 from itertools import product
 
+import pytest
+
 from hirescope.llm import main_text as m
 from hirescope.llm.labelled_pages import labelled_pages
 
@@ -22,6 +24,38 @@ def test_held_out_layouts():
     assert right / all_blocks > 0.98
 
 
+# Made-up articles, each with the text to find.
+TELL = "The river rises in the hills and reaches the sea after a long way through the plain."
+MORE = "Its water was used by mills for many years, and a few of them still work today."
+ARTICLES = [
+    (f"<p>{TELL}</p><ul><li><a href=/a>Upper river</a></li><li><a href=/b>Lower river</a></li></ul><p>{MORE}</p>",
+     f"{TELL} Upper river Lower river {MORE}"),
+    (f"<p class=it's>{TELL}</p><p>{MORE}</p>", f"{TELL} {MORE}"),
+    (f"<h2>Sources</h2><p>{TELL}</p><ol><li><a href=/1>A history of mills</a>, 1990</ol><p>{MORE}</p>",
+     f"Sources {TELL} A history of mills, 1990 {MORE}"),
+    (f"<p>{TELL}</p><table><tr><th>Length<td>120 km<tr><th>Source<td><a href=/h>Hills</a></table><p>{MORE}</p>",
+     f"{TELL} Length 120 km Source Hills {MORE}"),
+    (f"<p>{TELL}</p><figure><img src=r.png alt='a > b'><figcaption>The mill in <a href=/m>May</a></figcaption></figure><p>{MORE}</p>",
+     f"{TELL} The mill in May {MORE}"),
+    (f"<p>See <a href=/x>the hills</a>, <a href=/y>the plain</a> and <a href=/z>the sea</a>.</p><p>{TELL}</p>",
+     f"See the hills, the plain and the sea. {TELL}"),
+    (f"<p>{TELL}</p><p><small>Note: lengths are rounded.</small></p><p>{MORE}</p>", f"{TELL} Note: lengths are rounded. {MORE}"),
+    (f"<p>{TELL}</p><dl><dt><a href=/w>Weir</a><dd>A low dam<dt>Mill<dd>A house with a wheel</dl><p>{MORE}</p>",
+     f"{TELL} Weir A low dam Mill A house with a wheel {MORE}"),
+    (f'<p data-x="1" title="5 o\'clock" hidden-note=\'"\'>{TELL}</p><blockquote>{MORE}</blockquote>', f"{TELL} {MORE}"),
+    (f"<h1>The river</h1><p>{TELL}<p>{MORE}<h3>Mills</h3><pre>one\ntwo</pre><p>{TELL}", f"The river {TELL} {MORE} Mills one two {TELL}"),
+]
+
+
+@pytest.mark.parametrize("opening", ["article", "div class=content", "main"])
+@pytest.mark.parametrize("article,text", ARTICLES)
+def test_articles_are_found_whole(opening, article, text):
+    page = (f"<html><body><header><a href=/>The Daily</a></header><nav><ul><li><a href=/n>News</a><li><a href=/s>Sport</a></ul></nav>"
+            f"<{opening}>{article}</{opening.split()[0]}><aside class=related><h3>Read on</h3><ul><li><a href=/q>Ten quick meals</a>"
+            f"</ul></aside><div class=comments><p>I liked this one.</p></div><footer>&copy; The Daily</footer></body></html>")
+    assert m.default_model().main_text(page) == text
+
+
 def test_only_raw_text_elements_hide_the_rest_of_a_page():
     texts = lambda page: " ".join(b.text for b in m.leaf_blocks(page))
     for tag in ("select", "svg", "object", "canvas", "noscript", "template", "math"):

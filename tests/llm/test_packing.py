@@ -59,7 +59,7 @@ def test_repeat_counts_match_the_lengths():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.text(st.one_of(st.characters(), st.sampled_from("  \n\t\x85\xa0\u2003\u3000\x1f'sab1!")), max_size=60))
+@given(st.text(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("  \n\t\x85\xa0\u2003\u3000\x1f'sab1!")), max_size=60))
 def test_ids_equal_the_tokenizer_file(text):
     assert encode()(text).tolist() == reference().encode(text, add_special_tokens=False).ids
 
