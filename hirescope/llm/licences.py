@@ -30,9 +30,10 @@ WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 #: Words beside a passage that may hold its telling words.
 BESIDE = 4
-#: A template of up to so many words is a notice: all its words but these tell which licence it means.
-NOTICE_WORDS = 20
-FILLER = frozenset("a an identifier international is license licensed released spdx the this under unported v version work".split())
+#: Templates whose names end so are notices: all their words but FILLER tell which licence is meant.
+NOTICE = ("notice", "identifier", "wording")
+FILLER = frozenset("a an available distributed identifier international is it licence license licensed of released spdx terms the "
+                   "this under unported v version work".split())
 
 #: Licence or notice -> its text.  The texts are those that the licences' authors publish.
 TEMPLATES = {
@@ -91,6 +92,15 @@ NAMES = {
 for _licence, _name in NAMES.items():
     TEMPLATES.setdefault(f"{_licence} notice", f"This work is licensed under the {_name}.")
     TEMPLATES[f"{_licence} identifier"] = f"SPDX-License-Identifier: {_licence}"
+#: Other ways to say it; {} is one of the licence's names.
+WORDINGS = ("Licensed under {}", "Licensed under the {}", "Released under the {}", "Distributed under the {}",
+            "Available under the {}", "Under the terms of the {}")
+for _licence, _name in NAMES.items():
+    _short = _name.replace(", version", "").replace(", Version", "")  # GNU General Public License 2
+    _names = dict.fromkeys([_name, _short, _short.replace("License ", "") + " License" if "License " in _short else _short])
+    for _n, _text in enumerate((w.format(n) for n in _names for w in WORDINGS), 1):
+        if _text + "." not in TEMPLATES.values():
+            TEMPLATES[f"{_licence} wording {_n}"] = _text
 for _licence in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0"):
     _family, _version = _licence.removesuffix(".0").split("-")
     TEMPLATES[f"{_licence} short notice"] = f"Licensed under the {_family}v{_version} License."
@@ -119,9 +129,9 @@ def normalised_words(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def telling_words(words: list[str]) -> set[str]:
+def telling_words(words: list[str], notice: bool) -> set[str]:
     """The words of a template without which a passage means another licence: its version, in a notice also its name."""
-    if len(words) <= NOTICE_WORDS:
+    if notice:
         return {w.removesuffix(".0") for w in words if w not in FILLER}
     return {b.removesuffix(".0") for a, b in zip(words, words[1:]) if a in ("v", "version") and b[0].isdigit()}
 
@@ -142,7 +152,7 @@ class LicenceFinder:
     def __init__(self, templates: Mapping[str, str] = TEMPLATES, min_dice: float = MIN_DICE) -> None:
         self.min_dice = min_dice
         words = {name: normalised_words(text) for name, text in templates.items()}
-        self.telling = {name: telling_words(own) for name, own in words.items()}
+        self.telling = {name: telling_words(own, name.rstrip(" 0123456789").endswith(NOTICE)) for name, own in words.items()}
         self.pairs = {name: Counter(zip(own, own[1:])) for name, own in words.items()}
         self.known: dict[tuple[str, str], list[str]] = {}
         for name, own in self.pairs.items():
