@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from hirescope.session import materialize
 
 
+#: Width of a density's boxes in bandwidths, and how many moments each has.
+BOX = 0.25
+MOMENTS = 12
+
+
 def _grouped(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Group columns to use; a constant key stands in for "no grouping"."""
     if by:
@@ -129,10 +134,13 @@ def gaussian_density(values: DataFrame, value: str, by: Sequence[str], points: i
     """Gaussian kernel density on ``points`` evenly spaced x per group.
 
     Bandwidth h = s * n^(-1/5) (s the sample standard deviation); x runs from
-    min - cut*h to max + cut*h.  Values are first counted per distinct value,
-    so each distinct value contributes once per grid point, weighted by its
-    count; the sum over values is a plain grouped aggregation.  A group whose
-    h is 0 or undefined gives one row k = 0 at its value with null density.
+    min - cut*h to max + cut*h.  A group whose h is 0 or undefined gives one row
+    k = 0 at its value with null density.
+
+    This is a fast Gauss transform: each value adds its powers to the moments of
+    a box of width BOX * h, and the curve is summed over the boxes, of which there
+    are some hundreds whatever the number of values.  With MOMENTS powers, what a
+    value within 7 h of x adds is right to one part in 10^9.
     """
     by = list(by)
     v = F.col(value)
@@ -142,16 +150,25 @@ def gaussian_density(values: DataFrame, value: str, by: Sequence[str], points: i
     ok = F.col("__h").isNotNull() & (F.col("__h") > 0)
     stats = stats.withColumn("__x0", F.col("__min") - cut * F.col("__h")).withColumn(
         "__step", ((F.col("__max") + cut * F.col("__h")) - (F.col("__min") - cut * F.col("__h"))) / (points - 1))
-    weighted = values.groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    scaled = values.join(F.broadcast(stats.filter(ok).select(*by, "__min", "__h")), by).select(
+        *by, ((v - F.col("__min")) / F.col("__h")).alias("__u"))
+    boxed = scaled.select(*by, F.floor(F.col("__u") / BOX).alias("__box"), "__u")
+    off = F.col("__u") - (F.col("__box") + 0.5) * BOX
+    boxes = boxed.groupBy(*by, "__box").agg(F.array(*(F.sum(F.pow(off, F.lit(k))) / math.factorial(k)
+                                                      for k in range(MOMENTS))).alias("__moments"))
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
-    expanded = weighted.join(F.broadcast(stats.filter(ok)), by).select(*by, "__v", "__c", "__x0", "__step", "__h", "__n",
-                                                                      grid.alias("k"))
+    placed = boxes.join(F.broadcast(stats), by).select(*by, "__box", "__moments", "__x0", "__step", "__min", "__h", "__n", grid.alias("k"))
     x = F.col("__x0") + F.col("k") * F.col("__step")
-    u = (x - F.col("__v")) / F.col("__h")
-    kernel = F.col("__c") * F.exp(-(u * u) / 2)
+    placed = placed.withColumn("__z", (x - F.col("__min")) / F.col("__h") - (F.col("__box") + 0.5) * BOX)
+
+    # Hermite polynomials, each from the two before it.
+    start = F.struct(F.lit(0.0).alias("before"), F.lit(1.0).alias("now"), F.lit(0.0).alias("total"), F.lit(0.0).alias("k"))
+    series = F.aggregate("__moments", start, lambda a, moment: F.struct(
+        a["now"].alias("before"), (F.col("__z") * a["now"] - a["k"] * a["before"]).alias("now"),
+        (a["total"] + a["now"] * moment).alias("total"), (a["k"] + 1).alias("k")), lambda a: a["total"])
     norm = F.col("__n") * F.col("__h") * math.sqrt(2 * math.pi)
-    curve = expanded.groupBy(*by, "k").agg(F.sum(kernel).alias("__sum"), F.first(norm).alias("__norm"),
-                                          F.first(x).alias("x"))
+    curve = placed.groupBy(*by, "k").agg(F.sum(F.exp(-F.col("__z") * F.col("__z") / 2) * series).alias("__sum"),
+                                         F.first(norm).alias("__norm"), F.first(x).alias("x"))
     curve = curve.select(*by, F.col("k").cast("int"), "x", (F.col("__sum") / F.col("__norm")).alias("density"))
     flat = stats.filter(~ok).select(*by, F.lit(0).cast("int").alias("k"), F.col("__min").alias("x"),
                                     F.lit(None).cast("double").alias("density"))

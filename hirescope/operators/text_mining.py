@@ -57,6 +57,30 @@ def skill_pairs(skills: Column) -> Column:
     ))
 
 
+def top_pairs(doc_skills: DataFrame, k: int, first: int = 64) -> DataFrame:
+    """Counts of all skill pairs that may be among the ``k`` most frequent ones.
+
+    A pair is never more frequent than its rarer skill.  So the k-th count among
+    the pairs of the ``first`` most named skills says how frequent a skill must be
+    to matter at all, and only pairs of such skills are made.
+    """
+    counts = skill_counts(doc_skills).orderBy(F.desc("count"), "skill")
+    named = [(r["skill"], r["count"]) for r in counts.limit(first + 1).collect()]
+    if len(named) <= first:
+        return pair_counts(doc_skills)
+
+    def among(skills: Column) -> DataFrame:
+        chosen = doc_skills.withColumn("__chosen", skills)
+        return pair_counts(chosen.select(F.array_intersect("skills", "__chosen").alias("skills")))
+
+    found = among(F.array(*(F.lit(skill) for skill, _ in named[:first])))
+    best = [r["count"] for r in found.orderBy(F.desc("count")).limit(k).collect()]
+    least = best[-1] if len(best) == k else 1
+    if named[first][1] < least:
+        return found
+    return among(counts.where(F.col("count") >= least).select(F.collect_list("skill")).scalar())
+
+
 def pair_counts(doc_skills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Documents per skill pair (and ``by`` columns), over documents naming at least two skills.
 
@@ -88,6 +112,19 @@ def _term_frequencies(grams: Column, terms: Column) -> Column:
         t.alias("term"), F.size(F.filter(grams, lambda g: g == t)).alias("tf")))
 
 
+def _unit_weights(docs: DataFrame, tfs: str, idf: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """keep, term, weight: tf * idf of each document's terms, scaled to unit length inside the row.
+
+    ``idf`` (term, idf) is small; it reaches every row as one map.
+    """
+    of_term = idf.select(F.map_from_entries(F.collect_list(F.struct("term", "idf")))).scalar()
+    weighted = docs.withColumn("__idf", of_term).select(*keep, F.transform(tfs, lambda t: F.struct(
+        t["term"].alias("term"), (t["tf"] * F.col("__idf")[t["term"]]).alias("w"))).alias("__w"))
+    squares = F.aggregate("__w", F.lit(0.0), lambda total, t: total + t["w"] * t["w"], F.sqrt)
+    exploded = drop_empty(weighted.select(*keep, squares.alias("__norm"), explode_items(F.col("__w"), "__t")), "__t")
+    return exploded.select(*keep, "__t.term", (F.col("__t.w") / F.col("__norm")).alias("weight"))
+
+
 def tfidf_term_scores(docs: DataFrame, id_col: str, taxonomy: Mapping[str, str] | DataFrame) -> DataFrame:
     """skill, tfidf_score (mean normalised TF-IDF over all documents), mentions.
 
@@ -95,36 +132,34 @@ def tfidf_term_scores(docs: DataFrame, id_col: str, taxonomy: Mapping[str, str]
     idf = ln((1+N)/(1+df))+1, w = tf*idf scaled to unit length per document
     over the taxonomy terms, score = sum of w / N over all N documents (empty
     ones included).  ``taxonomy`` is either a bounded term -> skill mapping
-    (the terms are intersected with each document's grams inside the row) or
-    a (term, skill) table of any size (grams are joined with it).  The
-    per-document term counts are written once (a few rows per document),
-    since both the document frequencies and the per-document norms read them.
+    (a document's terms are found, weighted and scaled inside its row) or a
+    (term, skill) table of any size (grams are joined with it).  The
+    per-document term counts are written once, since both the document
+    frequencies and the weights read them.
     """
+    n_docs = docs.select(F.count(F.lit(1))).scalar().cast("double")
+    idf_of = (F.log((1 + n_docs) / (1 + F.col("df"))) + 1).alias("idf")
     if isinstance(taxonomy, DataFrame):
         names = taxonomy.select("term", "skill")
         grams = drop_empty(docs.select(F.col(id_col).alias("__doc"), explode_items(F.col("grams"), "term")), "term")
-        exploded = grams.join(names.select("term"), "term").groupBy("__doc", "term").agg(
-            F.count(F.lit(1)).alias("tf"))
+        counted = materialize(grams.join(names.select("term"), "term").groupBy("__doc", "term").agg(
+            F.count(F.lit(1)).alias("tf")), "term_frequencies")
+        dfs = counted.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+        weighted = counted.join(dfs.select("term", idf_of), "term").withColumn("w", F.col("tf") * F.col("idf"))
+        norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("__doc")))
+        weights = weighted.select("term", (F.col("w") / norm).alias("weight"))
     else:
         names = None
         terms = F.array(*[F.lit(t) for t in sorted(taxonomy)])
-        per_doc = docs.select(F.col(id_col).alias("__doc"), _term_frequencies(F.col("grams"), terms).alias("tfs"))
-        exploded = drop_empty(per_doc.select("__doc", explode_items(F.col("tfs"), "t")), "t").select(
-            "__doc", "t.term", "t.tf")
-    exploded = materialize(exploded, "term_frequencies")
-    n_docs = docs.select(F.count(F.lit(1))).scalar().cast("double")
-    dfs = exploded.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = dfs.select("term", "df", (F.log((1 + n_docs) / (1 + F.col("df"))) + 1).alias("idf"))
-    weighted = exploded.join(idf if names is not None else F.broadcast(idf), "term").withColumn(
-        "w", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("__doc")))
-    unit = weighted.select("term", "df", (F.col("w") / norm).alias("w"))
-    sums = unit.groupBy("term").agg(F.sum("w").alias("__sum"), F.first("df").alias("df"))
+        counted = materialize(docs.select(_term_frequencies(F.col("grams"), terms).alias("tfs")), "term_frequencies")
+        dfs = drop_empty(counted.select(explode_items(F.col("tfs.term"), "term")), "term").groupBy("term").agg(
+            F.count(F.lit(1)).alias("df"))
+        weights = _unit_weights(counted, "tfs", dfs.select("term", idf_of))
+    sums = weights.groupBy("term").agg(F.sum("weight").alias("__sum"), F.count(F.lit(1)).alias("df"))
     if names is not None:
         named = sums.join(names, "term")
         skill = F.col("skill")
     else:
-        # The idf table has at most one row per term of the bounded mapping.
         named = sums
         skill = F.create_map(*[F.lit(x) for kv in sorted(taxonomy.items()) for x in kv])[F.col("term")]
     scored = named.select(
@@ -160,12 +195,9 @@ def tfidf_weights(docs: DataFrame, id_col: str, vocabulary: DataFrame) -> DataFr
 
     ``vocabulary`` holds (term, idf) and is small (a fitted top-k list).
     """
-    exploded = drop_empty(docs.select(F.col(id_col), explode_items(F.col("grams"), "term")), "term")
-    hits = exploded.join(F.broadcast(vocabulary.select("term", "idf")), "term")
-    tf = hits.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
-    weighted = tf.withColumn("w", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col)))
-    return weighted.select(id_col, "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") > 0)
+    terms = vocabulary.select(F.collect_list("term")).scalar()
+    counted = docs.withColumn("__terms", terms).select(id_col, _term_frequencies(F.col("grams"), F.col("__terms")).alias("tfs"))
+    return _unit_weights(counted, "tfs", vocabulary, [id_col]).filter(F.col("weight") > 0)
 
 
 # Maximal runs of word characters or of other characters: a text's pieces.

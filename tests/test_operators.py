@@ -9,7 +9,7 @@ from hirescope.functions.terms import find_skills
 from hirescope.operators.distribution import histogram
 from hirescope.operators.ranking import sorted_codes, top_k_per_group
 from hirescope.operators.text_mining import (gram_docs, pair_counts, skill_docs, skill_docs_by_join,
-                                             tfidf_term_scores)
+                                             tfidf_term_scores, top_pairs)
 from hirescope.operators.trend import linear_forecast, trailing_mean
 
 TAXONOMY = {"python": "Python", "c++": "C++", "c#": "C#", "r": "R", "nosql": "NoSQL", "sql": "SQL",
@@ -226,3 +226,13 @@ def test_codes_have_no_gaps_when_exchanges_are_not_reused(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert tuple(codes) == (0, 199_999, 200_000)
+
+
+def test_pruned_pairs_hold_the_most_frequent_ones(spark):
+    docs = spark.range(3_000).selectExpr(
+        "id", "array_sort(array_distinct(transform(sequence(1, 6), i -> 's' || cast(pow(pmod(xxhash64(id, i), 1000) / 1000, 3) * 300 as int)))) skills")
+    order = [F.desc("count"), F.asc("skill_a"), F.asc("skill_b")]
+    want = pair_counts(docs).orderBy(*order).limit(10).collect()
+    for first in (5, 40, 1_000):
+        assert top_pairs(docs, 10, first).orderBy(*order).limit(10).collect() == want
+    assert top_pairs(docs, 10, 40).count() < pair_counts(docs).count() / 10
