@@ -1,11 +1,12 @@
 """WARC archives as a Spark data source.
 
 ``spark.read.format("warc").load(folder)`` reads records,
-``df.write.format("warc").save(folder)`` writes them.  Files are gzip members,
-one for each record, so any WARC reader can read them.  Each member also notes
-its own compressed size in the gzip header.  The reader inflates the headers of
-a record first; if the pushed-down filters reject it, or no payload is wanted,
-it jumps to the next record without inflating the rest.
+``df.write.format("warc").save(folder)`` writes them.  Archives of other writers are
+read too, compressed or not.  Files are written as gzip members, one for each
+record, so any WARC reader can read them.  Each member also notes its own
+compressed size in the gzip header.  The reader inflates the headers of a record
+first; if the pushed-down filters reject it, or no payload is wanted, it jumps to
+the next record without inflating the rest.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import io
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -48,8 +49,14 @@ GZIP_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff"
 #: Extra gzip field: length of the field, name "sl", length of its data, compressed and plain size of the member.
 EXTRA = struct.Struct("<H2sHQQ")
 LEVEL = 3
+#: Bytes of a member's start up to the end of that field, bytes inflated at once, and bytes read at once.
+GZIP_HEAD = len(GZIP_START) + EXTRA.size
+PIECE = 1 << 12
 READ_AHEAD = 1 << 16
 SAVE_SUFFIX = ".warc.gz"
+SUFFIXES = (SAVE_SUFFIX, ".warc")
+#: How Spark and Arrow name the same storage.
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
 
 
 def _clean(value: object) -> str:
@@ -78,54 +85,105 @@ def to_member(row: dict) -> bytes:
                      struct.pack("<II", zlib.crc32(plain), len(plain) & 0xFFFFFFFF)])
 
 
-def parse_headers(head: bytes) -> dict[str, object]:
-    """The columns of SCHEMA that a record's headers give; absent ones are null."""
-    found = dict(line.partition(": ")[::2] for line in head.decode().split("\r\n")[1:])
-    row: dict[str, object] = {name: _original(found[h]) if h in found else None for name, h in HEADERS.items()}
-    row["payload_bytes"] = None if row["payload_bytes"] is None else int(str(row["payload_bytes"]))
-    return row
-
-
-def read_members(file: io.IOBase, wanted, payload: str) -> Iterator[dict]:
+class Content:
+    """The plain content of an archive file, compressed or not, from front to back."""
+
+    def __init__(self, file: io.IOBase) -> None:
+        self.file, self.raw, self.read_to = file, b"", 0
+        self.plain = b""
+        self.zipped: bool | None = None
+        self.inflate = None
+        self.next_member: int | None = None
+
+    def _more(self) -> bool:
+        """Add a piece to ``plain``; false at the end of the file."""
+        if len(self.raw) < GZIP_HEAD:
+            new = self.file.read(READ_AHEAD)
+            self.raw, self.read_to = self.raw + new, self.read_to + len(new)
+            if not self.raw:
+                return False
+        if self.zipped is None:
+            self.zipped = self.raw[:2] == GZIP_START[:2]
+        if not self.zipped:
+            self.plain, self.raw = self.plain + self.raw, b""
+            return True
+        if self.inflate is None:
+            self.inflate, self.next_member = zlib.decompressobj(zlib.MAX_WBITS | 16), None
+            if len(self.raw) >= GZIP_HEAD and self.raw[3] & 4:
+                _, name, _, size, _ = EXTRA.unpack_from(self.raw, len(GZIP_START))
+                if name == b"sl":
+                    self.next_member = self.read_to - len(self.raw) + size
+        piece, self.raw = self.raw[:PIECE], self.raw[PIECE:]
+        self.plain += self.inflate.decompress(piece)
+        if self.inflate.eof:
+            self.raw, self.inflate = self.inflate.unused_data + self.raw, None
+        return True
+
+    def head(self) -> bytes | None:
+        """The headers of the next record; None at the end."""
+        while END not in (rest := self.plain.lstrip(b"\r\n")):  # records are separated by empty lines
+            if not self._more():
+                if rest:
+                    raise ValueError("the archive's last record is cut short")
+                return None
+        head, _, self.plain = rest.partition(END)
+        return head
+
+    def take(self, size: int) -> Iterator[bytes]:
+        """The next ``size`` bytes, in pieces."""
+        while size > 0:
+            if not self.plain and not self._more():
+                raise ValueError("the archive's last record is cut short")
+            piece, self.plain = self.plain[:size], self.plain[size:]
+            size -= len(piece)
+            yield piece
+
+    def skip(self, size: int) -> None:
+        """Pass over the rest of a record, without inflating it where its member tells its size."""
+        if self.next_member is None:
+            for _ in self.take(size):
+                pass
+        elif len(self.plain) < size:
+            self.file.seek(self.next_member)
+            self.read_to, self.raw, self.plain, self.inflate = self.next_member, b"", b"", None
+        else:
+            self.plain = self.plain[size:]
+
+
+def parse_headers(head: bytes) -> tuple[dict[str, object], dict[str, str]]:
+    """The columns of SCHEMA that a record's headers give, absent ones null, and all headers by lower-case name."""
+    lines = (line.partition(":")[::2] for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    found = {name.strip().lower(): value.strip(" \t") for name, value in lines}
+    own = HEADERS["payload_bytes"].lower() in found  # only this module's writer encodes values
+    row: dict[str, object] = {name: found.get(h.lower()) for name, h in HEADERS.items()}
+    row = {name: _original(value) if own and value is not None else value for name, value in row.items()}
+    row["payload_bytes"] = int(str(row["payload_bytes"])) if own else None
+    return row, found
+
+
+def read_records(file: io.IOBase, wanted: Callable[[dict], bool], payload: str) -> Iterator[dict]:
     """Records of one archive for whose header columns ``wanted`` is true.
 
     ``payload`` is "full" to return payloads, "digest" to measure their size
-    and SHA-256 while inflating them, or "none" to believe the headers.
+    and SHA-256, or "none" to believe the headers.  The payload of an HTTP
+    message is its body as it was sent, that of other records all they hold.
     """
-    start = 0
-    while True:
-        file.seek(start)
-        data = file.read(READ_AHEAD)
-        if not data:
-            return
-        _, name, _, size, _ = EXTRA.unpack_from(data, len(GZIP_START))
-        if data[:4] != GZIP_START[:4] or name != b"sl":
-            raise ValueError(f"no record with its size at byte {start}")
-        inflate = zlib.decompressobj(-zlib.MAX_WBITS)
-        at = len(GZIP_START) + EXTRA.size
-        plain = inflate.decompress(data[at:min(size, len(data))], 4_096)
-        while END not in plain:
-            plain += inflate.decompress(inflate.unconsumed_tail or file.read(READ_AHEAD), 4_096)
-        head, _, block = plain.partition(END)
-        row = parse_headers(head)
-        if wanted(row):
-            row["payload"] = None
-            if payload != "none" and row["record_type"] != "revisit":
-                parts = [block, inflate.decompress(inflate.unconsumed_tail)]
-                left = size - len(data)
-                while left > 0 and not inflate.eof:
-                    more = file.read(min(left, READ_AHEAD))
-                    if not more:
-                        raise ValueError(f"the record at byte {start} is cut short")
-                    left -= len(more)
-                    parts.append(inflate.decompress(more))
-                body = b"".join(parts)[len(HTTP_HEAD):-len(END)]
-                if payload == "full":
-                    row["payload"] = body
-                else:
-                    row |= {"payload_bytes": len(body), "payload_digest": hashlib.sha256(body).hexdigest()}
+    content = Content(file)
+    while (head := content.head()) is not None:
+        row, headers = parse_headers(head)
+        row["payload"], size = None, int(headers.get("content-length") or 0)
+        if not wanted(row):
+            content.skip(size)
+        elif payload == "none" or row["record_type"] == "revisit":
+            content.skip(size)
+            yield row
+        else:
+            body = b"".join(content.take(size))
+            if headers.get("content-type", "").lower().startswith("application/http"):
+                body = body.partition(END)[2]
+            row["payload_bytes"] = len(body)
+            row |= {"payload": body} if payload == "full" else {"payload_digest": hashlib.sha256(body).hexdigest()}
             yield row
-        start += size
 
 
 @dataclass
@@ -144,7 +202,7 @@ class WarcReader(DataSourceReader):
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         for f in filters:
-            measured = self.payload == "digest" and f.attribute[0] in ("payload_bytes", "payload_digest")
+            measured = f.attribute[0] == "payload_bytes" or self.payload == "digest" and f.attribute[0] == "payload_digest"
             if isinstance(f, EqualTo | In) and f.attribute[0] in HEADERS and not measured:
                 self.allowed.append((f.attribute[0], tuple(f.value) if isinstance(f, In) else (f.value,)))
             else:
@@ -152,8 +210,9 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         system, path = fs.FileSystem.from_uri(self.folder)
-        files = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        found = [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.path.endswith(SAVE_SUFFIX)]
+        one = system.get_file_info(path)
+        files = [one] if one.is_file else system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+        found = [ArchiveFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.is_file and f.path.endswith(SUFFIXES)]
         return found or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
@@ -162,7 +221,7 @@ class WarcReader(DataSourceReader):
         system, _ = fs.FileSystem.from_uri(self.folder)
         wanted = lambda row: all(row[name] in values for name, values in self.allowed)
         with system.open_input_file(partition.path) as file:
-            for row in read_members(file, wanted, self.payload):
+            for row in read_records(file, wanted, self.payload):
                 yield tuple(row[name] for name in (*HEADERS, "payload"))
 
 
@@ -220,7 +279,10 @@ class WarcSource(DataSource):
 
 
 def _with_scheme(path: str) -> str:
-    """A path that Arrow's file systems take: ``file:/x`` as ``file:///x``."""
+    """A path as Arrow's file systems name it: ``s3a://x`` as ``s3://x``, ``file:/x`` as ``file:///x``."""
+    for spark_name, name in SCHEMES.items():
+        if path.startswith(spark_name):
+            return name + path.removeprefix(spark_name).lstrip("/")
     return "file:///" + path[6:].lstrip("/") if path.startswith("file:/") else path
 
 

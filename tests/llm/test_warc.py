@@ -3,6 +3,7 @@
 import glob
 import gzip
 import hashlib
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,47 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     assert warc.archive_pages(spark, str(tmp_path)).count() == 0
+
+
+# A made-up archive as other programs write it.
+PAGE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: x\r\n\r\n<p>Hello</p>\r\n\r\nthere" + b"!" * 100_000
+FOREIGN = [(b"warcinfo", b"", b"application/warc-fields", b"software: crawler\r\n"),
+           (b"request", b"http://a.test/%25x", b"application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a.test\r\n\r\n"),
+           (b"response", b"http://a.test/%25x", b"application/http;msgtype=response", PAGE),
+           (b"resource", b"file://b.txt", b"text/plain", b"plain \x1f\x8b text"), (b"metadata", b"urn:x", b"text/plain", b"")]
+
+
+def foreign_records():
+    for kind, url, content, block in FOREIGN:
+        yield (b"WARC/1.0\r\nwarc-type: " + kind + b"\r\nWARC-Target-URI:" + url + b"\r\nContent-Type: " + content
+               + b"\r\nContent-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
+
+
+@pytest.mark.parametrize("name,write", [
+    ("a.warc.gz", lambda records: b"".join(map(gzip.compress, records))),
+    ("one_member.warc.gz", lambda records: gzip.compress(b"".join(records))),
+    ("plain.warc", b"".join)])
+def test_archives_of_other_writers(spark, tmp_path, name, write):
+    warc.register(spark)
+    (tmp_path / "2024").mkdir()
+    (tmp_path / "2024" / name).write_bytes(write(foreign_records()))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    got = spark.read.format("warc").load(str(tmp_path)).collect()
+    bodies = [block.partition(b"\r\n\r\n")[2] if b"http" in content else block for _, _, content, block in FOREIGN]
+    assert [(r.record_type, r.url, bytes(r.payload), r.payload_bytes) for r in got] == [
+        (kind.decode(), url.decode(), body, len(body)) for (kind, url, _, _), body in zip(FOREIGN, bodies)]
+    records = spark.read.format("warc").option("payload", "none").load(str(tmp_path / "2024" / name))
+    assert [r.url for r in records.where("record_type = 'resource'").collect()] == ["file://b.txt"]
+    assert spark.read.format("warc").load(str(tmp_path)).where("payload_bytes = 0").count() == 2
+
+
+def test_an_archive_cut_short_is_an_error(tmp_path):
+    whole = b"".join(foreign_records())
+    with pytest.raises(ValueError, match="cut short"):
+        list(warc.read_records(io.BytesIO(whole[:-60_000]), lambda row: False, "full"))
+
+
+def test_storage_names():
+    names = {"s3a://bucket/x": "s3://bucket/x", "dbfs:/mnt/x": "file:///dbfs/mnt/x", "file:/tmp/x": "file:///tmp/x",
+             "file:///tmp/x": "file:///tmp/x", "/tmp/x": "/tmp/x", "gs://b/x": "gs://b/x"}
+    assert {path: warc._with_scheme(path) for path in names} == names
