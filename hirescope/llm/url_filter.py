@@ -14,6 +14,7 @@ template, so one host may hold any share of the addresses.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,6 @@ from hirescope.sources.feed import read_table
 #: host and path beginnings -> verdict; a host stands for its subdomains as well.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Path segments that the tree tells apart; what follows them is part of the last template.
-DEPTH = 3
 #: A branch with fewer addresses joins its siblings' wildcard.
 MIN_ADDRESSES = 20
 #: Standard deviations by which a branch's blocked share must differ to stay apart.
@@ -55,10 +54,9 @@ def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return found
 
 
-def path_segments(path: Column, depth: int = DEPTH) -> Column:
-    """The first ``depth`` segments of a path, with a ``#`` for each run of digits."""
-    parts = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
-    return F.slice(parts, 1, depth)
+def path_segments(path: Column) -> Column:
+    """The segments of a path, with a ``#`` for each run of digits."""
+    return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
 
 
 def _apart(branch: str, parent: str) -> Column:
@@ -75,20 +73,24 @@ def _apart(branch: str, parent: str) -> Column:
             .when(error == 0, False).otherwise(F.abs(blocked / mine - rest / others) > APART * error))
 
 
-def path_templates(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
+def path_templates(shapes: DataFrame) -> DataFrame:
     """``shapes`` (host, segments, n, labels, blocked) with the template each belongs to.
 
     Going down from the host, a segment keeps its name if its branch has
-    enough addresses and differs from its siblings; else it is a wildcard.
+    enough addresses and differs from its siblings; else it is a wildcard.  The
+    tree goes as deep as any template has addresses enough for another branch;
+    what follows is part of the last one.
     """
     rows = materialize(shapes.withColumn("template", F.lit("")), "templates")
     sums = lambda name: [F.sum(c).alias(f"{name}_{c}") for c in ("n", "labels", "blocked")]
-    for level in range(depth):
+    for level in count():
         rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
         inner = rows.where("segment is not null")
         branches = inner.groupBy("host", "template", "segment").agg(*sums("branch"))
         parents = materialize(branches.groupBy("host", "template").agg(
             *(F.sum(f"branch_{c}").alias(f"parent_{c}") for c in ("n", "labels", "blocked"))), "parents")
+        if parents.where(F.col("parent_n") >= MIN_ADDRESSES).isEmpty():
+            return rows.drop("segment")
         kept = branches.where(F.col("branch_n") >= MIN_ADDRESSES).join(parents, ["host", "template"]).where(
             _apart("branch", "parent")).select("host", "template", "segment", F.lit(True).alias("apart"))
         kept = materialize(kept, "branches")
@@ -97,7 +99,6 @@ def path_templates(shapes: DataFrame, depth: int = DEPTH) -> DataFrame:
         rows = rows.join(kept, ["host", "template", "segment"], "left").select(
             *shapes.columns, F.concat("template", step).alias("template"))
         rows = materialize(rows, "templates")
-    return rows
 
 
 def judge_addresses(pages: DataFrame, url: str = "url", rules: Mapping[str, str] = RULES,

@@ -46,3 +46,11 @@ def test_a_bad_branch_is_rejected_and_others_stay(spark):
     assert all((r.verdict == "block") == ("/ads/" in r.url) for r in got)
     assert {r.template for r in got if "/ads/" in r.url} == {"/ads/#/x"}
     assert any(r.template.startswith("/*") for r in got)
+
+
+def test_branches_far_down_are_told_apart(spark):
+    rows = [(f"http://a.test/one/{i}/two/three/{'ads' if i % 2 else 'news'}/{i}.html", i % 2 == 1) for i in range(400)]
+    pages = spark.createDataFrame(rows, "url string, bad boolean")
+    judged, found = u.judge_addresses(pages, rules={}, blocked=pages["bad"])
+    got = judged.select("url", f"{found}.*").collect()
+    assert len(got) == 400 and all((r.verdict == "block") == ("/ads/" in r.url) for r in got)
