@@ -18,8 +18,9 @@ from hirescope.sources.feed import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the word rules and the compression bands."""
-    return compression.keep_by_compression(docs)
+    """Documents that pass the word rules and the compression bands, whose limits are learned from ``labels``."""
+    bands = compression.learned_bands(docs, read_table(spark, folder, "labels"))
+    return compression.keep_by_compression(docs, bands=bands)
 
 
 def toxicity_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
