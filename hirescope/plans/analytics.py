@@ -22,6 +22,7 @@ from hirescope.plans.sql import with_cleaned
 from hirescope.schema import DEFAULT_SEED, SEARCH_COLUMNS
 from hirescope.functions.geo import places_of_area
 from hirescope.functions.text import first_two_words
+from hirescope.session import materialize
 from hirescope.sources.feed import read_table
 
 
@@ -445,6 +446,31 @@ def heat_map_by_place(spark: SparkSession, base: str, digits: int = 2) -> DataFr
     return cells.groupBy("place", "latitude", "longitude").agg(F.count("*").alias("job_count"))
 
 
+def fill_posting_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """A position for every posting: its own, else the median of its town's, else its country's centre.
+
+    Only postings with both coordinates count for a town; a town is a location
+    display value within a country code.
+    """
+    town = ["location_display", "country_code"]
+    p = postings(spark, base).select("job_id", *town, "latitude", "longitude")
+    own = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    placed = p.where(own & (F.col("location_display") != ""))
+    middle = [quantiles(placed, c, [0.5], town, [f"town_{c}"]).drop("n", "mean") for c in ("latitude", "longitude")]
+    towns = materialize(middle[0].join(middle[1], town), "towns")
+    countries = read_table(spark, base, "country_meta").select(F.col("code").alias("country_code"), "lat", "lon")
+    found = p.join(towns, town, "left").join(countries, "country_code", "left")
+    source = (F.when(own, "own").when(F.col("town_latitude").isNotNull(), "town")
+              .when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), "country").otherwise("none"))
+    found = found.withColumn("source", source)
+
+    def position(own: str, country: str) -> Column:
+        return F.when(F.col("source") == "own", F.col(own)).when(F.col("source") == "town", F.col(f"town_{own}")).when(
+            F.col("source") == "country", F.col(country)).alias(own)
+
+    return found.select("job_id", position("latitude", "lat"), position("longitude", "lon"), "source")
+
+
 def geo_salary_points(spark: SparkSession, base: str, lat_limit: float = 80.0, lo: float = 10_000,
                       hi: float = 200_000) -> DataFrame:
     """Postings with coordinates and salary for the salary map, colour value clipped."""
@@ -759,3 +785,18 @@ SELECT level, category_label, step, count(*) AS forecasts, avg(abs(forecast - ac
        avg(CASE WHEN 100 * actual BETWEEN 92 * forecast AND 108 * forecast THEN 1.0 ELSE 0.0 END) AS in_band
 FROM whole GROUP BY 1, 2, 3
 """)
+
+FILL_POSTING_COORDINATES_SQL = with_cleaned(""",
+towns AS (
+  SELECT location_display, country_code, median(latitude) AS lat, median(longitude) AS lon FROM cleaned
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND location_display <> '' GROUP BY ALL
+)
+SELECT job_id,
+  CASE source WHEN 'own' THEN latitude WHEN 'town' THEN town_lat WHEN 'country' THEN country_lat END AS latitude,
+  CASE source WHEN 'own' THEN longitude WHEN 'town' THEN town_lon WHEN 'country' THEN country_lon END AS longitude, source
+FROM (SELECT c.job_id, c.latitude, c.longitude, t.lat AS town_lat, t.lon AS town_lon, m.lat AS country_lat, m.lon AS country_lon,
+        CASE WHEN c.latitude IS NOT NULL AND c.longitude IS NOT NULL THEN 'own' WHEN t.lat IS NOT NULL THEN 'town'
+             WHEN m.lat IS NOT NULL THEN 'country' ELSE 'none' END AS source
+      FROM cleaned c LEFT JOIN towns t ON t.location_display = c.location_display AND t.country_code = c.country_code
+      LEFT JOIN country_meta m ON m.code = c.country_code)
+""")

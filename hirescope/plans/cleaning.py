@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirescope.operators.clean import clean_rows, rejected_values
 from hirescope.operators.dedup import PLACE, feed_rows, first_rows, rows_at
-from hirescope.operators.history import record_versions
+from hirescope.operators.history import record_versions, with_row_before
 from hirescope.plans.silver import artefact_dir, postings, quality
 from hirescope.plans.sql import CLEANED_POSTINGS_SQL, with_cleaned
 from hirescope.functions.text import collapse_ws, title_case
@@ -179,6 +179,23 @@ def posting_change_history(spark: SparkSession, base: str, target: str | None =
     return _written(versions, target or artefact_dir(spark, base, "posting_versions"))
 
 
+def repost_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, how many re-posts raise or lower a posting's salary midpoint, and by how much on average.
+
+    Every feed row after the first of its job_id is a re-post, compared with the row just before it.
+    """
+    rows = clean_rows(postings_raw(spark, base)).select(
+        F.struct("job_id").alias("record"), F.struct(*FEED_ORDER).alias("place"), F.struct("category_label", "salary_mid").alias("state"))
+    reposts = with_row_before(rows.distinct()).where("before is not null")
+    change = F.col("state.salary_mid") / F.col("before.salary_mid") - 1
+    changes = reposts.select("state.category_label", change.alias("change"))
+    up, down = F.col("change") > 0, F.col("change") < 0
+    return changes.groupBy("category_label").agg(
+        F.count("*").alias("reposts"), F.count("change").alias("compared"), F.count_if(up).alias("raised"),
+        F.count_if(down).alias("lowered"), F.avg(F.when(up, F.col("change"))).alias("mean_raise"),
+        F.avg(F.when(down, F.col("change"))).alias("mean_cut"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CLEAN_POSTINGS_SQL = with_cleaned("SELECT * FROM cleaned")
@@ -321,3 +338,17 @@ SELECT job_id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS va
 FROM marked WHERE i = 1 OR len(changed) > 0
 WINDOW w AS (PARTITION BY job_id ORDER BY feed_file, feed_line)
 """
+
+REPOST_PRICE_CHANGES_SQL = f"""
+WITH cleaned AS MATERIALIZED ({_FIRST_STEP + _SECOND_STEP + _REST}
+), steps AS (
+  SELECT category_label, salary_mid, lag(salary_mid) OVER w AS old, row_number() OVER w AS i
+  FROM (SELECT DISTINCT job_id, feed_file, feed_line, category_label, salary_mid FROM cleaned)
+  WINDOW w AS (PARTITION BY job_id ORDER BY feed_file, feed_line)
+)
+SELECT category_label, count(*) AS reposts, count(salary_mid - old) AS compared,
+       count(*) FILTER (salary_mid > old) AS raised, count(*) FILTER (salary_mid < old) AS lowered,
+       avg(salary_mid / old - 1) FILTER (salary_mid > old) AS mean_raise,
+       avg(salary_mid / old - 1) FILTER (salary_mid < old) AS mean_cut
+FROM steps WHERE i > 1 GROUP BY category_label
+"""

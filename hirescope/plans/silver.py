@@ -84,10 +84,11 @@ def postings_location(spark: SparkSession, base: str) -> str:
     return target
 
 
-def artefact_dir(spark: SparkSession, base: str, name: str) -> str:
-    """Folder for a table or model this library derives from the feed in ``base``."""
+def artefact_dir(spark: SparkSession, base: str, name: str, *lookups: str) -> str:
+    """Folder for a table or model this library derives from the feed in ``base`` and the ``lookups`` tables beside it."""
     app = spark.sparkContext.applicationId
-    return sub_dir(spark, "artefacts", app, _fingerprint(spark, table_path(base, "postings_raw")), name)
+    sources = [table_path(base, table) for table in ("postings_raw", *lookups)]
+    return sub_dir(spark, "artefacts", app, _fingerprint(spark, *sources), name)
 
 
 def model_dir(spark: SparkSession, base: str, name: str) -> str:
