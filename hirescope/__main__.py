@@ -16,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from hirescope.plans import analytics, charts, cleaning, models, silver, skills
+from hirescope.plans import analytics, charts, cleaning, models, requests, silver, skills, summaries
 from hirescope.session import build_session
 from hirescope.streaming import incremental
 
@@ -24,12 +24,12 @@ from hirescope.streaming import incremental
 def jobs() -> dict:
     """Every public job of (spark, folder) in the plan modules, by name."""
     found = {}
-    for module in (cleaning, analytics, skills, models, charts, incremental):
+    for module in (cleaning, analytics, skills, requests, summaries, models, charts, incremental):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_dir"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base"]:
+            params = inspect.signature(fn).parameters
+            if list(params)[:2] == ["spark", "base"] and all(p.default is not p.empty for p in list(params.values())[2:]):
                 found[name] = fn
     return found
 
