@@ -28,8 +28,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_dir"):
                 continue
-            params = inspect.signature(fn).parameters
-            if list(params)[:2] == ["spark", "base"] and all(p.default is not p.empty for p in list(params.values())[2:]):
+            params = list(inspect.signature(fn).parameters.values())
+            needed = [p.name for p in params if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
+            if needed == ["spark", "base"]:
                 found[name] = fn
     return found
 
