@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from hirescope.llm import compression, licences, toxicity
 from hirescope.sources.feed import read_table
 
 
@@ -25,3 +26,13 @@ def test_odd_rows_pass_through(spark, tmp_path):
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().count() <= 1
+
+
+def test_no_documents(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert toxicity.toxicity_scores(spark, str(tmp_path)).count() == 0
+    assert licences.document_licences(spark, str(tmp_path)).count() == 0
+    assert compression.document_quality(spark, str(tmp_path)).count() == 0
