@@ -25,6 +25,8 @@ from hirescope.session import materialize
 #: The rest of a quoted field with its closing quote; quotes inside it are doubled.
 CLOSING = re.compile(r'[^"]*(?:""[^"]*)*"(?!")')
 BLOCK = ["file", "block"]
+OUTLINE = "file string, block long, first string, begun long, begun_inside long, open boolean, open_inside boolean"
+CHAINED = "file string, block long, inside boolean, shared boolean, before long, names array<string>"
 
 
 def open_after(line: str, inside: bool) -> bool:
@@ -58,13 +60,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block: its first line, and for both ways to begin the number of records begun and how it ends."""
+    types = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.bool_()]
     names = [*BLOCK, "first", "begun", "begun_inside", "open", "open_inside"]
     now, first, begun, state = None, None, [0, 0], [False, True]
 
     def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(names, (*now, first, *begun, *state)))], SURVEY_SCHEMA)
+        return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((*now, first, *begun, *state), types)], names)
 
     for *block, line in _rows(batches):
         if block != now:
@@ -81,17 +84,12 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
-SURVEY_SCHEMA = pa.schema([("file", pa.string()), ("block", pa.int64()), ("first", pa.string()), ("begun", pa.int64()),
-                           ("begun_inside", pa.int64()), ("open", pa.bool_()), ("open_inside", pa.bool_())])
-SURVEY = "file string, block long, first string, begun long, begun_inside long, open boolean, open_inside boolean"
-
-
 def _chain(blocks: pd.DataFrame) -> pd.DataFrame:
     """How each block of one file begins, the records begun before it, and the file's column names."""
     rows, inside, before = [], False, 0
     blocks = blocks.sort_values("block")
     first = blocks["first"].iloc[0]
-    names = next(csv.reader([first.removeprefix("﻿").rstrip("\r")])) if first else []
+    names = next(csv.reader([first.removeprefix("\ufeff").rstrip("\r")])) if first else []
     for block in blocks.itertuples():
         ends = block.open_inside if inside else block.open
         rows.append((block.file, block.block, inside, bool(inside or ends), before, names))
@@ -100,9 +98,6 @@ def _chain(blocks: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["file", "block", "inside", "shared", "before", "names"])
 
 
-CHAINED = "file string, block long, inside boolean, shared boolean, before long, names array<string>"
-
-
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records as (file, number, part, text); ``part`` is the block of an incomplete one, else null."""
     now, inside, number, held, whole, found = None, False, 0, [], True, []
@@ -143,7 +138,7 @@ def csv_records(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame,
     text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
     lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                         F.monotonically_increasing_id().alias("place"), "value")
-    blocks = materialize(lines.select(*BLOCK, "value").mapInArrow(_survey, SURVEY).groupBy("file").applyInPandas(
+    blocks = materialize(lines.select(*BLOCK, "value").mapInArrow(_outline, OUTLINE).groupBy("file").applyInPandas(
         _chain, CHAINED), "csv_blocks")
     names = [r.name for r in blocks.where("block = 0").select(F.explode("names").alias("name")).distinct().orderBy("name").collect()]
     width = blocks.agg(F.max(F.size("names"))).first()[0] or 1
