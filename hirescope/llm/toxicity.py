@@ -45,12 +45,10 @@ class Settings:
     times as frequent among toxic rows as among others as one of ``min_lifts``
     says: the one that does best on a part of the sample kept for that.  Beginnings
     of ``stems`` letters stand for words that take many endings.  The linear
-    classifier sees up to ``max_terms`` terms, the voters among them.
+    classifier sees the same terms.  The sample bounds their number.
     """
 
     sample: int = 20_000
-    max_voters: int = 200
-    max_terms: int = 2_000
     min_support: int = 5
     min_lifts: tuple[float, ...] = (5.0, 20.0, 60.0)
     stems: tuple[int, ...] = (4, 5, 6)
@@ -83,35 +81,55 @@ class LabelModel:
     weight: np.ndarray
     silence: float
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """Probability of the toxic class for each row of 0/1 ``votes``."""
-        evidence = np.where(votes.any(axis=1), votes @ (self.weight * np.log(self.hit / self.false_alarm)), self.silence)
+    def posterior(self, rows: np.ndarray, voters: np.ndarray, n_rows: int) -> np.ndarray:
+        """Probability of the toxic class for each of ``n_rows`` rows; ``voters`` speak on ``rows``."""
+        evidence = np.bincount(rows, (self.weight * np.log(self.hit / self.false_alarm))[voters], n_rows)
+        evidence[np.bincount(rows, minlength=n_rows) == 0] = self.silence
         odds = math.log(self.prior / (1 - self.prior)) + evidence
         return 1 / (1 + np.exp(-np.clip(odds, -40, 40)))
 
 
-def fit_label_model(votes: np.ndarray, start: np.ndarray, passes: int) -> LabelModel:
-    """Expectation maximisation from a first guess of the labels.
+def voters_together(rows: np.ndarray, voters: np.ndarray, n_rows: int, n_voters: int) -> np.ndarray:
+    """(voter, other voter, rows on which both speak) for voters that share enough rows to repeat each other."""
+    by_row, by_voter = np.argsort(rows, kind="stable"), np.argsort(voters, kind="stable")
+    of_row = np.split(voters[by_row], np.cumsum(np.bincount(rows, minlength=n_rows))[:-1])
+    speaks = np.bincount(voters, minlength=n_voters)
+    found = [np.zeros((3, 0), np.int64)]
+    for voter, spoken in enumerate(np.split(rows[by_voter], np.cumsum(speaks)[:-1])):
+        if len(spoken):
+            shared = np.bincount(np.concatenate([of_row[r] for r in spoken]), minlength=n_voters)
+            others = np.flatnonzero(shared > REPEATS / 2 * np.sqrt(speaks * len(spoken)))
+            found.append(np.stack([np.full(len(others), voter), others, shared[others]]))
+    return np.concatenate(found, axis=1)
+
+
+def fit_label_model(rows: np.ndarray, voters: np.ndarray, n_voters: int, start: np.ndarray, passes: int) -> LabelModel:
+    """Expectation maximisation from a first guess of each row's label; ``voters`` speak on ``rows``.
 
     Two voters repeat each other if they agree far beyond what the classes explain.
     """
+    n = len(start)
     belief = np.clip(start.astype(float), 0.01, 0.99)
-    prior, silent, together = float(belief.mean()), ~votes.any(axis=1), votes.T @ votes
+    prior, silent = float(belief.mean()), np.bincount(rows, minlength=n) == 0
+    one, two, together = voters_together(rows, voters, n, n_voters)
+    itself = one == two
     for _ in range(passes):
-        mass, rest = belief.sum(), (1 - belief).sum()
-        hit = np.clip((belief @ votes + 0.1) / (mass + 1), 1e-4, 0.99)
-        alarm = np.clip(((1 - belief) @ votes + 0.05) / (rest + 1), 1e-5, 0.99)
-        # Products of what the classes leave unexplained, without a second table as large as the votes.
-        classes, rates = np.stack([belief, 1 - belief]), np.stack([hit, alarm])
-        both = (classes @ votes).T @ rates
-        unexplained = together - both - both.T + rates.T @ (classes @ classes.T) @ rates
-        spread = np.sqrt(np.maximum(unexplained.diagonal(), 0)) + 1e-9
-        shared = np.clip(unexplained / np.outer(spread, spread), 0, 1)
-        np.fill_diagonal(shared, 1)
-        weight = 1 / np.where(shared > REPEATS, shared, 0).sum(axis=1)
-        silence = math.log((belief @ silent + 0.1) / (mass + 1) / (((1 - belief) @ silent + 0.1) / (rest + 1)))
+        classes = np.stack([belief, 1 - belief])
+        spoken, mass = np.stack([np.bincount(voters, c[rows], n_voters) for c in classes]), classes.sum(axis=1)
+        hit = np.clip((spoken[0] + 0.1) / (mass[0] + 1), 1e-4, 0.99)
+        alarm = np.clip((spoken[1] + 0.05) / (mass[1] + 1), 1e-5, 0.99)
+        # Agreement that is left when each voter's rate in the two classes is taken away.
+        rates = np.stack([hit, alarm])
+        explained = lambda a, b: (spoken[:, a] * rates[:, b]).sum(axis=0)
+        unexplained = together - explained(one, two) - explained(two, one) + (
+            rates[:, one] * (classes @ classes.T @ rates)[:, two]).sum(axis=0)
+        spread = np.full(n_voters, 1e-9)
+        spread[one[itself]] += np.sqrt(np.maximum(unexplained[itself], 0))
+        shared = np.where(itself, 1, np.clip(unexplained / (spread[one] * spread[two]), 0, 1))
+        weight = 1 / np.maximum(1, np.bincount(one, np.where(shared > REPEATS, shared, 0), n_voters))
+        silence = math.log((belief @ silent + 0.1) / (mass[0] + 1) / (((1 - belief) @ silent + 0.1) / (mass[1] + 1)))
         model = LabelModel(prior, hit, alarm, weight, silence)
-        before, belief = belief, model.posterior(votes)
+        before, belief = belief, model.posterior(rows, voters, n)
         if np.abs(belief - before).max() < 1e-6:
             break
     return model
@@ -190,7 +208,7 @@ def learning_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
 
 
 def telling_terms(sample: DataFrame, settings: Settings) -> dict[str, float]:
-    """Terms with at least the smallest of ``min_lifts``, the most telling first, and the lift of each."""
+    """Terms with at least the smallest of ``min_lifts``, and the lift of each."""
     n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum(F.col("toxic").cast("int")), F.lit(0))).first()
     if not 0 < n_toxic < n:
         return {}
@@ -198,8 +216,8 @@ def telling_terms(sample: DataFrame, settings: Settings) -> dict[str, float]:
         F.sum(F.col("toxic").cast("int")).alias("inside"), F.count("*").alias("seen"))
     lift = (F.col("inside") / n_toxic) / ((F.col("seen") - F.col("inside") + 0.5) / (n - n_toxic))
     telling = counts.where(F.col("inside") >= settings.min_support).withColumn("lift", lift).where(
-        F.col("lift") >= min(settings.min_lifts)).orderBy(F.desc(F.col("inside") * F.log("lift")), F.length("term"), "term")
-    return {r.term: r.lift for r in telling.limit(settings.max_terms).select("term", "lift").collect()}
+        F.col("lift") >= min(settings.min_lifts))
+    return {r.term: r.lift for r in telling.select("term", "lift").orderBy("term").collect()}
 
 
 def learn(found: list[tuple[bool, list[str]]], names: list[str], settings: Settings) -> ToxicityModel:
@@ -210,11 +228,8 @@ def learn(found: list[tuple[bool, list[str]]], names: list[str], settings: Setti
     known = [[number[t] for t in terms if t in number] for _, terms in found]
     rows = np.repeat(np.arange(n), [len(k) for k in known])
     terms = np.array([t for k in known for t in k], np.int64)
-    votes = np.zeros((n, min(len(names), settings.max_voters)))
-    speaks = terms < votes.shape[1]
-    votes[rows[speaks], terms[speaks]] = 1
-    label_model = fit_label_model(votes, np.array([toxic for toxic, _ in found]), settings.passes)
-    weights, bias = fit_linear(rows, terms, len(names), label_model.posterior(votes), settings.steps, settings.ridge)
+    label_model = fit_label_model(rows, terms, len(names), np.array([toxic for toxic, _ in found]), settings.passes)
+    weights, bias = fit_linear(rows, terms, len(names), label_model.posterior(rows, terms, n), settings.steps, settings.ridge)
     return ToxicityModel(dict(zip(names, weights.tolist())), float(bias), settings.stems)
 
 

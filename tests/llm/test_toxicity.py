@@ -69,6 +69,16 @@ def test_voters_that_repeat_each_other_count_once():
     speak = lambda hit, alarm: (pick.random(4_000) < np.where(truth, hit, alarm)).astype(np.float32)
     one, two = speak(0.5, 0.01), speak(0.4, 0.02)
     votes = np.stack([one, one, one, two], axis=1)
-    model = t.fit_label_model(votes, truth, 50)
+    model = t.fit_label_model(*np.nonzero(votes), 4, truth, 50)
     assert np.allclose(model.weight, [1 / 3] * 3 + [1], atol=0.05)
     assert abs(model.hit[0] - 0.5) < 0.1 and model.false_alarm[0] < 0.05
+
+
+def test_shared_rows_equal_the_product_of_all_votes():
+    votes = np.random.default_rng(1).random((300, 40)) < np.linspace(0, 0.6, 40)
+    one, two, together = t.voters_together(*np.nonzero(votes), *votes.shape)
+    product, speaks = votes.astype(int).T @ votes.astype(int), votes.sum(axis=0)
+    expected = np.where(product > t.REPEATS / 2 * np.sqrt(np.outer(speaks, speaks)), product, 0)
+    got = np.zeros_like(product)
+    got[one, two] = together
+    assert (got == expected).all() and (got.diagonal() == speaks).all()
