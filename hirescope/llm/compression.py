@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.common import fresh_name
+from hirescope.operators.distribution import quantiles
+from hirescope.session import materialize
 from hirescope.sources.feed import read_table
 
 SPACES = " \t\n\v\f\r"
@@ -28,8 +30,7 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "base_failed boolean, kept boolean, ratio double, bad_chunks double")
 
 
-#: Labelled texts that limits are learned from at most, and how many good ones a length must have.
-SAMPLE = 20_000
+#: Good texts that a length must have for a learned limit.
 MIN_GOOD = 100
 #: Share of the good texts that a learned limit may reject; it must reject this many times that share of the bad ones.
 LOST = 0.002
@@ -71,18 +72,9 @@ class Bands:
         low, high = self.band(size)
         return low <= ratio <= high
 
-    def learn(self, sizes: np.ndarray, ratios: np.ndarray, good: np.ndarray) -> Bands:
-        """These bands with lower limits raised to what good texts of each length reach.
-
-        A length with few good texts, or whose bad ones compress like them, keeps its limits.
-        """
-        raised = dict.fromkeys((0, *STEPS), 0.0)
-        for start, end in zip(STEPS, STEPS[1:]):
-            here = (sizes >= start) & (sizes < end)
-            fine, bad = ratios[here & good], ratios[here & ~good]
-            if len(fine) >= MIN_GOOD and len(bad):
-                limit = float(np.quantile(fine, LOST))
-                raised[start] = limit if (bad < limit).mean() >= WORTH * LOST else 0.0
+    def raised(self, lowest: dict[int, float]) -> Bands:
+        """These bands with lower limits raised to ``lowest``, which maps some of STEPS to the lowest ratio from that size on."""
+        raised = dict.fromkeys((0, *STEPS), 0.0) | lowest
         limits = []
         for size in sorted({*raised, *(least for least, _, _ in self.limits)}):
             low, high = self.band(size)
@@ -158,19 +150,24 @@ def compression_rules(bands: Bands = Bands()):
 
 
 def learned_bands(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  bands: Bands = Bands(), sample: int = SAMPLE) -> Bands:
-    """``bands`` fitted to up to ``sample`` texts labelled in ``labels`` (doc_id, quality 0/1).
+                  bands: Bands = Bands()) -> Bands:
+    """``bands`` with lower limits raised to what good texts of each length reach.
 
-    The texts are chosen by a hash of their id.  Null labels and texts that fail
-    the basic rules anyway are left out; without labels the bands stay as they are.
+    They are learned from all texts labelled in ``labels`` (doc_id, quality 0/1).  Null
+    labels and texts that fail the basic rules anyway are left out.  A length with few
+    good texts, or whose bad ones compress like them, keeps its limits.
     """
-    chosen = (labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good")).dropna()
-              .orderBy(F.xxhash64("id"), "id", "good").limit(sample))
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    found = rows.select("good", F.octet_length("text").alias("size"), compression_rules(bands)("text").alias("found"))
-    # Three numbers for each text of the sample.
-    known = found.where("not found.base_failed").select("size", "found.ratio", "good").toPandas()
-    return bands.learn(known["size"].to_numpy(int), known["ratio"].to_numpy(float), known["good"].to_numpy(bool))
+    size = F.octet_length(text)
+    step = F.array_max(F.filter(F.array(*map(F.lit, STEPS)), lambda least: least <= size)).alias("step")
+    # Texts are measured where they are; only their numbers meet the labels.
+    found = docs.select(F.col(doc_id).alias("id"), step, compression_rules(bands)(F.col(text)).alias("found"))
+    found = found.where("not found.base_failed").select("id", "step", "found.ratio")
+    good = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good")).dropna()
+    known = materialize(found.where(F.col("step") < STEPS[-1]).join(good, "id").drop("id"), "compression_ratios")
+    fine = quantiles(known.where("good"), "ratio", [LOST], ["step"], ["lowest"]).where(F.col("n") >= MIN_GOOD)
+    telling = known.where("not good").join(fine.select("step", "lowest"), "step").groupBy("step", "lowest").agg(
+        F.avg((F.col("ratio") < F.col("lowest")).cast("double")).alias("rejected")).where(F.col("rejected") >= WORTH * LOST)
+    return bands.raised({r.step: r.lowest for r in telling.collect()})
 
 
 def keep_by_compression(docs: DataFrame, text: str = "text", bands: Bands = Bands()) -> DataFrame:

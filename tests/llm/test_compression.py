@@ -84,3 +84,11 @@ def test_learned_limits_tell_tables_from_prose(spark):
     nothing = docs.select("doc_id", "quality").limit(0)
     same = learned_bands(docs, nothing)
     assert all(same.band(size) == Bands().band(size) for size in range(0, 200_000, 37))
+
+
+def test_limits_are_learned_from_all_labelled_texts(spark):
+    telling = spark.createDataFrame([(i, t, int(good)) for i, (t, good) in enumerate(made_up_texts(2, 1_000))],
+                                    "doc_id long, text string, quality int")
+    short = spark.range(10_000, 410_000).selectExpr("id as doc_id", "'too short' as text", "1 as quality")
+    bands = learned_bands(telling.union(short), telling.union(short).select("doc_id", "quality"))
+    assert bands == learned_bands(telling, telling.select("doc_id", "quality")) != learned_bands(telling, telling.limit(0))
