@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.geo import country_code_from_area, country_from_area
 from hirescope.functions.parse import parse_created, parse_decimal, parse_flag
-from hirescope.functions.text import collapse_ws, title_case
+from hirescope.functions.text import UNEVEN_SPACE, collapse_ws, title_case
 from hirescope.operators.clean import clean_postings
 from hirescope.plans import silver
 from hirescope.schema import SILVER_COLUMNS, SOURCE_COLUMNS
@@ -181,3 +181,10 @@ def test_a_new_feed_file_is_counted_by_the_next_query(spark, tmp_path):
     assert silver.postings(spark, str(tmp_path)).count() == 1
     spark.createDataFrame([("2", "b", "harvest-20240102-00001.csv", 2)], schema).write.mode("append").parquet(table)
     assert silver.postings(spark, str(tmp_path)).count() == 2
+
+
+def test_single_spaces_are_not_replaced(spark):
+    texts = ["a plain text with even spaces", "two  spaces", "\tx \u00a0 y\n", " "]
+    matches = one_column(spark, texts, lambda text: F.regexp_count(text, F.lit(UNEVEN_SPACE)))
+    assert matches == [0, 1, 3, 0]
+    assert one_column(spark, texts, collapse_ws) == ["a plain text with even spaces", "two spaces", "x y", ""]
