@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.terms import find_skills
 from hirescope.operators.distribution import histogram
 from hirescope.operators.ranking import sorted_codes, top_k_per_group
-from hirescope.operators.text_mining import (gram_docs, pair_counts, skill_docs, skill_docs_by_join,
+from hirescope.operators.text_mining import (gram_docs, gram_vocabulary, pair_counts, skill_docs, skill_docs_by_join,
                                              tfidf_term_scores, top_pairs)
 from hirescope.operators.trend import linear_forecast, trailing_mean
 
@@ -80,6 +80,14 @@ def test_grams_drop_stop_words_before_pairs(spark):
     assert grams == ["machine", "learning", "machine learning"]
 
 
+def test_vocabulary_counts_plain_grams(spark):
+    docs = spark.createDataFrame([("1", "sql sql java"), ("2", "java"), ("3", None)], "id string, text string")
+    found = gram_vocabulary(gram_docs(docs, "id", "text", []), 3)
+    assert [(r.term, r.total, r.df) for r in found.collect()] == [("java", 2, 2), ("sql", 2, 1), ("sql java", 1, 1)]
+    # No gram is wrapped in a struct of its own, which took longer than all the rest.
+    assert "transform(" not in found._jdf.queryExecution().toString()
+
+
 def test_forecast_and_rolling(spark):
     monthly = spark.createDataFrame([("2024-01", 1), ("2024-02", 3), ("2024-04", 4)], "month string, count bigint")
     rows = {(r.kind, r.step): (r.month, r.value) for r in linear_forecast(monthly, 12, 3).collect()}
